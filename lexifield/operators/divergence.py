@@ -230,6 +230,6 @@ def nearest_neighbours(dist: DataFrame) -> DataFrame:
         F.struct(F.round(F.lit(LN2), JS_DECIMALS).alias("_r"), F.col("_gw").alias("_o"), F.lit(LN2).alias("_js")),
     )
     best = F.least(F.col("_b"), far)
-    return with_gap.select(
-        "word", best._getField("_o").alias("neighbour"), best._getField("_js").alias("js")
+    return with_gap.select("word", best.alias("_best")).select(
+        "word", F.col("_best._o").alias("neighbour"), F.col("_best._js").alias("js")
     )
