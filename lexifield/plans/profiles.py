@@ -39,18 +39,23 @@ def without(tokens, stop: Sequence[str]):
 class PlainProfile:
     """Letter tokens, head pairs, frequent head words; optional grouping ``keys``."""
 
-    def __init__(self, lines: DataFrame, keys: Sequence[str] = (), min_count: int = MIN_COUNT):
+    def __init__(self, lines: DataFrame | None = None, keys: Sequence[str] = (), min_count: int = MIN_COUNT,
+                 docs: DataFrame | None = None, doc_key: Sequence[str] = DOC_KEY):
+        """Build from dump ``lines``, or from ready ``docs`` with a ``text`` column keyed by ``doc_key``."""
         self.lines = lines
         self.keys = tuple(keys)
         self.min_count = min_count
+        self._docs = docs
+        self.doc_key = tuple(doc_key)
 
     @cached_property
     def docs(self) -> DataFrame:
-        return review_docs(self.lines)
+        return self._docs if self._docs is not None else review_docs(self.lines)
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return self.docs.select(*DOC_KEY, tokenize(F.col("text"), LETTERS).alias("tokens"))
+        key = dict.fromkeys((*self.doc_key, *self.keys))
+        return self.docs.select(*key, tokenize(F.col("text"), LETTERS).alias("tokens"))
 
     @cached_property
     def counts(self) -> DataFrame:

@@ -6,13 +6,16 @@ tests compare the Spark jobs with them.
 """
 
 # Review bodies: the second colon piece of lines whose first piece is review/text.
-_DOCS = r"""
+_DOCS_FROM_LINES = r"""
 docs AS (
   SELECT file_name, line_no,
          coalesce(regexp_replace(string_split(value, ':')[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS text
   FROM review_lines
   WHERE regexp_replace(string_split(value, ':')[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'review/text'
-),
+),"""
+
+# Tokens, counts and head-pair cells of a ``docs(file_name, line_no, text)`` relation.
+DERIVED = """
 toks AS (
   SELECT file_name, line_no, list_transform(regexp_extract_all(text, '[a-zA-Z]+'), lambda x: lower(x)) AS tk
   FROM docs
@@ -28,6 +31,8 @@ cells AS (
 )
 """
 
+_DOCS = _DOCS_FROM_LINES + DERIVED
+
 REVIEW_DOCS_SQL = "WITH" + _DOCS + "SELECT file_name, line_no, text FROM docs"
 
 REVIEW_TOKENS_SQL = "WITH" + _DOCS + "SELECT file_name, line_no, tk AS tokens FROM toks"
@@ -77,7 +82,7 @@ FROM kept k JOIN counts v ON v.word = k.context
 """
 
 # KL straight from its definition: sum of p ln(p / q).
-_KL = """,
+KL = """,
 total AS (SELECT sum(n) AS big_n FROM counts),
 kept AS (SELECT c.* FROM cells c JOIN counts w ON w.word = c.word WHERE w.n >= 10),
 rowsum AS (SELECT word, sum(weight) AS s FROM kept GROUP BY 1),
@@ -88,17 +93,17 @@ kl AS (
 )
 """
 
-REVIEW_KL_RANKING_SQL = "WITH" + _DOCS + _KL + """
+REVIEW_KL_RANKING_SQL = "WITH" + _DOCS + KL + """
 SELECT word, kl, CAST(row_number() OVER (ORDER BY round(kl, 10) DESC, word) AS INTEGER) AS rank FROM kl
 """
 
-REVIEW_SCORE_RANKING_SQL = "WITH" + _DOCS + _KL + """
+REVIEW_SCORE_RANKING_SQL = "WITH" + _DOCS + KL + """
 SELECT kl.word, c.n * kl.kl AS score, kl.kl, c.n,
        CAST(row_number() OVER (ORDER BY round(c.n * kl.kl, 3) DESC, kl.word) AS INTEGER) AS rank
 FROM kl JOIN counts c USING (word)
 """
 
-REVIEW_COOCCURRENCE_SUMMARY_SQL = "WITH" + _DOCS + _KL + """
+REVIEW_COOCCURRENCE_SUMMARY_SQL = "WITH" + _DOCS + KL + """
 SELECT (SELECT count(*) FROM docs) AS docs,
        (SELECT CAST(sum(n) AS BIGINT) FROM counts) AS tokens,
        (SELECT count(*) FROM counts) AS distinct_words,

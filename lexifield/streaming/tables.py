@@ -1,0 +1,52 @@
+"""Versioned tables for idempotent ``foreachBatch`` sinks.
+
+A micro-batch may run again after a failure, with the same batch id and
+the same input.  Each batch therefore writes a complete new version named
+after its batch id, built only from the version before it, and overwrites
+that version when replayed.  A small commit log records finished versions;
+readers take the newest one.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.log = os.path.join(path, "_commits")
+
+    def _data(self, version: int) -> str:
+        return os.path.join(self.path, f"version={version}")
+
+    def latest(self, below: int | None = None) -> int | None:
+        """Newest committed version (strictly below ``below`` if given)."""
+        try:
+            log = self.spark.read.parquet(self.log)
+        except AnalysisException:
+            return None
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None or row.v is None else int(row.v)
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(self._data(v))
+
+    def previous(self, version: int) -> DataFrame | None:
+        """The version a batch builds on: the newest one before it."""
+        before = self.latest(below=version)
+        return None if before is None else self.read(before)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self._data(version))
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self.log)
