@@ -168,3 +168,7 @@ kl AS (
 )
 SELECT word, kl, CAST(row_number() OVER (ORDER BY round(kl, 10) DESC, word) AS INTEGER) AS rank FROM kl
 """
+
+DUMP_INCREMENTAL_WORD_COUNTS_SQL = "WITH" + _DOCS + """
+SELECT t AS word, count(*) AS n, count(DISTINCT file_name) AS files FROM toks, unnest(tk) AS u(t) GROUP BY 1
+"""
