@@ -50,7 +50,11 @@ VALID_SCORES = [1.0, 2.0, 3.0, 4.0, 5.0]
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
