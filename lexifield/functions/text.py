@@ -25,6 +25,17 @@ def strip_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, _WHITESPACE_EDGES, "")
 
 
+def explode_words(df, keep, tokens, alias: str = "word"):
+    """One row per token with the ``keep`` columns.
+
+    ``explode_outer`` plus a null test on the generated column: a plain
+    ``explode`` makes the optimizer infer a ``size(tokens) > 0`` filter and
+    push it below any repartition, which would tokenise every text twice,
+    before the work is spread.
+    """
+    return df.select(*keep, F.explode_outer(tokens).alias(alias)).where(F.col(alias).isNotNull())
+
+
 def tokenize(col: Column, pattern: str = LETTERS) -> Column:
     """Maximal runs of ``pattern`` in order with repeats, lower-cased.
 

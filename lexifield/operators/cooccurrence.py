@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexifield.functions.text import explode_words
+
 # Groups with more distinct words than this are split into blocks for pairing.
 WORDS_PER_BLOCK = 256
 MAX_BLOCKS = 64
@@ -29,7 +31,8 @@ MAX_BLOCKS = 64
 def head_pair_stream(tokens: DataFrame, keys: Sequence[str] = (), token_col: str = "tokens") -> DataFrame:
     """Raw head pairs ``(*keys, word, context)``, one row per later token."""
     return (
-        tokens.select(*keys, F.get(F.col(token_col), 0).alias("word"), F.posexplode(token_col).alias("_pos", "context"))
+        tokens.select(*keys, F.get(F.col(token_col), 0).alias("word"),
+                      F.posexplode_outer(token_col).alias("_pos", "context"))
         .where((F.col("_pos") > 0) & (F.col("context") != F.col("word")))
         .drop("_pos")
     )
@@ -56,7 +59,7 @@ def drop_stopword_pairs(pairs: DataFrame, stop: Sequence[str]) -> DataFrame:
 def term_frequencies(tokens: DataFrame, group: Sequence[str], vocabulary: DataFrame | None = None,
                      token_col: str = "tokens") -> DataFrame:
     """``(*group, word, tf)``, optionally restricted to a vocabulary ``(word)``."""
-    words = tokens.select(*group, F.explode(token_col).alias("word"))
+    words = explode_words(tokens, group, F.col(token_col))
     if vocabulary is not None:
         words = words.join(vocabulary.select("word"), "word", "left_semi")
     return words.groupBy(*group, "word").agg(F.count(F.lit(1)).alias("tf"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexifield.functions.text import explode_words
+
 
 def word_counts(tokens: DataFrame, keys: Sequence[str] = (), token_col: str = "tokens") -> DataFrame:
     """Occurrences per word: ``(*keys, word, n)``.
@@ -15,7 +17,7 @@ def word_counts(tokens: DataFrame, keys: Sequence[str] = (), token_col: str = "t
     large share of all tokens is combined before it is shuffled.
     """
     return (
-        tokens.select(*keys, F.explode(token_col).alias("word"))
+        explode_words(tokens, keys, F.col(token_col))
         .groupBy(*keys, "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )

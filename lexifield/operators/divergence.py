@@ -121,11 +121,21 @@ def all_pairs(words: DataFrame) -> DataFrame:
     return emitted.join(right, "_j").drop("_j")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and read it from there.
+
+    Used for a distribution that several branches of a pairwise job read:
+    the corpus behind it is then scanned once, and the lineage is cut.
+    """
+    return df.checkpoint(eager=True)
+
+
 def pairwise_js(dist: DataFrame) -> DataFrame:
     """JS divergence of every pair of words with a distribution: ``(word_a, word_b, js)``.
 
     Shared contexts meet in an equi-join; pairs that share none get ``ln 2``.
     """
+    dist = materialise(dist)
     shared = shared_js_sums(dist, dist, F.col("word_a") < F.col("word_b"))
     pairs = all_pairs(dist.select("word"))
     return pairs.join(shared, ["word_a", "word_b"], "left").select(
@@ -179,6 +189,7 @@ def nearest_center(dist: DataFrame, centers: DataFrame) -> DataFrame:
     set difference against the (bounded) list of centers.  No centers gives
     no rows.
     """
+    dist = materialise(dist)
     center_dist = dist.join(centers.select("word").distinct(), "word", "left_semi")
     shared = shared_js_sums(dist, center_dist).select(
         F.col("word_a").alias("word"), F.col("word_b").alias("center"), js_from_sum(F.col("_t")).alias("js")
@@ -209,6 +220,7 @@ def nearest_neighbours(dist: DataFrame) -> DataFrame:
     smallest dense id missing from its sorted neighbour ids.  Needs at least
     two words.
     """
+    dist = materialise(dist)
     shared = shared_js_sums(dist, dist, F.col("word_a") != F.col("word_b")).select(
         F.col("word_a").alias("word"), F.col("word_b").alias("other"), js_from_sum(F.col("_t")).alias("js")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexifield.functions.divergence import LN2
-from lexifield.operators.divergence import all_pairs, normalise_pairs
+from lexifield.operators.divergence import all_pairs, materialise, normalise_pairs
 
 RADII = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -52,7 +52,7 @@ def weighted_pair_kl(dist: DataFrame, mass: DataFrame) -> DataFrame:
     and symmetrically for ``b``.  Returns ``(word_a, word_b, n_a, n_b, kl_a, kl_b)``.
     """
     m = mass.select("word", F.col("mass").cast("double").alias("_n"))
-    d = dist.join(m, "word")
+    d = materialise(dist.join(m, "word"))
     a = d.select(F.col("word").alias("word_a"), "context", F.col("p").alias("p_a"), F.col("_n").alias("n_a"))
     b = d.select(F.col("word").alias("word_b"), "context", F.col("p").alias("p_b"), F.col("_n").alias("n_b"))
     alpha = F.col("n_a") / (F.col("n_a") + F.col("n_b"))
@@ -67,7 +67,7 @@ def weighted_pair_kl(dist: DataFrame, mass: DataFrame) -> DataFrame:
         )
     )
     pairs = (
-        all_pairs(dist.select("word"))
+        all_pairs(d.select("word"))
         .join(m.select(F.col("word").alias("word_a"), F.col("_n").alias("n_a")), "word_a")
         .join(m.select(F.col("word").alias("word_b"), F.col("_n").alias("n_b")), "word_b")
         .join(shared, ["word_a", "word_b"], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexifield.functions.text import explode_words
 from lexifield.operators.approx import approx_distinct, approx_nearest, heavy_hitters
 from lexifield.plans.profiles import PlainProfile
 from lexifield.plans.triples import cells_of, dist_of
@@ -13,7 +14,7 @@ from lexifield.sources.tables import read_table
 
 def _words(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = PlainProfile(read_table(spark, tables_dir, "review_lines")).tokens
-    return tokens.select("file_name", F.explode("tokens").alias("word"))
+    return explode_words(tokens, ["file_name"], F.col("tokens"))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:

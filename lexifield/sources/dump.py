@@ -33,7 +33,8 @@ def review_docs(lines: DataFrame, key: str = TEXT_KEY, truncate_at_colon: bool =
     Returns ``(file_name, line_no, text)``, spread over the cluster.
     """
     pieces = F.split(F.col("value"), ":", -1 if truncate_at_colon else 2)
-    docs = lines.where(trim_control(F.get(pieces, 0)) == key).select(
+    # The substring test is cheap and implied by the exact one, so most lines skip the split.
+    docs = lines.where(F.col("value").contains(key) & (trim_control(F.get(pieces, 0)) == key)).select(
         "file_name",
         "line_no",
         F.coalesce(trim_control(F.get(pieces, 1)), F.lit("")).alias("text"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from lexifield.functions.text import LETTERS, strip_whitespace, tokenize
+from lexifield.functions.text import LETTERS, explode_words, strip_whitespace, tokenize
 from lexifield.streaming.tables import VersionedTable
 
 FEED_SCHEMA = T.StructType([
@@ -135,7 +135,8 @@ def daily_word_counts(events: DataFrame) -> DataFrame:
     """Word occurrences per UTC day in on-time new reviews: ``(day, word, n)``."""
     return (
         _counted_new(events)
-        .select(F.window("review_time", "1 day").alias("w"), F.explode(tokenize(F.col("text"), LETTERS)).alias("word"))
+        .select(F.window("review_time", "1 day").alias("w"), "text")
+        .transform(lambda df: explode_words(df, ["w"], tokenize(F.col("text"), LETTERS)))
         .groupBy("w", "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(day_of(F.col("w.start")).alias("day"), "word", "n")
@@ -185,7 +186,8 @@ def text_word_counts(reviews: DataFrame, sign: F.Column | None = None) -> DataFr
     """``(word, n, reviews)`` over the texts of ``(review_id, text)`` rows, optionally signed."""
     s = F.lit(1) if sign is None else sign
     per_review = (
-        reviews.select("review_id", s.alias("_s"), F.explode(tokenize(F.col("text"), LETTERS)).alias("word"))
+        explode_words(reviews.select("review_id", s.alias("_s"), "text"), ["review_id", "_s"],
+                      tokenize(F.col("text"), LETTERS))
         .groupBy("review_id", "_s", "word").agg(F.count(F.lit(1)).alias("_n"))
     )
     return per_review.groupBy("word").agg(
