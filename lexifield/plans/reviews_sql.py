@@ -172,3 +172,24 @@ SELECT word, kl, CAST(row_number() OVER (ORDER BY round(kl, 10) DESC, word) AS I
 DUMP_INCREMENTAL_WORD_COUNTS_SQL = "WITH" + _DOCS + """
 SELECT t AS word, count(*) AS n, count(DISTINCT file_name) AS files FROM toks, unnest(tk) AS u(t) GROUP BY 1
 """
+
+REVIEW_DOCS_FULL_TEXT_SQL = r"""
+SELECT file_name, line_no,
+       CASE WHEN strpos(value, ':') = 0 THEN ''
+            ELSE regexp_replace(substr(value, strpos(value, ':') + 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') END AS text
+FROM review_lines
+WHERE regexp_replace(string_split(value, ':')[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'review/text'
+"""
+
+REVIEW_TOKENS_CONTRACTIONS_SQL = "WITH" + _DOCS + """
+SELECT file_name, line_no, list_transform(regexp_extract_all(text, '[a-zA-Z'']+'), lambda x: lower(x)) AS tokens
+FROM docs
+"""
+
+REVIEW_TOKENS_WITHOUT_STOPWORDS_SQL = "WITH" + _DOCS + """,
+stop AS (SELECT list(DISTINCT word) AS l FROM stop_words WHERE list_name = 'a')
+SELECT file_name, line_no,
+       list_filter(list_transform(regexp_extract_all(text, '[a-zA-Z'']+'), lambda x: lower(x)),
+                   lambda x: NOT list_contains(stop.l, x)) AS tokens
+FROM docs, stop
+"""

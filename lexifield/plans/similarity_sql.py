@@ -103,3 +103,12 @@ SIGNATURE_WORD_CLUSTERS_SQL = SIGNATURE_ASSIGNMENTS_SQL.replace(
     "SELECT word, center, js FROM grid\nQUALIFY",
     "SELECT * FROM grid\nQUALIFY",
 ).join(["SELECT center, list_sort(list(word)) AS members, count(*) AS size, avg(js) AS mean_js FROM (", ") GROUP BY center"])
+
+SIGNATURE_VECTORS_SQL = "WITH" + _filtered("a") + """,
+terms AS (SELECT word AS term FROM fcells UNION SELECT context FROM fcells),
+dict AS (SELECT CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS idx, term FROM terms)
+SELECT s.word, CAST((SELECT count(*) FROM dict) AS INTEGER) AS size,
+       list(d.idx ORDER BY d.idx) AS indices, list(s.p ORDER BY d.idx) AS "values", any_value(c.n) AS n
+FROM sdist s JOIN dict d ON d.term = s.context JOIN fcounts c ON c.word = s.word
+GROUP BY s.word
+"""

@@ -152,3 +152,14 @@ SELECT dims.word, dimension,
        (SELECT sum(m.mass * dims.dimension) / sum(m.mass) FROM dims JOIN m USING (word)) AS mean_dimension
 FROM dims
 """
+
+TRIPLE_VECTORS_SQL = "WITH" + _CELLS + """,
+dict AS (
+  SELECT CAST(row_number() OVER (ORDER BY context) - 1 AS INTEGER) AS idx, context
+  FROM (SELECT DISTINCT context FROM tc)
+)
+SELECT d.word, CAST((SELECT count(*) FROM dict) AS INTEGER) AS size,
+       list(x.idx ORDER BY x.idx) AS indices, list(d.p ORDER BY x.idx) AS "values", any_value(m.mass) AS mass
+FROM d JOIN dict x USING (context) JOIN m USING (word)
+GROUP BY d.word
+"""
