@@ -48,6 +48,9 @@ def canopy_centers(words: DataFrame, edges: DataFrame, t2: float, seed: int = 10
     round cuts its lineage with a reliable checkpoint.  Returns
     ``(word, pri)`` of the centers.
     """
+    from lexifield.sources.tables import checkpoint_dir
+
+    checkpoint_dir(words.sparkSession)
     pri = priorities(words, seed)
     near = edges.where(F.col("js") <= t2).select(F.col("word_a").alias("u"), F.col("word_b").alias("v"))
     near = near.unionByName(near.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()

@@ -127,6 +127,9 @@ def materialise(df: DataFrame) -> DataFrame:
     Used for a distribution that several branches of a pairwise job read:
     the corpus behind it is then scanned once, and the lineage is cut.
     """
+    from lexifield.sources.tables import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifield.operators.clustering import canopies, cluster_report as render_report, cluster_summary
-from lexifield.operators.divergence import nearest_center, pairwise_js
+from lexifield.operators.divergence import materialise, nearest_center, pairwise_js
 from lexifield.operators.vectors import build_dictionary, sparse_vectors
 from lexifield.plans.profiles import FilteredProfile
 from lexifield.sources.sinks import export_similarity_model, write_cluster_report
@@ -138,5 +138,5 @@ def canopy_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canopies of the signature words at ``t1 = t2 = 0.25``: ``(word, center, js)``."""
     p = profile(spark, tables_dir)
     sig = p.signature_dist(SIGNATURES)
-    edges = pairwise_js(sig).where(F.col("js") <= CANOPY_T1).checkpoint()
+    edges = materialise(pairwise_js(sig).where(F.col("js") <= CANOPY_T1))
     return canopies(sig.select("word").distinct(), edges, CANOPY_T1, CANOPY_T2, CANOPY_SEED)

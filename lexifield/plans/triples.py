@@ -17,6 +17,7 @@ from lexifield.operators.divergence import (
     context_distribution,
     js_for_pairs,
     js_from_sum,
+    materialise,
     nearest_neighbours,
     pairwise_js,
     shared_js_sums,
@@ -119,7 +120,7 @@ def triple_canopy_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canopies of the nouns at ``t1 = t2 = 0.25``: ``(word, center, js)``."""
     dist = dist_of(cells_of(spark, tables_dir))
     # Pairs sharing nothing are at ln 2 > t1, so the shared pairs hold every edge.
-    edges = shared_divergences(dist).where(F.col("js") <= CANOPY_T1).checkpoint()
+    edges = materialise(shared_divergences(dist).where(F.col("js") <= CANOPY_T1))
     return canopies(dist.select("word").distinct(), edges, CANOPY_T1, CANOPY_T2, CANOPY_SEED)
 
 

@@ -27,18 +27,26 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(parallelism, *cols) if cols else df.repartition(parallelism)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables and streaming checkpoints.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job state, made the context's checkpoint folder.
 
-    It lies under the shared folder named by ``spark.checkpoint.dir`` (or the
-    context's checkpoint folder).  Only a local-mode session without either
-    setting gets a private temporary folder, which then also becomes its
-    checkpoint folder.
+    It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  Only a local-mode session without either setting gets a
+    private temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and not current:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="lexifield-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    if not current:
+        sc.setCheckpointDir(base)
+        current = sc.getCheckpointDir()
+    return base or current
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables and streaming checkpoints, under ``checkpoint_dir``."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexifield.operators.divergence import materialise
 from lexifield.plans.profiles import PlainProfile
 from lexifield.streaming.tables import VersionedTable
 
@@ -38,7 +39,7 @@ class WordCountStore:
         v = self.version()
         done = None if v is None else self.files.read(v)
         fresh = lines if done is None else lines.join(done, "file_name", "left_anti")
-        new_files = fresh.select("file_name").distinct().checkpoint()
+        new_files = materialise(fresh.select("file_name").distinct())
         added = new_files.count()
         if added == 0:
             return 0

@@ -4,25 +4,32 @@ Each gzip file is read whole by one task (gzip does not split), so lines
 keep their file order; that order numbers them, and the record operator
 groups them into records.  The stream records its progress in a
 checkpoint and each micro-batch overwrites its own output folder, so a
-stopped job restarts without losing or repeating a file.
+stopped job restarts without losing or repeating a file.  Plain text files
+would be split across tasks; compress them, or read them as one split each.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifield.operators.records import assemble_records
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """``(file_name, line_no, value)`` from text lines in read order, numbered from 1 per file."""
+    """``(file_name, line_no, value)`` from text lines in read order, numbered from 1 per file.
+
+    A compressed file is one read split, so its rows get consecutive ids in
+    read order; subtracting the file's smallest id (a per-file aggregate,
+    one row per file) numbers its lines without moving them.
+    """
     ordered = raw.select(F.input_file_name().alias("file_name"), F.monotonically_increasing_id().alias("_pos"), "value")
-    # A whole gzip file is one task already; numbering within it adds no skew.
-    per_file = Window.partitionBy("file_name").orderBy("_pos")
-    return ordered.select("file_name", F.row_number().over(per_file).cast("bigint").alias("line_no"), "value")
+    first = ordered.groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    return ordered.join(first, "file_name").select(
+        "file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "value"
+    )
 
 
 def run_dump_ingest(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
