@@ -183,13 +183,27 @@ def review_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_kl(PlainProfile(_lines(spark, tables_dir)).kl)
 
 
-def review_score_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequent head words by ``n * KL``: ``(word, score, kl, n, rank)``."""
+def review_score_ranking(spark: SparkSession, tables_dir: str, unit: float = 1.0) -> DataFrame:
+    """Frequent head words by ``n * KL``: ``(word, score, kl, n, rank)``.
+
+    ``unit`` scales the printed count and score (the original job counted in
+    units of 0.0001); the order never depends on it.
+    """
     kl = PlainProfile(_lines(spark, tables_dir)).kl.withColumn("score", F.col("n") * F.col("kl"))
     ranked = rank_by_number(kl, F.round("score", SCORE_DECIMALS), ["word"])
+    if unit != 1.0:
+        ranked = ranked.withColumn("score", F.col("score") * unit).withColumn("n", F.col("n") * unit)
     return ranked.select("word", "score", "kl", "n", "rank")
 
 
+def write_score_ranking(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet") -> None:
+    """The ranking job end to end: the ranking in rank order, then its corpus totals."""
+    from lexifield.sources.sinks import export_ranking, write_table
+
+    export_ranking(review_score_ranking(spark, tables_dir), f"{out_dir}/ranking", fmt=fmt)
+    write_table(review_cooccurrence_summary(spark, tables_dir), f"{out_dir}/totals")
+
+
 def cooccurrence_summary(p: PlainProfile) -> DataFrame:
     """One row: docs, tokens, distinct_words, distinct_pairs, scored_words."""
     d = p.docs.agg(F.count(F.lit(1)).alias("docs"))

@@ -94,6 +94,15 @@ def triple_js_for_pairs(spark: SparkSession, tables_dir: str, wanted: DataFrame
     return js_for_pairs(dist_of(cells), heaviest_pairs(cells) if wanted is None else wanted)
 
 
+def export_triple_model(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the triple model: quarantined lines, divergences, vectors with mass, context dictionary."""
+    from lexifield.sources.sinks import export_similarity_model, write_table
+
+    cells = cells_of(spark, tables_dir)
+    write_table(malformed_triples(_lines(spark, tables_dir)), f"{out_dir}/quarantine")
+    export_similarity_model(pairwise_js(dist_of(cells)), vectors_of(cells), context_dictionary(cells), out_dir)
+
+
 def triple_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: vectors, terms, divergences (``k(k-1)/2``) and malformed lines."""
     cells = cells_of(spark, tables_dir)

@@ -17,8 +17,21 @@ TEXT_KEY = "review/text"
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text dump files as lines ``(file_name, value)``."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+    """Dump files (plain or gzipped) as numbered lines ``(file_name, line_no, value)``.
+
+    Line numbers follow read order within each file, which is file order
+    for compressed files (one read split each).
+    """
+    from lexifield.streaming.ingest import number_lines
+
+    return number_lines(spark.read.text(path))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Dump files as records ``(file_name, first_line_no, fields)``; see ``operators.records``."""
+    from lexifield.operators.records import assemble_records
+
+    return assemble_records(read_dump_lines(spark, path))
 
 
 def review_docs(lines: DataFrame, key: str = TEXT_KEY, truncate_at_colon: bool = True) -> DataFrame:
