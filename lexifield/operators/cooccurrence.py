@@ -58,23 +58,48 @@ def drop_stopword_pairs(pairs: DataFrame, stop: Sequence[str]) -> DataFrame:
 
 def term_frequencies(tokens: DataFrame, group: Sequence[str], vocabulary: DataFrame | None = None,
                      token_col: str = "tokens") -> DataFrame:
-    """``(*group, word, tf)``, optionally restricted to a vocabulary ``(word)``."""
-    words = explode_words(tokens, group, F.col(token_col))
+    """``(*group, word, tf)``, optionally restricted to a vocabulary ``(word)``.
+
+    Term frequencies are summed first (map-side), so the vocabulary join
+    sees one row per group and word, never the raw token stream.
+    """
+    tf = explode_words(tokens, group, F.col(token_col)).groupBy(*group, "word").agg(F.count(F.lit(1)).alias("tf"))
     if vocabulary is not None:
-        words = words.join(vocabulary.select("word"), "word", "left_semi")
-    return words.groupBy(*group, "word").agg(F.count(F.lit(1)).alias("tf"))
+        tf = tf.join(vocabulary.select("word"), "word", "left_semi")
+    return tf
+
 
+def _encode(tf: DataFrame, group: Sequence[str], vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vocabulary words as dense int ids, so pairs are hashed and shuffled as ints."""
+    from lexifield.operators.ranking import rank_by_string
 
-def group_pairs(tf: DataFrame, group: Sequence[str], upper_only: bool = True) -> DataFrame:
-    """Pairs of different words inside each group.
+    ids = rank_by_string(vocabulary.select("word").distinct(), "word", "wid", base=0)
+    coded = tf.join(ids, "word").select(*group, F.col("wid").alias("word"), "tf")
+    return coded, ids
+
+
+def _decode(cells: DataFrame, ids: DataFrame) -> DataFrame:
+    w = ids.select(F.col("wid").alias("word"), F.col("word").alias("_w"))
+    c = ids.select(F.col("wid").alias("context"), F.col("word").alias("_c"))
+    rest = [x for x in cells.columns if x not in ("word", "context")]
+    return cells.join(w, "word").join(c, "context").select(
+        F.col("_w").alias("word"), F.col("_c").alias("context"), *rest
+    )
 
-    Returns ``(*group, group_len, word, context, tf_w, tf_v)`` where
-    ``group_len`` is the group's total term frequency.  A group of ``d``
-    words yields ``d*(d-1)/2`` rows (``word < context``) or twice that.
-    Rows are joined on ``(group, block_a, block_b)``: each side is
-    replicated once per block of the other side, so the pairs of a long
-    group are split into up to ``MAX_BLOCKS**2`` join keys of about
-    ``WORDS_PER_BLOCK**2`` pairs each instead of landing in one task.
+
+def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each unordered pair of different words inside a group, once.
+
+    Returns ``(*group, group_len, word, context, tf_w, tf_v)`` with
+    ``word < context`` and ``group_len`` the group's total term frequency;
+    a group of ``d`` words yields ``d*(d-1)/2`` rows.
+
+    A long group is split: its words are hashed into ``b`` blocks (about
+    ``WORDS_PER_BLOCK`` words each, at most ``MAX_BLOCKS``) and joined on
+    ``(group, block_a, block_b)`` with ``block_a <= block_b``.  A row of
+    block ``i`` is sent to the keys ``(i, j >= i)`` as the left side and
+    ``(j <= i, i)`` as the right side, so every pair meets in exactly one
+    key and a 20,000-word review spreads over up to ``b*(b+1)/2`` tasks.
     """
     from pyspark.sql import Window
 
@@ -85,17 +110,25 @@ def group_pairs(tf: DataFrame, group: Sequence[str], upper_only: bool = True) ->
         .withColumn("group_len", F.col("group_len") if "group_len" in tf.columns else F.sum("tf").over(whole))
         .withColumn("_block", F.pmod(F.xxhash64("word"), F.col("_blocks")).cast("int"))
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     left = tagged.select(
-        *group, "group_len", F.col("word"), F.col("tf").alias("tf_w"),
-        F.col("_block").alias("_ba"), every_block.alias("_bb"),
+        *group, "group_len", F.col("word").alias("_x"), F.col("tf").alias("_tx"), F.col("_block").alias("_ba"),
+        F.explode(F.sequence(F.col("_block"), F.col("_blocks") - 1)).alias("_bb"),
     )
     right = tagged.select(
-        *group, F.col("word").alias("context"), F.col("tf").alias("tf_v"),
-        every_block.alias("_ba"), F.col("_block").alias("_bb"),
+        *group, F.col("word").alias("_y"), F.col("tf").alias("_ty"),
+        F.explode(F.sequence(F.lit(0), F.col("_block"))).alias("_ba"), F.col("_block").alias("_bb"),
+    )
+    met = left.join(right, [*group, "_ba", "_bb"]).where(
+        (F.col("_ba") < F.col("_bb")) | (F.col("_x") < F.col("_y"))
+    )
+    x_first = F.col("_x") < F.col("_y")
+    return met.select(
+        *group, "group_len",
+        F.when(x_first, F.col("_x")).otherwise(F.col("_y")).alias("word"),
+        F.when(x_first, F.col("_y")).otherwise(F.col("_x")).alias("context"),
+        F.when(x_first, F.col("_tx")).otherwise(F.col("_ty")).alias("tf_w"),
+        F.when(x_first, F.col("_ty")).otherwise(F.col("_tx")).alias("tf_v"),
     )
-    cond = F.col("word") < F.col("context") if upper_only else F.col("word") != F.col("context")
-    return left.join(right, [*group, "_ba", "_bb"]).where(cond).drop("_ba", "_bb")
 
 
 def mirror(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -112,13 +145,13 @@ def document_pairs(tokens: DataFrame, doc_key: Sequence[str], vocabulary: DataFr
     vocabulary words.  Only ``word < context`` is joined and summed; the
     mirror image is added after the sum, halving the work.
     """
-    tf = term_frequencies(tokens, doc_key, vocabulary)
+    tf, ids = _encode(term_frequencies(tokens, doc_key), doc_key, vocabulary)
     upper = (
         group_pairs(tf, doc_key)
         .groupBy("word", "context")
         .agg(F.sum(F.col("tf_w") * F.col("tf_v")).cast("double").alias("weight"))
     )
-    return mirror(upper)
+    return mirror(_decode(upper, ids))
 
 
 def sentence_weights(tokens: DataFrame, sentence_key: Sequence[str], vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +168,7 @@ def sentence_weights(tokens: DataFrame, sentence_key: Sequence[str], vocabulary:
     """
     from pyspark.sql import Window
 
-    tf = term_frequencies(tokens, sentence_key, vocabulary)
+    tf, ids = _encode(term_frequencies(tokens, sentence_key), sentence_key, vocabulary)
     tf = tf.withColumn("group_len", F.sum("tf").over(Window.partitionBy(*sentence_key)))
     upper = group_pairs(tf, sentence_key)
     forward = upper.select(
@@ -146,11 +179,13 @@ def sentence_weights(tokens: DataFrame, sentence_key: Sequence[str], vocabulary:
         F.col("context").alias("word"), F.col("word").alias("context"),
         (F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_v"))).alias("w"),
     )
-    cells = forward.unionByName(backward).groupBy("word", "context").agg(F.sum("w").alias("weight"))
+    cells = _decode(forward.unionByName(backward).groupBy("word", "context").agg(F.sum("w").alias("weight")), ids)
     # An occurrence spreads weight exactly when its sentence holds another word.
     mass = (
         tf.where(F.col("group_len") > F.col("tf"))
         .groupBy("word")
         .agg(F.sum("tf").cast("bigint").alias("mass"))
+        .join(ids.select(F.col("wid").alias("word"), F.col("word").alias("_w")), "word")
+        .select(F.col("_w").alias("word"), "mass")
     )
     return cells, mass
