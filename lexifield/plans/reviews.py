@@ -186,8 +186,8 @@ def review_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_score_ranking(spark: SparkSession, tables_dir: str, unit: float = 1.0) -> DataFrame:
     """Frequent head words by ``n * KL``: ``(word, score, kl, n, rank)``.
 
-    ``unit`` scales the printed count and score (the original job counted in
-    units of 0.0001); the order never depends on it.
+    ``unit`` scales the reported count and score (``0.0001`` reports them in
+    ten-thousandths); the order never depends on it.
     """
     kl = PlainProfile(_lines(spark, tables_dir)).kl.withColumn("score", F.col("n") * F.col("kl"))
     ranked = rank_by_number(kl, F.round("score", SCORE_DECIMALS), ["word"])

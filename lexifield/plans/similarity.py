@@ -1,8 +1,7 @@
 """Similarity jobs over review text: signature words, their divergences and clusters.
 
 These use the filtered profile (``lexifield.plans.profiles``): stop list
-``a`` for the similarity model, list ``b`` for the clustering job, as the
-two jobs were set up originally.
+``a`` for the similarity model and list ``b`` for the clustering job.
 """
 
 from __future__ import annotations
