@@ -51,11 +51,13 @@ def canopy_centers(words: DataFrame, edges: DataFrame, t2: float, seed: int = 10
     from lexifield.sources.tables import checkpoint_dir
 
     checkpoint_dir(words.sparkSession)
-    pri = priorities(words, seed)
+    pri = priorities(words, seed).checkpoint()
+    if pri.isEmpty():
+        return pri
     near = edges.where(F.col("js") <= t2).select(F.col("word_a").alias("u"), F.col("word_b").alias("v"))
     near = near.unionByName(near.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     live = pri
-    centers = None
+    rounds = []
     while True:
         live_u = live.select(F.col("word").alias("u"), F.col("pri").alias("pu"))
         live_v = live.select(F.col("word").alias("v"), F.col("pri").alias("pv"))
@@ -65,17 +67,16 @@ def canopy_centers(words: DataFrame, edges: DataFrame, t2: float, seed: int = 10
             .select(F.col("u").alias("word"))
             .distinct()
         )
-        fresh = live.join(beaten, "word", "left_anti")
-        fresh = fresh.checkpoint()
-        if fresh.isEmpty():
-            break
+        # Some live word is always earliest among its live neighbours, so each round adds a center.
+        fresh = live.join(beaten, "word", "left_anti").checkpoint()
+        rounds.append(fresh)
         gone = near.join(fresh.select(F.col("word").alias("u")), "u").select(F.col("v").alias("word"))
         live = live.join(fresh, "word", "left_anti").join(gone, "word", "left_anti").checkpoint()
-        centers = fresh if centers is None else centers.unionByName(fresh).checkpoint()
         if live.isEmpty():
             break
-    if centers is None:
-        return pri.limit(0)
+    centers = rounds[0]
+    for fresh in rounds[1:]:
+        centers = centers.unionByName(fresh)
     return centers
 
 

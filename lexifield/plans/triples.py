@@ -181,3 +181,10 @@ def pointwise_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local fractal dimension per noun and its mass-weighted mean."""
     cells = cells_of(spark, tables_dir)
     return geometry.pointwise_dimension(balls_of(cells), mass_of(cells))
+
+
+def triple_canopy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each triple canopy with its sorted members, size and mean JS to the center."""
+    from lexifield.operators.clustering import cluster_summary
+
+    return cluster_summary(triple_canopy_clusters(spark, tables_dir))
