@@ -238,8 +238,13 @@ def run_distinct_events(spark: SparkSession, folder: str, file_glob: str, table:
     return query
 
 
+def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def read_landed_events(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("batch")
+    landed = _read_if_present(spark, table)
+    return _empty(spark, FEED_SCHEMA) if landed is None else landed.drop("batch")
 
 
 def run_event_validation(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint: str,
@@ -268,6 +273,8 @@ def run_event_validation(spark: SparkSession, folder: str, file_glob: str, out_d
 
 def read_validation(spark: SparkSession, out_dir: str) -> DataFrame:
     """Clean and quarantined events as ``(event_id, action, review_id, valid, reason)``."""
+    if _read_if_present(spark, os.path.join(out_dir, "seen")) is None:
+        return validate_events(_empty(spark, FEED_SCHEMA))
     clean = spark.read.parquet(os.path.join(out_dir, "clean")).select(
         "event_id", "action", "review_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(os.path.join(out_dir, "quarantine")).select(
@@ -333,15 +340,20 @@ def run_review_state(spark: SparkSession, folder: str, file_glob: str, out_dir:
 
 
 def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_from_latest(VersionedTable(spark, os.path.join(out_dir, "reviews")).read())
+    state = VersionedTable(spark, os.path.join(out_dir, "reviews")).read()
+    return current_from_latest(latest_events(_empty(spark, FEED_SCHEMA)) if state is None else state)
 
 
 def read_live_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return VersionedTable(spark, os.path.join(out_dir, "word_counts")).read()
+    counts = VersionedTable(spark, os.path.join(out_dir, "word_counts")).read()
+    return _empty(spark, T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
+                                       T.StructField("reviews", T.LongType())])) if counts is None else counts
 
 
 def read_kl_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
-    return VersionedTable(spark, os.path.join(out_dir, "kl_ranking")).read()
+    ranking = VersionedTable(spark, os.path.join(out_dir, "kl_ranking")).read()
+    return _empty(spark, T.StructType([T.StructField("word", T.StringType()), T.StructField("kl", T.DoubleType()),
+                                       T.StructField("rank", T.IntegerType())])) if ranking is None else ranking
 
 
 def run_daily_product_stats(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint: str,

@@ -94,3 +94,14 @@ def test_windowed_stream_matches_batch_for_closed_days(spark, scratch):
     batch = feed.daily_product_stats(spark.createDataFrame(day1 + day4, feed.FEED_SCHEMA)).where(
         F.col("day") == dt.date(2026, 3, 1)).collect()
     assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch))
+
+
+def test_empty_feed_gives_empty_tables(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    feed.run_review_state(spark, src, "*.parquet", out, ckpt, word_counts=True)
+    assert feed.read_current_reviews(spark, out).count() == 0
+    assert feed.read_live_word_counts(spark, out).columns == ["word", "n", "reviews"]
+    feed.run_distinct_events(spark, src, "*.parquet", os.path.join(scratch, "ev"), os.path.join(scratch, "c2"))
+    assert feed.read_landed_events(spark, os.path.join(scratch, "ev")).count() == 0
