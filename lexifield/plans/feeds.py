@@ -72,21 +72,26 @@ def feed_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review: first arrival, number of edits, whether removed, and the last action."""
     return feed.review_history(_events(spark, tables_dir))
 
 
 def feed_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events that arrived more than a day after the review was written, with the delay."""
     return feed.late_events(_events(spark, tables_dir))
 
 
 def feed_daily_product_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time new reviews and their mean score per UTC day and product."""
     return feed.daily_product_stats(_events(spark, tables_dir))
 
 
 def feed_daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word occurrences per UTC day in the texts of on-time new reviews."""
     return feed.daily_word_counts(_events(spark, tables_dir))
 
 
 def feed_daily_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent words of each day outside stop list ``a``."""
     stop = stop_list(read_table(spark, tables_dir, "stop_words"), "a")
     return feed.daily_top_words(feed.daily_word_counts(_events(spark, tables_dir)), stop)

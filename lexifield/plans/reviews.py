@@ -60,6 +60,7 @@ def split_sentences(docs: DataFrame) -> DataFrame:
 
 
 def review_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review bodies split at literal full stops: ``(file_name, line_no, sentence_no, sentence)``."""
     return split_sentences(extract_docs(_lines(spark, tables_dir)))
 
 
@@ -73,6 +74,7 @@ def search_sentences(sentences: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def search_review_sentences(spark: SparkSession, tables_dir: str, terms: tuple[str, ...] = ("first", "well")) -> DataFrame:
+    """Lower-cased sentences containing every search term (default ``first`` and ``well``)."""
     return search_sentences(review_sentences(spark, tables_dir), list(terms))
 
 
@@ -217,6 +219,7 @@ def cooccurrence_summary(p: PlainProfile) -> DataFrame:
 
 
 def review_cooccurrence_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: docs, tokens, distinct words, distinct unpruned pairs and scored words."""
     return cooccurrence_summary(PlainProfile(_lines(spark, tables_dir)))
 
 

@@ -27,6 +27,7 @@ CANOPY_SEED = 1000
 
 
 def profile(spark: SparkSession, tables_dir: str, list_name: str = "a") -> FilteredProfile:
+    """The filtered text profile with one stop list."""
     lines = read_table(spark, tables_dir, "review_lines")
     return FilteredProfile(lines, stop_list(read_table(spark, tables_dir, "stop_words"), list_name))
 
@@ -91,6 +92,7 @@ def model_summary(p: FilteredProfile, k: int = SIGNATURES) -> DataFrame:
 
 
 def similarity_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: vectors, terms, signatures and divergences of the review similarity model."""
     return model_summary(profile(spark, tables_dir))
 
 

@@ -37,6 +37,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cells_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed positive counts per ``(word, context)`` of the valid triple lines."""
     return triple_cells(_lines(spark, tables_dir))
 
 
