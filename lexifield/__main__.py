@@ -22,7 +22,10 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
+            sig = inspect.signature(fn)
+            params = list(sig.parameters)
+            if sig.return_annotation not in ("DataFrame", "DataFrame | None"):
+                continue
             if params[:2] == ["spark", "tables_dir"] and all(
                 p.default is not inspect.Parameter.empty for p in inspect.signature(fn).parameters.values()
                 if p.name not in ("spark", "tables_dir")
