@@ -164,7 +164,9 @@ def sentence_weights(tokens: DataFrame, sentence_key: Sequence[str], vocabulary:
 
     Returns ``(cells, mass)``: cells ``(word, context, weight)`` summed over
     sentences, and ``(word, mass)`` counting the occurrences that had some
-    other word in their sentence.
+    other word in their sentence.  Each such occurrence spreads exactly one
+    unit, so the mass is the row sum of the cells (rounded against float
+    error) and needs no second pass over the tokens.
     """
     from pyspark.sql import Window
 
@@ -180,12 +182,5 @@ def sentence_weights(tokens: DataFrame, sentence_key: Sequence[str], vocabulary:
         (F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_v"))).alias("w"),
     )
     cells = _decode(forward.unionByName(backward).groupBy("word", "context").agg(F.sum("w").alias("weight")), ids)
-    # An occurrence spreads weight exactly when its sentence holds another word.
-    mass = (
-        tf.where(F.col("group_len") > F.col("tf"))
-        .groupBy("word")
-        .agg(F.sum("tf").cast("bigint").alias("mass"))
-        .join(ids.select(F.col("wid").alias("word"), F.col("word").alias("_w")), "word")
-        .select(F.col("_w").alias("word"), "mass")
-    )
+    mass = cells.groupBy("word").agg(F.round(F.sum("weight")).cast("bigint").alias("mass"))
     return cells, mass

@@ -47,8 +47,11 @@ def rank_by_number(
     land in the same bucket, so the numbering equals a single global sort
     by ``key`` and then ``tie_breakers``.
     """
+    from lexifield.operators.divergence import materialise
+
     sort_key = -key if descending else key
-    keyed = df.withColumn("_key", sort_key.cast("double"))
+    # The bounds, the bucket sizes and the numbering all read this table; write it once.
+    keyed = materialise(df.withColumn("_key", sort_key.cast("double")))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = keyed.agg(F.percentile_approx("_key", fractions, 10_000).alias("_bounds"))
     # The bounds are one row holding at most ``buckets`` numbers.
