@@ -103,6 +103,8 @@ def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     from pyspark.sql import Window
 
+    from lexifield.operators.divergence import materialise
+
     whole = Window.partitionBy(*group)
     blocks = F.least(F.lit(MAX_BLOCKS), F.ceil(F.count(F.lit(1)).over(whole) / F.lit(WORDS_PER_BLOCK)))
     tagged = (
@@ -110,6 +112,9 @@ def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
         .withColumn("group_len", F.col("group_len") if "group_len" in tf.columns else F.sum("tf").over(whole))
         .withColumn("_block", F.pmod(F.xxhash64("word"), F.col("_blocks")).cast("int"))
     )
+    # Both sides of the self-join read the term frequencies: write them once
+    # instead of tokenising the corpus for each side.
+    tagged = materialise(tagged)
     left = tagged.select(
         *group, "group_len", F.col("word").alias("_x"), F.col("tf").alias("_tx"), F.col("_block").alias("_ba"),
         F.explode(F.sequence(F.col("_block"), F.col("_blocks") - 1)).alias("_bb"),

@@ -122,15 +122,20 @@ def all_pairs(words: DataFrame) -> DataFrame:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Used for a distribution that several branches of a pairwise job read:
-    the corpus behind it is then scanned once, and the lineage is cut.
+    Used for a table that several branches of a job read: the corpus behind
+    it is then scanned once, and the lineage is cut, so a lost executor
+    costs a re-read of the written files rather than a recount from the
+    raw text.  Parquet rather than an RDD checkpoint: it is compressed and
+    columnar, so the readers prune the columns they do not use.
     """
-    from lexifield.sources.tables import checkpoint_dir
+    from lexifield.sources.tables import work_dir
 
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def pairwise_js(dist: DataFrame) -> DataFrame:

@@ -68,5 +68,8 @@ def rank_by_string(df: DataFrame, key: str, out: str = "idx", base: int = 0, pre
     Buckets are the first ``prefix`` characters, which preserve the order of
     whole strings.  Used for dense dictionaries: ``idx`` from ``base``.
     """
+    from lexifield.operators.divergence import materialise
+
     bucket = F.substring(F.col(key), 1, prefix)
-    return _number_buckets(df, bucket, [F.col(key).asc()], out, base)
+    # The bucket sizes and the numbering both read the input; write it once.
+    return _number_buckets(materialise(df), bucket, [F.col(key).asc()], out, base)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexifield.operators.divergence import materialise
 
 SAMPLE_BUCKETS = 1 << 16
 
@@ -23,7 +24,8 @@ def sample_rows(df: DataFrame, key: Sequence[str], n: int = 20_000, seed: int =
     """
     h = F.md5(F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in key]))
     bucket = F.conv(F.substring(h, 1, 4), 16, 10).cast("int")
-    keys = df.select(*key, h.alias("_h"), bucket.alias("_bucket"))
+    # One narrow row per input row, read by the bucket count and the candidate step: written once.
+    keys = materialise(df.select(*key, h.alias("_h"), bucket.alias("_bucket")))
     sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     # Running sizes over at most SAMPLE_BUCKETS rows; the cut is the first bucket reaching n.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lexifield.functions.text import LETTERS, LETTERS_AND_APOSTROPHES, tokenize
 from lexifield.operators.cooccurrence import drop_stopword_pairs, head_pair_stream, pair_counts
 from lexifield.operators.counting import token_total, word_counts
-from lexifield.operators.divergence import context_distribution, kl_scores
+from lexifield.operators.divergence import context_distribution, kl_scores, materialise
 from lexifield.sources.dump import review_docs
 
 DOC_KEY = ("file_name", "line_no")
@@ -61,9 +61,19 @@ class PlainProfile:
     def counts(self) -> DataFrame:
         return word_counts(self.tokens, self.keys)
 
+    @cached_property
+    def stored_counts(self) -> DataFrame:
+        """``counts`` written once, for jobs that read them from several branches.
+
+        The table has one row per distinct word, far smaller than the text it
+        is counted from, so the corpus is tokenised once instead of once per
+        branch.
+        """
+        return materialise(self.counts)
+
     @cached_property
     def total(self) -> DataFrame:
-        return token_total(self.counts, self.keys)
+        return token_total(self.stored_counts, self.keys)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -73,7 +83,7 @@ class PlainProfile:
     @cached_property
     def frequent_cells(self) -> DataFrame:
         """Cells whose head word has ``n >= min_count``; contexts stay."""
-        frequent = self.counts.where(F.col("n") >= self.min_count).select(*self.keys, "word")
+        frequent = self.stored_counts.where(F.col("n") >= self.min_count).select(*self.keys, "word")
         return self.cells.join(frequent, [*self.keys, "word"], "left_semi")
 
     @cached_property
@@ -83,7 +93,7 @@ class PlainProfile:
     @cached_property
     def kl(self) -> DataFrame:
         """``(*keys, word, n, total, kl)`` for frequent head words."""
-        return kl_scores(self.cells, self.counts, self.keys, self.min_count)
+        return kl_scores(self.cells, self.stored_counts, self.keys, self.min_count)
 
 
 class FilteredProfile:
@@ -105,13 +115,17 @@ class FilteredProfile:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return word_counts(self.count_tokens)
+        """Word counts, written once: the pruning of both pair sides and the scores read them."""
+        return materialise(word_counts(self.count_tokens))
 
     @cached_property
     def raw_cells(self) -> DataFrame:
-        """Head pairs of letter tokens without stop-word pairs, summed, unpruned."""
+        """Head pairs of letter tokens without stop-word pairs, summed, unpruned.
+
+        Written once: the pruned cells and the scores both read them.
+        """
         tokens = self.docs.select(*DOC_KEY, tokenize(F.col("text"), LETTERS).alias("tokens"))
-        return pair_counts(drop_stopword_pairs(head_pair_stream(tokens), self.stop))
+        return materialise(pair_counts(drop_stopword_pairs(head_pair_stream(tokens), self.stop)))
 
     @cached_property
     def cells(self) -> DataFrame:

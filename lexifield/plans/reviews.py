@@ -173,7 +173,7 @@ def frequent_head_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent-word cells with row total and context count."""
     p = PlainProfile(_lines(spark, tables_dir))
-    return attach_statistics(p.frequent_cells, p.counts)
+    return attach_statistics(p.frequent_cells, p.stored_counts)
 
 
 def rank_kl(kl: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def write_score_ranking(spark: SparkSession, tables_dir: str, out_dir: str, fmt:
 def cooccurrence_summary(p: PlainProfile) -> DataFrame:
     """One row: docs, tokens, distinct_words, distinct_pairs, scored_words."""
     d = p.docs.agg(F.count(F.lit(1)).alias("docs"))
-    w = p.counts.agg(
+    w = p.stored_counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.count(F.lit(1)).alias("distinct_words"),
     )
@@ -242,5 +242,5 @@ def review_document_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_context_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KL ranking with whole-review co-occurrence as context."""
     p = PlainProfile(_lines(spark, tables_dir))
-    cells = document_pairs(p.tokens, DOC_KEY, frequent_words(p.counts).select("word"))
-    return rank_kl(kl_scores(cells, p.counts, (), MIN_COUNT))
+    cells = document_pairs(p.tokens, DOC_KEY, frequent_words(p.stored_counts).select("word"))
+    return rank_kl(kl_scores(cells, p.stored_counts, (), MIN_COUNT))

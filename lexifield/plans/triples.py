@@ -37,8 +37,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cells_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summed positive counts per ``(word, context)`` of the valid triple lines."""
-    return triple_cells(_lines(spark, tables_dir))
+    """Summed positive counts per ``(word, context)`` of the valid triple lines.
+
+    Written once: the distributions, masses and dictionary of one job all
+    read them, and the cells are bounded by noun and verb vocabularies
+    while the file grows with every count delivered.
+    """
+    return materialise(triple_cells(_lines(spark, tables_dir)))
 
 
 def dist_of(cells: DataFrame) -> DataFrame:
@@ -57,7 +62,8 @@ def heaviest_pairs(cells: DataFrame, k: int = HEAVIEST) -> DataFrame:
 
 def triple_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed counts of valid positive lines: ``(word, context, weight, lines)``."""
-    return cells_of(spark, tables_dir)
+    # Read once here, so built straight from the file without a staged copy.
+    return triple_cells(_lines(spark, tables_dir))
 
 
 def triple_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
