@@ -89,6 +89,68 @@ def cross_weighted_js(pair_kl: DataFrame) -> DataFrame:
     return pair_kl.select("word_a", "word_b", score.alias("score"))
 
 
+def weighted_nearest(dist: DataFrame, mass: DataFrame) -> DataFrame:
+    """Each word's other word of least count-weighted JS score: ``(word, neighbour, score)``.
+
+    Scores are compared rounded to 10 decimals, then by word.  Pairs that
+    share a context are scored through an equi-join on the context.  A pair
+    sharing none scores ``(n_a + n_b) H(n_a / (n_a + n_b))``, which grows
+    with the partner's mass, so the best such partner is the lightest word
+    (ties by word) the word shares nothing with: with words numbered by
+    ``(mass, word)``, it is the first id missing from the sorted ids of the
+    word itself and its sharing partners.  No pair is generated that shares
+    nothing, so the work follows the shared contexts, not ``k^2``.
+    Needs at least two words.
+    """
+    from lexifield.operators.ranking import rank_by_number
+
+    m = mass.select("word", F.col("mass").cast("double").alias("_n"))
+    d = materialise(dist.join(m, "word"))
+    a = d.select(F.col("word").alias("word_a"), "context", F.col("p").alias("p_a"), F.col("_n").alias("n_a"))
+    b = d.select(F.col("word").alias("word_b"), "context", F.col("p").alias("p_b"), F.col("_n").alias("n_b"))
+    alpha = F.col("n_a") / (F.col("n_a") + F.col("n_b"))
+    q = alpha * F.col("p_a") + (1 - alpha) * F.col("p_b")
+    shared = (
+        a.join(b, "context")
+        .where(F.col("word_a") != F.col("word_b"))
+        .groupBy("word_a", "word_b")
+        .agg(
+            F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"),
+            F.sum(F.col("p_a") * F.log(alpha * F.col("p_a") / q)).alias("_sa"),
+            F.sum(F.col("p_b") * F.log((1 - alpha) * F.col("p_b") / q)).alias("_sb"),
+        )
+    )
+    kl_a = F.greatest(F.lit(0.0), -F.log(alpha) + F.col("_sa"))
+    kl_b = F.greatest(F.lit(0.0), -F.log(1 - alpha) + F.col("_sb"))
+    scored = shared.select("word_a", "word_b", (F.col("n_a") * kl_a + F.col("n_b") * kl_b).alias("score"))
+
+    words = d.select("word", "_n").distinct()
+    idx = rank_by_number(words, F.col("_n"), ["word"], out="idx", descending=False, base=0)
+    k = idx.agg(F.count(F.lit(1)).alias("_k"))
+    other_idx = idx.select(F.col("word").alias("word_b"), F.col("idx").alias("_oi"))
+    best = F.struct(F.round("score", 10).alias("_r"), F.col("word_b").alias("_o"), F.col("score").alias("_s"))
+    per_word = scored.join(other_idx, "word_b").groupBy("word_a").agg(
+        F.min(best).alias("_b"), F.collect_list("_oi").alias("_ids")
+    )
+    with_ids = (
+        idx.join(per_word.withColumnRenamed("word_a", "word"), "word", "left")
+        .crossJoin(F.broadcast(k))
+        .where(F.col("_k") >= 2)
+    )
+    taken = F.array_sort(F.array_union(F.coalesce(F.col("_ids"), F.array().cast("array<int>")), F.array(F.col("idx"))))
+    # Sorted distinct ids satisfy ids[i] >= i, so the first gap is the count of ids[i] == i.
+    gap = F.size(F.filter(F.transform(taken, lambda x, i: x == i), lambda t: t))
+    lightest = idx.select(F.col("idx").alias("_gap"), F.col("word").alias("_gw"), F.col("_n").alias("_gn"))
+    with_gap = with_ids.withColumn("_gap", gap).join(lightest, "_gap", "left")
+    total = F.col("_n") + F.col("_gn")
+    apart = -F.col("_n") * F.log(F.col("_n") / total) - F.col("_gn") * F.log(F.col("_gn") / total)
+    far = F.when(F.col("_gw").isNotNull(), F.struct(F.round(apart, 10).alias("_r"), F.col("_gw").alias("_o"), apart.alias("_s")))
+    chosen = F.least(F.col("_b"), far)
+    return with_gap.select("word", chosen.alias("_c")).select(
+        "word", F.col("_c._o").alias("neighbour"), F.col("_c._s").alias("score")
+    )
+
+
 def js_distance(divergences: DataFrame) -> DataFrame:
     """``distance = sqrt(js)``, negative rounding error counted as 0."""
     return divergences.select("word_a", "word_b", F.sqrt(F.greatest(F.col("js"), F.lit(0.0))).alias("distance"))

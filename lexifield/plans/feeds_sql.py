@@ -78,3 +78,28 @@ docs AS (SELECT review_id AS file_name, 0 AS line_no, coalesce(text, '') AS text
 """ + DERIVED + KL + """
 SELECT word, kl, CAST(row_number() OVER (ORDER BY round(kl, 10) DESC, word) AS INTEGER) AS rank FROM kl
 """
+
+FEED_DAILY_KL_RANKING_SQL = "WITH" + _EVENTS + """,
+dtoks AS (
+  SELECT day, list_transform(regexp_extract_all(coalesce(text, ''), '[a-zA-Z]+'), lambda x: lower(x)) AS tk
+  FROM ontime_new
+),
+dc AS (SELECT day, t AS word, count(*) AS n FROM dtoks, unnest(tk) AS u(t) GROUP BY 1, 2),
+dt AS (SELECT day, sum(n) AS big_n FROM dc GROUP BY 1),
+dcells AS (
+  SELECT day, tk[1] AS word, tk[j] AS context, count(*)::DOUBLE AS weight
+  FROM dtoks, unnest(range(2, len(tk) + 1)) AS u(j) WHERE tk[j] <> tk[1] GROUP BY 1, 2, 3
+),
+kept AS (SELECT c.* FROM dcells c JOIN dc w USING (day, word) WHERE w.n >= 10),
+rowsum AS (SELECT day, word, sum(weight) AS s FROM kept GROUP BY 1, 2),
+kl AS (
+  SELECT k.day, k.word, sum((k.weight / r.s) * ln((k.weight / r.s) / (v.n / t.big_n))) AS kl
+  FROM kept k JOIN rowsum r USING (day, word)
+  JOIN dc v ON v.day = k.day AND v.word = k.context
+  JOIN dt t ON t.day = k.day
+  GROUP BY 1, 2
+)
+SELECT day, word, kl,
+       CAST(row_number() OVER (PARTITION BY day ORDER BY round(kl, 10) DESC, word) AS INTEGER) AS rank
+FROM kl
+"""

@@ -164,6 +164,18 @@ def cross_weighted_js(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geometry.cross_weighted_js(_pair_kl(spark, tables_dir))
 
 
+def triple_weighted_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each noun's most likely same-source partner: least count-weighted JS score.
+
+    The weighted score is the write-up's test of whether two words' counts
+    came from one distribution; the partner of least score is the noun
+    whose counts are most compatible with a common source.
+    ``(word, neighbour, score)``.
+    """
+    cells = cells_of(spark, tables_dir)
+    return geometry.weighted_nearest(dist_of(cells), mass_of(cells))
+
+
 def js_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``sqrt(js)`` of every pair of nouns."""
     return geometry.js_distance(triple_similarity(spark, tables_dir))

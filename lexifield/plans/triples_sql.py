@@ -163,3 +163,15 @@ SELECT d.word, CAST((SELECT count(*) FROM dict) AS INTEGER) AS size,
 FROM d JOIN dict x USING (context) JOIN m USING (word)
 GROUP BY d.word
 """
+
+# Each noun's partner of least weighted score, taken from the score of every pair.
+TRIPLE_WEIGHTED_NEAREST_SQL = f"""
+WITH ws AS ({WEIGHTED_JS_SQL}),
+both_ways AS (
+  SELECT word_a AS word, word_b AS neighbour, score FROM ws
+  UNION ALL
+  SELECT word_b AS word, word_a AS neighbour, score FROM ws
+)
+SELECT word, neighbour, score FROM both_ways
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY round(score, 10), neighbour) = 1
+"""

@@ -143,6 +143,17 @@ def daily_word_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_documents(events: DataFrame) -> DataFrame:
+    """On-time new reviews as documents of their UTC day: ``(event_id, day, text)``.
+
+    A null text is an empty document.  Each day is then a corpus of its own,
+    as each dump file is in the per-category jobs.
+    """
+    return _counted_new(events).select(
+        "event_id", day_of(F.col("review_time")).alias("day"), F.coalesce(F.col("text"), F.lit("")).alias("text")
+    )
+
+
 def daily_top_words(counts: DataFrame, stop: list[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-stop words of each day: ``(day, rank, word, n)``."""
     order = Window.partitionBy("day").orderBy(F.col("n").desc(), F.col("word"))
