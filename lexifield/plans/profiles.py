@@ -97,12 +97,17 @@ class PlainProfile:
 
 
 class FilteredProfile:
-    """Stop words removed, both sides of a pair frequent."""
+    """Stop words removed, both sides of a pair frequent; optional grouping ``keys``.
 
-    def __init__(self, lines: DataFrame, stop: Sequence[str], min_count: int = MIN_COUNT):
+    With ``keys`` (such as ``file_name``) every group is a corpus of its own:
+    counts, pairs, the frequency cut and the scores are all taken within it.
+    """
+
+    def __init__(self, lines: DataFrame, stop: Sequence[str], min_count: int = MIN_COUNT, keys: Sequence[str] = ()):
         self.lines = lines
         self.stop = list(stop)
         self.min_count = min_count
+        self.keys = tuple(keys)
 
     @cached_property
     def docs(self) -> DataFrame:
@@ -111,12 +116,12 @@ class FilteredProfile:
     @cached_property
     def count_tokens(self) -> DataFrame:
         toks = tokenize(F.col("text"), LETTERS_AND_APOSTROPHES)
-        return self.docs.select(*DOC_KEY, without(toks, self.stop).alias("tokens"))
+        return self.docs.select(*dict.fromkeys((*DOC_KEY, *self.keys)), without(toks, self.stop).alias("tokens"))
 
     @cached_property
     def counts(self) -> DataFrame:
         """Word counts, written once: the pruning of both pair sides and the scores read them."""
-        return materialise(word_counts(self.count_tokens))
+        return materialise(word_counts(self.count_tokens, self.keys))
 
     @cached_property
     def raw_cells(self) -> DataFrame:
@@ -124,28 +129,29 @@ class FilteredProfile:
 
         Written once: the pruned cells and the scores both read them.
         """
-        tokens = self.docs.select(*DOC_KEY, tokenize(F.col("text"), LETTERS).alias("tokens"))
-        return materialise(pair_counts(drop_stopword_pairs(head_pair_stream(tokens), self.stop)))
+        tokens = self.docs.select(*dict.fromkeys((*DOC_KEY, *self.keys)), tokenize(F.col("text"), LETTERS).alias("tokens"))
+        pairs = drop_stopword_pairs(head_pair_stream(tokens, self.keys), self.stop)
+        return materialise(pair_counts(pairs, self.keys))
 
     @cached_property
     def cells(self) -> DataFrame:
         """Cells with both word and context frequent."""
-        frequent = self.counts.where(F.col("n") >= self.min_count).select("word")
+        frequent = self.counts.where(F.col("n") >= self.min_count).select(*self.keys, "word")
         return (
-            self.raw_cells.join(frequent, "word", "left_semi")
-            .join(frequent.withColumnRenamed("word", "context"), "context", "left_semi")
-            .select("word", "context", "weight")
+            self.raw_cells.join(frequent, [*self.keys, "word"], "left_semi")
+            .join(frequent.withColumnRenamed("word", "context"), [*self.keys, "context"], "left_semi")
+            .select(*self.keys, "word", "context", "weight")
         )
 
     @cached_property
     def dist(self) -> DataFrame:
-        return context_distribution(self.cells)
+        return context_distribution(self.cells, self.keys)
 
     @cached_property
     def scores(self) -> DataFrame:
-        """``(word, n, kl, score)`` with ``score = n * kl``."""
-        kl = kl_scores(self.raw_cells, self.counts, (), self.min_count, context_min_count=self.min_count)
-        return kl.select("word", "n", "kl", (F.col("n") * F.col("kl")).alias("score"))
+        """``(*keys, word, n, kl, score)`` with ``score = n * kl``."""
+        kl = kl_scores(self.raw_cells, self.counts, self.keys, self.min_count, context_min_count=self.min_count)
+        return kl.select(*self.keys, "word", "n", "kl", (F.col("n") * F.col("kl")).alias("score"))
 
     def top_signatures(self, k: int = 30) -> DataFrame:
         """The ``k`` best scores (rounded to 3 decimals), ties by word: ``(rank, word, score)``."""

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexifield.operators.clustering import canopies, cluster_report as render_report, cluster_summary
 from lexifield.operators.divergence import materialise, nearest_center, pairwise_js
 from lexifield.operators.vectors import build_dictionary, sparse_vectors
-from lexifield.plans.profiles import FilteredProfile
+from lexifield.plans.profiles import SCORE_DECIMALS, FilteredProfile
 from lexifield.sources.sinks import export_similarity_model, write_cluster_report
 from lexifield.sources.stopwords import stop_list
 from lexifield.sources.tables import read_table
@@ -47,6 +47,25 @@ def signature_words_by_threshold(spark: SparkSession, tables_dir: str) -> DataFr
     return profile(spark, tables_dir).signatures_at_least(MIN_SCORE)
 
 
+def category_signature_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each dump file's ``k`` highest-scoring signature words: ``(file_name, rank, word, score)``.
+
+    Every file (one product category) is scored as a corpus of its own under
+    the filtered profile with stop list ``a``; scores are ordered rounded to
+    3 decimals, then by word.  The rank filter lets Spark keep only the top
+    ``k`` per file in each task before the per-file window.
+    """
+    lines = read_table(spark, tables_dir, "review_lines")
+    stop = stop_list(read_table(spark, tables_dir, "stop_words"), "a")
+    scores = FilteredProfile(lines, stop, keys=("file_name",)).scores
+    order = Window.partitionBy("file_name").orderBy(F.round("score", SCORE_DECIMALS).desc(), F.col("word"))
+    return (
+        scores.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("file_name", "rank", "word", "score")
+    )
+
+
 def signature_words_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30 best-scoring words: ``(rank, word, score)``."""
     return profile(spark, tables_dir).top_signatures(SIGNATURES)

@@ -112,3 +112,43 @@ SELECT s.word, CAST((SELECT count(*) FROM dict) AS INTEGER) AS size,
 FROM sdist s JOIN dict d ON d.term = s.context JOIN fcounts c ON c.word = s.word
 GROUP BY s.word
 """
+
+# The filtered profile within each dump file, and each file's ten best scores.
+CATEGORY_SIGNATURE_WORDS_SQL = "WITH" + _DOCS + """,
+stop AS (SELECT DISTINCT word FROM stop_words WHERE list_name = 'a'),
+ctoks AS (
+  SELECT file_name, line_no, list_transform(regexp_extract_all(text, '[a-zA-Z'']+'), lambda x: lower(x)) AS tk
+  FROM docs
+),
+fcounts AS (
+  SELECT file_name, t AS word, count(*) AS n FROM ctoks, unnest(tk) AS u(t)
+  WHERE t NOT IN (SELECT word FROM stop) GROUP BY 1, 2
+),
+ftotal AS (SELECT file_name, sum(n) AS big_n FROM fcounts GROUP BY 1),
+pcells AS (
+  SELECT file_name, tk[1] AS word, tk[j] AS context, count(*)::DOUBLE AS weight
+  FROM toks, unnest(range(2, len(tk) + 1)) AS u(j) WHERE tk[j] <> tk[1] GROUP BY 1, 2, 3
+),
+fcells AS (
+  SELECT c.file_name, c.word, c.context, c.weight FROM pcells c
+  JOIN fcounts a ON a.file_name = c.file_name AND a.word = c.word
+  JOIN fcounts b ON b.file_name = c.file_name AND b.word = c.context
+  WHERE a.n >= 10 AND b.n >= 10
+    AND c.word NOT IN (SELECT word FROM stop) AND c.context NOT IN (SELECT word FROM stop)
+),
+fdist AS (
+  SELECT file_name, word, context, weight / sum(weight) OVER (PARTITION BY file_name, word) AS p FROM fcells
+),
+fscores AS (
+  SELECT d.file_name, d.word, any_value(w.n) AS n, sum(d.p * ln(d.p / (v.n / t.big_n))) AS kl
+  FROM fdist d
+  JOIN fcounts v ON v.file_name = d.file_name AND v.word = d.context
+  JOIN fcounts w ON w.file_name = d.file_name AND w.word = d.word
+  JOIN ftotal t ON t.file_name = d.file_name
+  GROUP BY 1, 2
+)
+SELECT file_name,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(n * kl, 3) DESC, word) AS INTEGER) AS rank,
+       word, n * kl AS score
+FROM fscores QUALIFY rank <= 10
+"""
