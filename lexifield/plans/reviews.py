@@ -112,6 +112,25 @@ def review_word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_words_by_count(PlainProfile(_lines(spark, tables_dir)).counts)
 
 
+def review_word_ranking_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word ranking as tab-separated text lines in rank order, read back: ``(word, n, rank)``.
+
+    ``word<TAB>n<TAB>rank`` lines are what text tools downstream of the
+    ranking read.  The lines are written to a fresh folder under the shared
+    checkpoint folder and parsed again, so the result shows every row
+    surviving the text round trip.
+    """
+    from lexifield.sources.sinks import export_ranking
+    from lexifield.sources.tables import work_dir
+
+    out = work_dir(spark, "word-ranking")
+    export_ranking(review_word_ranking(spark, tables_dir), out, fmt="text")
+    fields = F.split(F.col("value"), "\t", -1)
+    return spark.read.text(out).select(
+        F.get(fields, 0).alias("word"), F.get(fields, 1).cast("bigint").alias("n"), F.get(fields, 2).cast("int").alias("rank")
+    )
+
+
 def review_corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: docs, tokens, distinct_words, frequent_words."""
     p = PlainProfile(_lines(spark, tables_dir))

@@ -17,6 +17,13 @@ def test_ranking_written_in_order(spark, tables_root, scratch):
     assert totals.scored_words == len(lines)
 
 
+def test_ranking_text_round_trip(spark, tables_root):
+    folder = os.path.join(tables_root, "sf0.001")
+    back = sorted(tuple(r) for r in reviews.review_word_ranking_export(spark, folder).collect())
+    direct = sorted(tuple(r) for r in reviews.review_word_ranking(spark, folder).collect())
+    assert back and back == direct
+
+
 def test_models_and_report(spark, tables_root, scratch):
     folder = os.path.join(tables_root, "sf0.001")
     counts = similarity.export_review_model(spark, folder, os.path.join(scratch, "model")).first()
