@@ -220,6 +220,19 @@ def nearest_center(dist: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
+def both_ways(pairs: DataFrame, value: str) -> DataFrame:
+    """Each ``(word_a, word_b, value)`` row of a symmetric measure, also as ``(word_b, word_a, value)``.
+
+    One pass over ``pairs`` (an explode), so the join behind it runs once.
+    """
+    a, b, v = F.col("word_a"), F.col("word_b"), F.col(value)
+    mirrored = F.explode(F.array(
+        F.struct(a.alias("word_a"), b.alias("word_b"), v.alias(value)),
+        F.struct(b.alias("word_a"), a.alias("word_b"), v.alias(value)),
+    ))
+    return pairs.select(mirrored.alias("_m")).select("_m.*")
+
+
 def nearest_neighbours(dist: DataFrame) -> DataFrame:
     """Each word's other word of least JS: ``(word, neighbour, js)``.
 
@@ -229,9 +242,11 @@ def nearest_neighbours(dist: DataFrame) -> DataFrame:
     two words.
     """
     dist = materialise(dist)
-    shared = shared_js_sums(dist, dist, F.col("word_a") != F.col("word_b")).select(
-        F.col("word_a").alias("word"), F.col("word_b").alias("other"), js_from_sum(F.col("_t")).alias("js")
+    # JS is symmetric: join and sum each unordered pair once, then give it to both words.
+    upper = shared_js_sums(dist, dist, F.col("word_a") < F.col("word_b")).select(
+        "word_a", "word_b", js_from_sum(F.col("_t")).alias("js")
     )
+    shared = both_ways(upper, "js").withColumnRenamed("word_b", "other").withColumnRenamed("word_a", "word")
     idx = word_index(dist.select("word"))
     k = idx.agg(F.count(F.lit(1)).alias("_k"))
     other_idx = idx.select(F.col("word").alias("other"), F.col("idx").alias("_oi"))

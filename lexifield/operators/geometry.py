@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexifield.functions.divergence import LN2
-from lexifield.operators.divergence import all_pairs, materialise, normalise_pairs
+from lexifield.operators.divergence import all_pairs, both_ways, materialise, normalise_pairs
 
 RADII = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -112,7 +112,7 @@ def weighted_nearest(dist: DataFrame, mass: DataFrame) -> DataFrame:
     q = alpha * F.col("p_a") + (1 - alpha) * F.col("p_b")
     shared = (
         a.join(b, "context")
-        .where(F.col("word_a") != F.col("word_b"))
+        .where(F.col("word_a") < F.col("word_b"))
         .groupBy("word_a", "word_b")
         .agg(
             F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"),
@@ -122,7 +122,9 @@ def weighted_nearest(dist: DataFrame, mass: DataFrame) -> DataFrame:
     )
     kl_a = F.greatest(F.lit(0.0), -F.log(alpha) + F.col("_sa"))
     kl_b = F.greatest(F.lit(0.0), -F.log(1 - alpha) + F.col("_sb"))
-    scored = shared.select("word_a", "word_b", (F.col("n_a") * kl_a + F.col("n_b") * kl_b).alias("score"))
+    # The score is symmetric: each unordered pair is joined and summed once, then given to both words.
+    upper = shared.select("word_a", "word_b", (F.col("n_a") * kl_a + F.col("n_b") * kl_b).alias("score"))
+    scored = both_ways(upper, "score")
 
     words = d.select("word", "_n").distinct()
     idx = rank_by_number(words, F.col("_n"), ["word"], out="idx", descending=False, base=0)
