@@ -94,7 +94,12 @@ def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
     ``word < context`` and ``group_len`` the group's total term frequency;
     a group of ``d`` words yields ``d*(d-1)/2`` rows.
 
-    A long group is split: its words are hashed into ``b`` blocks (about
+    A group of at most ``WORDS_PER_BLOCK`` words (nearly every sentence and
+    most reviews) is packed into one sorted array of at most that many
+    entries, and its pairs are generated inside the row: each word with the
+    words after it, so no join runs and no pair is made twice.
+
+    A longer group is split: its words are hashed into ``b`` blocks (about
     ``WORDS_PER_BLOCK`` words each, at most ``MAX_BLOCKS``) and joined on
     ``(group, block_a, block_b)`` with ``block_a <= block_b``.  A row of
     block ``i`` is sent to the keys ``(i, j >= i)`` as the left side and
@@ -115,6 +120,21 @@ def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
     # Both sides of the self-join read the term frequencies: write them once
     # instead of tokenising the corpus for each side.
     tagged = materialise(tagged)
+    packed = (
+        tagged.where(F.col("_blocks") == 1)
+        .groupBy(*group)
+        .agg(F.first("group_len").alias("group_len"),
+             F.array_sort(F.collect_list(F.struct(F.col("word").alias("w"), F.col("tf").alias("t")))).alias("_ws"))
+    )
+    # Entries sorted by word: each entry with the ones after it gives every pair once, word < context.
+    later = F.slice(F.col("_ws"), F.col("_i") + 2, F.size("_ws") - F.col("_i") - 1)
+    short = (
+        packed.select(*group, "group_len", "_ws", F.posexplode("_ws").alias("_i", "_a"))
+        .select(*group, "group_len", "_a", F.explode(later).alias("_b"))
+        .select(*group, "group_len", F.col("_a.w").alias("word"), F.col("_b.w").alias("context"),
+                F.col("_a.t").alias("tf_w"), F.col("_b.t").alias("tf_v"))
+    )
+    tagged = tagged.where(F.col("_blocks") > 1)
     left = tagged.select(
         *group, "group_len", F.col("word").alias("_x"), F.col("tf").alias("_tx"), F.col("_block").alias("_ba"),
         F.explode(F.sequence(F.col("_block"), F.col("_blocks") - 1)).alias("_bb"),
@@ -127,13 +147,14 @@ def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
         (F.col("_ba") < F.col("_bb")) | (F.col("_x") < F.col("_y"))
     )
     x_first = F.col("_x") < F.col("_y")
-    return met.select(
+    long = met.select(
         *group, "group_len",
         F.when(x_first, F.col("_x")).otherwise(F.col("_y")).alias("word"),
         F.when(x_first, F.col("_y")).otherwise(F.col("_x")).alias("context"),
         F.when(x_first, F.col("_tx")).otherwise(F.col("_ty")).alias("tf_w"),
         F.when(x_first, F.col("_ty")).otherwise(F.col("_tx")).alias("tf_v"),
     )
+    return short.unionByName(long)
 
 
 def mirror(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -178,14 +199,15 @@ def sentence_weights(tokens: DataFrame, sentence_key: Sequence[str], vocabulary:
     tf, ids = _encode(term_frequencies(tokens, sentence_key), sentence_key, vocabulary)
     tf = tf.withColumn("group_len", F.sum("tf").over(Window.partitionBy(*sentence_key)))
     upper = group_pairs(tf, sentence_key)
-    forward = upper.select(
-        "word", "context",
-        (F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_w"))).alias("w"),
-    )
-    backward = upper.select(
-        F.col("context").alias("word"), F.col("word").alias("context"),
-        (F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_v"))).alias("w"),
+    # Both directions of an unordered pair are summed in one row, then split after the sum.
+    summed = upper.groupBy("word", "context").agg(
+        F.sum(F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_w"))).alias("_fw"),
+        F.sum(F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_v"))).alias("_bw"),
     )
-    cells = _decode(forward.unionByName(backward).groupBy("word", "context").agg(F.sum("w").alias("weight")), ids)
+    directed = summed.select(F.explode(F.array(
+        F.struct(F.col("word").alias("word"), F.col("context").alias("context"), F.col("_fw").alias("weight")),
+        F.struct(F.col("context").alias("word"), F.col("word").alias("context"), F.col("_bw").alias("weight")),
+    )).alias("_d")).select("_d.*")
+    cells = _decode(directed, ids)
     mass = cells.groupBy("word").agg(F.round(F.sum("weight")).cast("bigint").alias("mass"))
     return cells, mass

@@ -91,6 +91,32 @@ def test_document_pairs_split_long_groups(spark, monkeypatch):
     assert split == whole and len(whole) == 40 * 39
 
 
+def test_sentence_weights_mix_short_and_long_groups(spark, monkeypatch):
+    # Short groups make pairs inside the row, long ones through the block join; the sum must not care.
+    from lexifield.operators import cooccurrence
+
+    words = [f"v{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(12)]
+    rows = [(1, 0, words + words[:3]), (1, 1, words[:3]), (2, 0, words[2:4] * 2), (3, 0, ["va"])]
+    tokens = spark.createDataFrame(rows, "line_no long, sentence_no int, tokens array<string>")
+    vocab = spark.createDataFrame([(w,) for w in words], "word string")
+    key = ["line_no", "sentence_no"]
+
+    def weights():
+        cells, mass = cooccurrence.sentence_weights(tokens, key, vocab)
+        return ({(r.word, r.context): r.weight for r in cells.collect()}, {r.word: r.mass for r in mass.collect()})
+
+    one_block = weights()
+    monkeypatch.setattr(cooccurrence, "WORDS_PER_BLOCK", 4)
+    mixed = weights()
+    assert one_block[1] == mixed[1]
+    assert one_block[0].keys() == mixed[0].keys() and len(one_block[0]) == 12 * 11
+    for k, w in one_block[0].items():
+        assert mixed[0][k] == pytest.approx(w, rel=1e-12)
+    # Sentence (1, 0): 15 tokens, vaa and vab twice each, giving 2 * 2 / (15 - 2);
+    # sentence (1, 1): three words once each, giving 1 / 2.
+    assert one_block[0][("vaa", "vab")] == pytest.approx(4 / 13 + 1 / 2)
+
+
 def test_sentence_distribution(spark, profile):
     docs = profile.docs.withColumnRenamed("doc_id", "line_no").withColumn("file_name", F.lit("f"))
     sentences = split_sentences(docs.select("file_name", "line_no", F.coalesce("text", F.lit("")).alias("text")))
