@@ -117,8 +117,8 @@ def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
         .withColumn("group_len", F.col("group_len") if "group_len" in tf.columns else F.sum("tf").over(whole))
         .withColumn("_block", F.pmod(F.xxhash64("word"), F.col("_blocks")).cast("int"))
     )
-    # Both sides of the self-join read the term frequencies: write them once
-    # instead of tokenising the corpus for each side.
+    # The short-group packing and both sides of the long-group join read the
+    # term frequencies: write them once instead of tokenising the corpus for each.
     tagged = materialise(tagged)
     packed = (
         tagged.where(F.col("_blocks") == 1)
