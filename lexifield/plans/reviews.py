@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lexifield.functions.text import LETTERS_AND_APOSTROPHES, tokenize
 from lexifield.operators.cooccurrence import document_pairs, pair_totals
 from lexifield.operators.counting import capped_words, corpus_summary, frequent_words
-from lexifield.operators.divergence import background_distribution, kl_scores, pair_statistics as attach_statistics
+from lexifield.operators.divergence import background_distribution, kl_scores, materialise, pair_statistics as attach_statistics
 from lexifield.operators.ranking import rank_by_number
 from lexifield.plans.profiles import DOC_KEY, MIN_COUNT, FilteredProfile, PlainProfile
 from lexifield.sources.dump import review_docs as extract_docs
@@ -232,8 +232,10 @@ def cooccurrence_summary(p: PlainProfile) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.count(F.lit(1)).alias("distinct_words"),
     )
-    c = p.cells.agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    k = p.kl.agg(F.count(F.lit(1)).alias("scored_words"))
+    # The pair count and the KL scores both read the unpruned cells: write them once.
+    cells = materialise(p.cells)
+    c = cells.agg(F.count(F.lit(1)).alias("distinct_pairs"))
+    k = kl_scores(cells, p.stored_counts, p.keys, p.min_count).agg(F.count(F.lit(1)).alias("scored_words"))
     return d.crossJoin(w).crossJoin(c).crossJoin(k)
 
 
