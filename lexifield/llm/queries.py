@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexifield.llm import content_dedup, mixing, quality, sharding, warc
+from lexifield.llm import chat, content_dedup, mixing, neighbours, quality, sharding, token_files, warc
 from lexifield.operators.divergence import materialise
 from lexifield.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents dealt into 40 shards whose row counts differ by one at most.
 
@@ -72,3 +82,47 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_records(index).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded, written as token files in doc_id order, and read back."""
+    docs = read_table(spark, tables_dir, "documents")
+    index = token_files.tokenised(spark, docs, "doc_id", "text", tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(index).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def _conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for conv_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "text", "loss_spans"))):
+            turns = chat.parse(text)
+            loss = "".join(chat.unescape(text[start:end]) for start, end in spans)
+            told = "".join(f"{role}\n{said}\n" for role, said in turns)
+            rows.append({
+                "conv_id": conv_id, "n_turns": len(turns), "turns_sha256": hashlib.sha256(told.encode()).hexdigest(),
+                "loss_chars": len(loss), "loss_sha256": hashlib.sha256(loss.encode()).hexdigest(), "formatted_chars": len(text),
+            })
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Each conversation formatted for training, and what can be read back from the result.
+
+    Digests of all turns and of the text under the loss mask, as parsed from
+    the rendered text, show that formatting lost nothing.
+    """
+    formatted = chat.format_conversations(conversations, tokenizer_file("byte_bpe_50k.json"))
+    return formatted.select("conv_id", "text", "loss_spans").mapInArrow(
+        _conversation_digests,
+        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    near = neighbours.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+    return near.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
