@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexifield.llm import chat, content_dedup, mixing, neighbours, quality, sharding, token_files, warc
+from lexifield.llm import chat, content_dedup, mixing, near_dedup, neighbours, quality, sharding, token_files, warc
 from lexifield.operators.divergence import materialise
 from lexifield.sources.tables import read_table
 
@@ -126,3 +126,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     near = neighbours.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0)
     return near.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates, of which the smallest doc_id stays."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_dedup.near_duplicates(docs, "doc_id", "text").withColumnRenamed("id", "doc_id")
