@@ -48,9 +48,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float = 1.
     return levelled.select("source", "source_size", target.alias("target"))
 
 
-def mix(df: DataFrame, id_col: str, source_col: str, size: Column, weights: Sequence[float],
-        share: float = 1.0, most_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: ``df`` plus ``size``, ``source_size``, ``target`` and ``repeats``.
+def mix_plan(df: DataFrame, id_col: str, source_col: str, size: Column, weights: Sequence[float],
+             share: float = 1.0, most_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """How a mix takes each source: ``(source, source_size, target, times, below)``, one row per source.
 
     A source that must give ``q`` times its size and a rest takes every document
     ``q`` times, and once more the documents whose hash lies below a threshold.
@@ -61,19 +61,18 @@ def mix(df: DataFrame, id_col: str, source_col: str, size: Column, weights: Sequ
     so give it staged or with a cheap ``size``.
 
     Documents of one identifier are taken alike.  Null sources form one source.
-    Documents without words are taken like any others and add nothing.  Input
-    columns named like the added ones are replaced.  Reruns agree.
+    Documents without words are taken like any others and add nothing.  Reruns
+    agree.  An empty table gives no rows.
     """
-    hashed = F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND((1 << (BITS * LEVELS)) - 1)
-    docs = df.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), size.cast("bigint").alias("size"), hashed.alias("h"))
+    docs = df.select(F.col(source_col).alias("source"), size.cast("bigint").alias("size"), _hash(id_col, seed).alias("h"))
     targets = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
-    q = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(most_repeats))
-    state = targets.withColumn("times", F.coalesce(q, F.lit(0)).cast("int")).withColumn(
+    q = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(most_repeats)))
+    state = materialise(targets.withColumn("times", F.coalesce(q, F.lit(0)).cast("int")).withColumn(
         "rest", F.col("target") - F.col("times") * F.col("source_size")
-    ).withColumn("below", F.lit(0).cast("bigint"))
+    ).withColumn("below", F.lit(0).cast("bigint")))
     for level in range(1, LEVELS + 1):
         shift = BITS * (LEVELS - level)
-        inside = docs.select("source", "size", "h").join(
+        inside = docs.join(
             state.select(F.col("source").alias("s"), "below"), F.col("source").eqNullSafe(F.col("s"))
         ).where(F.shiftright("h", shift + BITS) == F.shiftright("below", shift + BITS))
         sums = inside.groupBy("source", F.shiftright("h", shift).alias("bucket")).agg(F.sum("size").alias("words"))
@@ -84,24 +83,31 @@ def mix(df: DataFrame, id_col: str, source_col: str, size: Column, weights: Sequ
             F.col("upto") > F.col("rest")
         ).groupBy("s").agg(F.min(F.struct("bucket", "upto", "words")).alias("edge"))
         found = state.join(crossing, F.col("source").eqNullSafe(F.col("s")), "left")
-        left = F.col("rest") - (F.col("edge.upto") - F.col("edge.words"))
+        rest = F.col("rest") - (F.col("edge.upto") - F.col("edge.words"))
         if level < LEVELS:
-            below, rest = F.shiftleft("edge.bucket", shift), left
+            below = F.shiftleft("edge.bucket", shift)
         else:
             # The last bucket holds one document in practice: take it if that comes nearer.
-            below = F.col("edge.bucket") + (2 * left >= F.col("edge.words")).cast("bigint")
-            rest = left
-        kept = [c for c in state.columns if c not in ("below", "rest")]
-        # No crossing: the whole source's rest is used up by all of its documents.
-        state = found.select(
-            *kept, F.coalesce(rest, F.col("rest")).alias("rest"), F.coalesce(below, F.col("below")).alias("below")
-        )
+            below = F.col("edge.bucket") + (2 * rest >= F.col("edge.words")).cast("bigint")
         # One row per source; written so that the next level does not repeat this one.
-        state = materialise(state)
-    added = ("size", "source_size", "target", "repeats")
-    chosen = docs.join(state.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-    return chosen.select(
-        *[F.col("row")[c].alias(c) for c in df.columns if c not in added], "size", "source_size", "target",
+        state = materialise(found.select(
+            "source", "source_size", "target", "times", F.coalesce(rest, F.col("rest")).alias("rest"), F.coalesce(below, F.col("below")).alias("below")
+        ))
+    return state.drop("rest")
+
+
+def with_repeats(df: DataFrame, id_col: str, source_col: str, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """``df`` plus ``source_size``, ``target`` and ``repeats``: how often the planned mix takes each document.
+
+    Input columns of those names are replaced.  ``seed`` must be that of the plan.
+    """
+    added = ("source_size", "target", "repeats")
+    docs = df.select(F.struct("*").alias("row"), F.col(source_col).alias("its"), _hash(id_col, seed).alias("h"))
+    return docs.join(plan, F.col("its").eqNullSafe(F.col("source"))).select(
+        *[F.col("row")[c].alias(c) for c in df.columns if c not in added], "source_size", "target",
         (F.col("times") + (F.col("h") < F.col("below")).cast("int")).alias("repeats"),
     )
 
+
+def _hash(id_col: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND((1 << (BITS * LEVELS)) - 1)

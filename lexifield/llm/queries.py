@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexifield.llm import chat, content_dedup, mixing, near_dedup, neighbours, quality, sharding, token_files, warc
+from lexifield.llm import byte_pairs, chat, content_dedup, mixing, near_dedup, neighbours, quality, sharding, token_files, warc
 from lexifield.operators.divergence import materialise
 from lexifield.sources.tables import read_table
 
@@ -34,13 +34,17 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Weights that sources take in turn, in order of their names.
+SOURCE_WEIGHTS = [5, 2, 1]
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     docs = read_table(spark, tables_dir, "documents")
     # Words are counted once; the histograms read this narrow table.
     sized = materialise(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
-    mixed = mixing.mix(sized, "doc_id", "source", F.col("size"), [5, 2, 1])
-    return mixed.select(
+    plan = mixing.mix_plan(sized, "doc_id", "source", F.col("size"), SOURCE_WEIGHTS)
+    return mixing.with_repeats(sized, "doc_id", "source", plan).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats"
     )
 
@@ -132,3 +136,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates, of which the smallest doc_id stays."""
     docs = read_table(spark, tables_dir, "documents")
     return near_dedup.near_duplicates(docs, "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
+def byte_pair_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded with a byte-level vocabulary, and digests of their ids and of the decoded bytes."""
+    docs = read_table(spark, tables_dir, "documents")
+    ranks = byte_pairs.read_ranks(spark, f"file://{tokenizer_file('byte_bpe_multi_50k.tiktoken')}")
+    encoded = byte_pairs.encode(docs, "doc_id", "text", ranks)
+    return encoded.select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
