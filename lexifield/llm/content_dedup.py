@@ -34,14 +34,15 @@ def duplicate_classes(df: DataFrame, id_col: str, text: Column, keep: str = "min
     ordered = rows.repartitionByRange("prefix", "salt")
     # The windows need each run together, which the ranges already give: no further exchange.
     runs = materialise(ordered.select(
-        "id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
+        "id", "salt", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
         best("id").over(run).alias("run_id"), F.count(F.lit(1)).over(run).alias("run_size"),
         F.row_number().over(run.orderBy("id")).alias("place"),
     ))
-    groups = runs.where(F.col("place") == 1).groupBy("text_sha256").agg(
-        best("run_id").alias("keep_id"), F.sum("run_size").alias("group_size")
-    )
-    return runs.join(groups, "text_sha256").select(
+    heads = runs.where(F.col("place") == 1)
+    groups = heads.groupBy("text_sha256").agg(best("run_id").alias("keep_id"), F.sum("run_size").alias("group_size"))
+    # Results go to run heads first and from them to rows, so that a popular text is joined in as many parts as it has runs.
+    named = heads.select("text_sha256", "salt").join(groups, "text_sha256")
+    return runs.join(named, ["text_sha256", "salt"]).select(
         "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
