@@ -178,7 +178,7 @@ def permuted(x: Column, n: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), x, swap)
 
 
-def shard_rows(df: DataFrame, shards: int, seed: int = 0, rows_per_task: int = 100_000, stage: bool = True) -> DataFrame:
+def shard_rows(df: DataFrame, shards: int, seed: int = 0, rows_per_task: int = 20_000, stage: bool = True) -> DataFrame:
     """Deal all rows of ``df`` into ``shards`` shards, uniformly at random.
 
     Adds ``shard`` (from 0; shard sizes differ by one row at most) and ``slot``
