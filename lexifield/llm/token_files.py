@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -105,7 +106,7 @@ class WordEncoder:
             self.known = {"": b""}
             new = list(set().union(*words) - {""})
         for found, word in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = array("I", found.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -189,7 +190,9 @@ def read_token_files(index: DataFrame) -> DataFrame:
     """
     before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
     placed = index.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
-    return placed.repartition("file", "block").mapInArrow(_read_blocks, "id bigint, start bigint, n_tokens bigint, ids binary")
+    # The index is tiny beside the files it names, so the number of tasks is set by blocks, not by its size.
+    tasks = index.count() // 8 + 1
+    return placed.repartition(tasks, "file", "block").mapInArrow(_read_blocks, "id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def tokenised(spark: SparkSession, df: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
