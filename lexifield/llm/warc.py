@@ -48,10 +48,10 @@ def archive_records(pages: DataFrame, id_col: str, url_col: str, html_col: str,
         F.col(id_col).cast("bigint").alias("id"), _header_text(F.col(url_col)).alias("url"), body.alias("body"),
         F.octet_length(body).cast("bigint").alias("payload_bytes"), F.sha1(body.cast("binary")).alias("digest"),
     )
-    # One narrow row per distinct payload with a copy; counting first keeps a payload of many pages out of any one task.
-    copies = digested.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("digest", "payload_bytes").agg(
+    # One narrow row per payload with copies, stored so that its size is known: while it is small, pages need no exchange.
+    copies = materialise(digested.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("digest", "payload_bytes").agg(
         F.max("id").alias("original"), F.count(F.lit(1)).alias("copies")
-    ).where("copies > 1").drop("copies")
+    ).where("copies > 1").drop("copies"))
     marked = digested.join(copies, ["digest", "payload_bytes"], "left")
     revisit = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
     http = F.concat(
