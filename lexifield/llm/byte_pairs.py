@@ -106,9 +106,8 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
         return F.transform(F.split(F.replace(text, pair, char(rank)), ""), lambda c: F.ascii(c).cast("bigint") - 1)
 
     def encode(word):
-        digits = F.hex(word)
-        ids = F.transform(F.sequence(F.lit(0), F.octet_length(word) - 1), lambda i: F.get(
-            of_byte, F.conv(F.substring(digits, 2 * i + 1, F.lit(2)), 16, 10).cast("int")))
+        # In this character set each byte is one character, whose code is the byte.
+        ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: F.get(of_byte, F.ascii(c)))
         return _let(ids, lambda s: F.when(F.octet_length(word) <= SHORT_BYTES, fold(s, join_first)).otherwise(fold(s, join_all)))
 
     return F.transform(words, encode)
