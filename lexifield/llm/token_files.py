@@ -85,10 +85,10 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that treats words between blanks separately, remembering words.
+    """Encodes texts with a lower-casing tokenizer that treats words between blanks separately, remembering words.
 
-    That holds for tokenizers that drop white space before splitting, so the
-    ids of a text are those of its words in a row.
+    Such a tokenizer drops white space and splits letters from punctuation, so
+    the ids of a text are those of its words in a row.
     """
 
     def __init__(self, path: str):
@@ -97,6 +97,14 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", ".", ",")}
+
+    @staticmethod
+    def _plain(word: str) -> tuple[str, str]:
+        """``word`` without a final mark after a letter, in lower case if all ASCII letters; and the mark."""
+        mark = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
+        base = word[:-1] if mark else word
+        return (base.lower() if base.isascii() and base.isalpha() else base), mark
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -105,8 +113,13 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known = {"": b""}
             new = list(set().union(*words) - {""})
-        for found, word in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
+        # Most new words are known ones with a capital or a full stop or comma after the last letter, which is a token of its own.
+        plain = {w: self._plain(w) for w in new}
+        bare = list({p for p, _ in plain.values()}.difference(self.known))
+        for found, word in zip(self.tokenizer.encode_batch_fast(bare, add_special_tokens=False), bare):
             self.known[word] = array("I", found.ids).tobytes()
+        for word, (base, mark) in plain.items():
+            self.known[word] = self.known[base] + self.marks[mark]
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
