@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifield.operators.divergence import materialise
@@ -17,10 +17,11 @@ from lexifield.sources.tables import work_dir
 RECORD_END = "\r\n\r\n"
 # Payloads shorter than this are stored again rather than referred to.
 REVISIT_BYTES = 1000
-# Aimed size of an archive file, and how ranges of it are read: gaps up to JUMP are read through, up to READ at once.
-FILE_BYTES = 64_000_000
+# Gaps up to JUMP bytes between selected records are read through, up to READ bytes at once.
 JUMP, READ = 65_536, 4_000_000
 
+_INDEX_SCHEMA = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("id", pa.int64()),
+                           ("url", pa.string()), ("digest", pa.string()), ("record_type", pa.string())])
 _READ_SCHEMA = (
     "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 )
@@ -73,36 +74,60 @@ def archive_records(pages: DataFrame, id_col: str, url_col: str, html_col: str,
     )
 
 
-def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write records as archive files under ``path``; return the index of where each one lies.
+def write_archives(records: DataFrame, path: str) -> DataFrame:
+    """Write records as archive files under ``path``, one for each partition, and index them."""
+    records.select(F.col("record").alias("value")).write.option("lineSep", RECORD_END).text(path)
+    return index_archives(records.sparkSession, path)
 
-    The index ``(file, offset, length, id, url, digest, record_type)`` is
-    computed from record lengths, not by reading the archives.  Records are
-    dealt to files by hash, so no page or host makes a long file.
+
+def index_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Where each record of the archives under ``path`` lies: ``(file, offset, length, id, url, digest, record_type)``.
+
+    Each file is read through once, header by header.  Store the result: reads
+    by it fetch only the records that they select.
     """
-    stored = materialise(records)
-    total = stored.agg(F.coalesce(F.sum(F.octet_length("record")), F.lit(0))).first()[0]
-    files = total // file_bytes + 1
-    placed = stored.withColumn("file", F.pmod(F.xxhash64("id", "url", "digest"), F.lit(files)).cast("int"))
-    # Rows that tie in this order are the same bytes.
-    order = ["id", "url", "digest", "record_type"]
-    placed.repartition("file").sortWithinPartitions("file", *order).select(
-        F.col("file").alias("part"), F.col("record").alias("value")
-    ).write.partitionBy("part").option("lineSep", RECORD_END).text(path)
-    length = F.octet_length("record") + len(RECORD_END)
-    before = Window.partitionBy("file").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    lengths = placed.select("file", *order, length.cast("bigint").alias("length"))
-    names = placed.sparkSession.read.format("binaryFile").load(path).select("path")
-    found = names.select(F.regexp_extract("path", r"part=(\d+)/", 1).cast("int").alias("file"), "path")
-    return lengths.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).join(found, "file").select(
-        F.col("path").alias("file"), "offset", "length", "id", "url", "digest", "record_type"
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.repartition(files.count() or 1, "path").mapInArrow(
+        _index_files, "file string, offset bigint, length bigint, id bigint, url string, digest string, record_type string"
     )
 
 
+def _header_fields(head: bytes) -> dict[str, str]:
+    lines = head.decode().split("\r\n")[1:]
+    return dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines)
+
+
+def _page(urn: str | None) -> int | None:
+    """The page that a record identifier ``<urn:page:N>`` names."""
+    return int(urn[10:-1]) if urn and urn[10:-1] else None
+
+
+def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.column(0).to_pylist():
+            store, at = fs.FileSystem.from_uri(file)
+            with store.open_input_stream(at, buffer_size=READ) as source:
+                held, offset, rows = b"", 0, []
+                while held or (held := source.read(READ)):
+                    while (end := held.find(b"\r\n\r\n")) < 0:
+                        held += source.read(READ)
+                    fields = _header_fields(held[:end])
+                    length = end + 4 + int(fields["Content-Length"]) + len(RECORD_END)
+                    while len(held) < length:
+                        held += source.read(max(READ, length - len(held)))
+                    rows.append({
+                        "file": file, "offset": offset, "length": length, "id": _page(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"],
+                        "digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": fields["WARC-Type"],
+                    })
+                    held, offset = held[length:], offset + length
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, _INDEX_SCHEMA)
+
+
 def parse_record(record: bytes) -> dict:
     """One record's fields; its declared length must be the length it has, and a body must match its digest."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in head.decode().split("\r\n")[1:])
+    fields = _header_fields(head)
     size = int(fields["Content-Length"])
     if len(rest) != size + len(RECORD_END):
         raise ValueError(f"record {fields['WARC-Record-ID']} holds {len(rest)} bytes, {size} declared")
@@ -111,10 +136,9 @@ def parse_record(record: bytes) -> dict:
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and hashlib.sha1(body).hexdigest() != digest:
         raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
-    number = lambda urn: int(urn[10:-1]) if urn and urn[10:-1] else None
     return {
-        "id": number(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-        "refers_to": number(fields.get("WARC-Refers-To")), "payload_bytes": int(http.rpartition(b": ")[2]),
+        "id": _page(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
+        "refers_to": _page(fields.get("WARC-Refers-To")), "payload_bytes": int(http.rpartition(b": ")[2]),
         "payload_digest": digest, "payload": None if revisit else body,
     }
 
