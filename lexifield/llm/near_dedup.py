@@ -24,10 +24,12 @@ SHINGLE = 5
 REGISTERS, BANDS = 256, 32
 MANTISSA = 10
 EMPTY = 0xFFFF
-# Standard errors below the threshold at which an estimate rules a pair out: one true pair in a billion.
-ERRORS = 6
+# Standard errors below the threshold at which an estimate rules a pair out: three true pairs in 100,000 at the threshold.
+ERRORS = 4
 # Parts into which the texts compared with one popular text are split.
 SALTS = 64
+# Members of one band whose sketches a task compares with each other.
+BLOCK = 1000
 
 _MULTIPLIERS = mixed(np.arange(11, 11 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
@@ -131,6 +133,50 @@ def plausible(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFr
     return pairs.join(side("a"), "a").join(side("b"), "b").where(sized).mapInArrow(run, "a bigint, b bigint")
 
 
+def plausible_within(bands: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` of members ``(band, id, component)`` of one band, in different components, that may reach the threshold.
+
+    Sketches of a band are compared inside a task, which hands on only pairs
+    that may be links.  A popular band is cut into blocks of about ``BLOCK``
+    members, and every two blocks are a task's work of their own.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: pa.Table) -> pa.RecordBatch:
+            ids, groups, sizes, blocks = (rows[c].to_numpy() for c in ("id", "component", "n_shingles", "block"))
+            held = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            found = []
+            for i in range(len(ids) - 1):
+                # Rows are sorted by block: within one block all later rows count, between two the other block's.
+                others = np.arange(i + 1, len(ids)) if blocks[0] == blocks[-1] else np.flatnonzero(blocks > blocks[i])
+                small, large = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
+                others = others[(groups[others] != groups[i]) & (small >= threshold * large)]
+                if len(others):
+                    others = others[may_reach(held[i], held[others], sizes[i], sizes[others].astype(float), threshold)]
+                    found += [{"a": min(ids[i], b), "b": max(ids[i], b)} for b in ids[others]]
+            return pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+        waiting, key = [], None
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in ("band", "low", "high")])
+            cuts = np.flatnonzero((np.diff(keys, axis=1) != 0).any(axis=0)) + 1 if batch.num_rows else np.zeros(0, int)
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                if end > start:
+                    if waiting and key != tuple(keys[:, start]):
+                        yield pairs(pa.Table.from_batches(waiting))
+                        waiting = []
+                    key = tuple(keys[:, start])
+                    waiting.append(batch.slice(start, end - start))
+        if waiting:
+            yield pairs(pa.Table.from_batches(waiting))
+
+    blocks = bands.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    cut = bands.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
+        "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component")
+    rows = dealt.join(sketched.select("id", "n_shingles", "registers"), "id")
+    return rows.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "block").mapInArrow(run, "a bigint, b bigint")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have ``100 * intersection >= percent * union``.
 
@@ -186,7 +232,7 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 85
     shingle set, the smallest identifier reachable over links, and whether
     that is its own.  Texts without words are linked with nothing.  Texts of
     one set count as one from the start, so thousands of copies cost one
-    sketch.  In each band a random member is compared with the others; pairs
+    sketch.  In each band the first member is compared with the others; pairs
     that this leaves in different groups are compared as well, so that no
     link that could join two groups is missed, while pairs already connected
     are not spelled out.  Identifiers must be distinct.
@@ -200,8 +246,8 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 85
     distinct = sketched.join(members.where("id = first AND n_shingles > 0").select("id"), "id", "left_semi")
 
     banded = distinct.select("id", F.explode("bands").alias("band"))
-    # A random member of each band, another one in each, to which the others are compared first.
-    leads = banded.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("lead"), F.count(F.lit(1)).alias("held")).where("held > 1")
+    # The others are compared first with the smallest identifier, most often the text that they are copies of.
+    leads = banded.groupBy("band").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("held")).where("held > 1")
     shared = materialise(banded.join(leads.drop("held"), "band"))
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     tried = materialise(shared.where("id != lead").select(*pair("id", "lead")).distinct())
@@ -209,15 +255,12 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 85
         shared.select("id").distinct(), "id", "left_semi"))
     links = materialise(confirmed(plausible(tried, distinct, threshold), texts, percent))
 
-    # What is left: pairs of one band in different groups.
+    # What is left: pairs of one band in different groups, neither of them the first member.
     groups = components(links)
-    placed = shared.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    placed = materialise(shared.where("id != lead").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    open_bands = placed.join(split, "band", "left_semi")
-    other = open_bands.select("band", F.col("id").alias("other"), F.col("component").alias("its"))
-    untried = open_bands.join(other, "band").where("id < other AND component != its").select(
-        F.col("id").alias("a"), F.col("other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = materialise(confirmed(plausible(untried, distinct, threshold), texts, percent))
+    near = plausible_within(placed.join(split, "band", "left_semi"), distinct, threshold).distinct()
+    more = materialise(confirmed(materialise(near.join(tried, ["a", "b"], "left_anti")), texts, percent))
     groups = components(links.union(more))
 
     found = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
