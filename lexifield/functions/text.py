@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 through U+0020 at either end: the set Java's String.trim removes.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Unicode White_Space at either end, tab and carriage return included.
-_WHITESPACE_EDGES = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+_WHITESPACE_EDGES = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 # Token patterns: runs of ASCII letters, and runs of ASCII letters and the apostrophe U+0027.
 LETTERS = "[a-zA-Z]+"

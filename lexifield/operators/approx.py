@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,42 +19,21 @@ def approx_distinct(words: DataFrame, keys: list[str], rsd: float = 0.005) -> Da
     return words.groupBy(*keys).agg(F.approx_count_distinct("word", rsd).alias("distinct_est"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches, at most ``capacity`` counters."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counters = counters.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtracting the (capacity+1)-th largest count keeps at most ``capacity`` counters.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"word": counters.index.astype(str), "n": counters.values.astype("int64")})
-
-    return summarise
-
-
 def heavy_hitters(words: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Frequent words in one pass with bounded memory: ``(word, n_est)``.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters;
-    summaries add up (they are mergeable), so every estimate satisfies
-    ``n - error*T <= n_est <= n`` for ``T`` tokens.  Reporting
-    ``n_est >= (support - error) * T`` therefore returns every word with
-    ``n >= support*T`` and none below ``(support - error)*T``.
+    One aggregate holds both the token total ``T`` and a frequent-items sketch
+    that errs by less than ``error / 2 * T``.  Reporting estimates of
+    ``(support - error / 2) * T`` or more returns every word with ``support * T``
+    occurrences and none below ``(support - error) * T``.
     """
-    import math
-
-    capacity = math.ceil(1.0 / error)
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, n long")
-    total = words.agg(F.count(F.lit(1)).alias("_t"))
-    return (
-        summaries.groupBy("word").agg(F.sum("n").alias("n_est"))
-        .crossJoin(F.broadcast(total))
-        .where(F.col("n_est") >= F.lit(support - error) * F.col("_t"))
-        .select("word", F.col("n_est").cast("bigint").alias("n_est"))
-    )
+    tracked = math.ceil(7 / error)
+    # No more words than this can reach the reported share.
+    most = math.ceil(1 / (support - error)) + 1
+    summary = words.agg(F.count("word").alias("total"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    return summary.select("total", F.inline("top")).where(
+        F.col("count") >= F.lit(support - error / 2) * F.col("total")
+    ).select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("n_est"))
 
 
 def approx_nearest(dist: DataFrame, top_contexts: int = 8) -> DataFrame:

@@ -18,8 +18,9 @@ def _words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct words per dump file (within 2%): ``(file_name, distinct_est)``."""
-    return approx_distinct(_words(spark, tables_dir), ["file_name"])
+    """Estimated distinct words per dump file (within 2%), 0 for a file without words: ``(file_name, distinct_est)``."""
+    tokens = PlainProfile(read_table(spark, tables_dir, "review_lines")).tokens
+    return approx_distinct(tokens.select("file_name", F.explode_outer("tokens").alias("word")), ["file_name"])
 
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,10 +12,11 @@ from lexifield.streaming.ingest import read_ingested, run_dump_ingest
 
 
 def fold_dump_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
-    """Merge the unprocessed files of ``lines`` into the store at ``store_dir``; return the counts."""
+    """Merge the unprocessed files of ``lines`` into the store at ``store_dir``; return the counts (none yet: no rows)."""
     store = WordCountStore(spark, store_dir)
     store.fold(lines)
-    return store.read()
+    counts = store.read()
+    return spark.createDataFrame([], "word string, n bigint, files bigint") if counts is None else counts
 
 
 def dump_incremental_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def split_sentences(docs: DataFrame) -> DataFrame:
     Pieces stay untrimmed; trailing empty pieces are dropped (they come only
     from trailing dots), inner ones kept.
     """
-    body = F.regexp_replace(F.col("text"), "[.]+$", "")
+    body = F.regexp_replace(F.col("text"), r"[.]+\z", "")
     return (
         docs.select(*DOC_KEY, body.alias("_body"))
         .where(F.col("_body") != "")

@@ -17,7 +17,7 @@ from lexifield.operators.vectors import build_dictionary, sparse_vectors
 from lexifield.plans.profiles import SCORE_DECIMALS, FilteredProfile
 from lexifield.sources.sinks import export_similarity_model, write_cluster_report
 from lexifield.sources.stopwords import stop_list
-from lexifield.sources.tables import read_table
+from lexifield.sources.tables import read_table, work_dir
 
 SIGNATURES = 30
 MIN_SCORE = 400_000.0
@@ -96,23 +96,9 @@ def signature_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairwise_js(profile(spark, tables_dir).signature_dist(SIGNATURES))
 
 
-def model_summary(p: FilteredProfile, k: int = SIGNATURES) -> DataFrame:
-    """One row: vectors, terms, signatures, divergences."""
-    parts = [
-        vectors_of(p, k).agg(F.count(F.lit(1)).alias("vectors")),
-        term_dictionary(p).agg(F.count(F.lit(1)).alias("terms")),
-        p.top_signatures(k).agg(F.count(F.lit(1)).alias("signatures")),
-        pairwise_js(p.signature_dist(k)).agg(F.count(F.lit(1)).alias("divergences")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.crossJoin(part)
-    return out
-
-
 def similarity_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: vectors, terms, signatures and divergences of the review similarity model."""
-    return model_summary(profile(spark, tables_dir))
+    """Export the review similarity model to a fresh work folder; one row: vectors, terms, signatures, divergences."""
+    return export_review_model(spark, tables_dir, work_dir(spark, "similarity-model"))
 
 
 def export_review_model(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

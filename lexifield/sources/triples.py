@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexifield.functions.text import trim_control
 
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _fields(lines: DataFrame) -> DataFrame:

@@ -61,8 +61,11 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parqu
 
 
 def feed_folder(tables_dir: str) -> tuple[str, str]:
-    """Folder and file pattern of the ``review_feed`` table."""
-    return tables_dir, "review_feed.parquet"
+    """Path and file pattern of the ``review_feed`` table, be it one file or a folder of part files.
+
+    A stream reads folders only, unless its path is a pattern; this one matches just the table.
+    """
+    return f"{tables_dir.rstrip('/')}/review_feed.parque[t]", "*.parquet"
 
 
 # ---- column helpers -----------------------------------------------------------------------------
@@ -384,11 +387,16 @@ def run_daily_product_stats(spark: SparkSession, folder: str, file_glob: str, ou
         .option("path", os.path.join(out_dir, "daily"))
         .option("checkpointLocation", os.path.join(checkpoint, "daily"))
     )
-    q2 = (
-        late_events(deduped).writeStream.outputMode("append").format("parquet")
-        .option("path", os.path.join(out_dir, "late"))
-        .option("checkpointLocation", os.path.join(checkpoint, "late"))
-    )
+    # A watermark would drop late events before they are picked, so they come from the feed itself.
+    late = late_events(read_feed_stream(spark, folder, file_glob))
+    late_path = os.path.join(out_dir, "late")
+    _empty(spark, late.schema).write.mode("append").parquet(late_path)
+
+    def add_late(batch: DataFrame, batch_id: int) -> None:
+        seen = spark.read.schema(late.schema).parquet(late_path).select("event_id")
+        batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti").select(late.columns).write.mode("append").parquet(late_path)
+
+    q2 = late.writeStream.foreachBatch(add_late).option("checkpointLocation", os.path.join(checkpoint, "late"))
     if available_now:
         q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
     queries = [q1.start(), q2.start()]
