@@ -28,7 +28,7 @@ EMPTY = 0xFFFF
 ERRORS = 4
 # Parts into which the texts compared with one popular text are split.
 SALTS = 64
-# Members of one band whose sketches a task compares with each other.
+# Members of one band that a task compares with each other.
 BLOCK = 1000
 
 _MULTIPLIERS = mixed(np.arange(11, 11 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -133,25 +133,32 @@ def plausible(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFr
     return pairs.join(side("a"), "a").join(side("b"), "b").where(sized).mapInArrow(run, "a bigint, b bigint")
 
 
-def plausible_within(bands: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` of members ``(band, id, component)`` of one band, in different components, that may reach the threshold.
+def links_within(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The links ``(a, b)`` between members ``(band, id, component)`` of one band that lie in different components.
 
-    Sketches of a band are compared inside a task, which hands on only pairs
-    that may be links.  A popular band is cut into blocks of about ``BLOCK``
-    members, and every two blocks are a task's work of their own.
+    The texts of a band are compared inside a task, by sketch and then in full,
+    and the task hands on nothing but links.  A popular band is cut into blocks
+    of about ``BLOCK`` members, and every two blocks are a task's work of their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> pa.RecordBatch:
-            ids, groups, sizes, blocks = (rows[c].to_numpy() for c in ("id", "component", "n_shingles", "block"))
-            held = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            found = []
+            ids, groups, blocks = (rows[c].to_numpy() for c in ("id", "component", "block"))
+            found, sets = [], list(shingle_sets(rows["text"]))
+            sizes = np.array([len(x) for x in sets], float)
+            held = np.stack([sketch(x) for x in sets])
             for i in range(len(ids) - 1):
                 # Rows are sorted by block: within one block all later rows count, between two the other block's.
                 others = np.arange(i + 1, len(ids)) if blocks[0] == blocks[-1] else np.flatnonzero(blocks > blocks[i])
                 small, large = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
-                others = others[(groups[others] != groups[i]) & (small >= threshold * large)]
+                others = others[(groups[others] != groups[i]) & (100 * small >= percent * large)]
                 if len(others):
-                    others = others[may_reach(held[i], held[others], sizes[i], sizes[others].astype(float), threshold)]
+                    others = others[may_reach(held[i], held[others], sizes[i], sizes[others], percent / 100)]
+                if len(others):
+                    joined = np.concatenate([sets[j] for j in others])
+                    at = np.minimum(np.searchsorted(sets[i], joined), len(sets[i]) - 1)
+                    ends = np.cumsum(sizes[others]).astype(int)
+                    shared = np.diff(np.concatenate([[0], np.cumsum(sets[i][at] == joined)[ends - 1]]))
+                    others = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
                     found += [{"a": min(ids[i], b), "b": max(ids[i], b)} for b in ids[others]]
             return pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
@@ -173,7 +180,7 @@ def plausible_within(bands: DataFrame, sketched: DataFrame, threshold: float) ->
     cut = bands.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
         "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component")
-    rows = dealt.join(sketched.select("id", "n_shingles", "registers"), "id")
+    rows = dealt.join(texts, "id")
     return rows.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "block").mapInArrow(run, "a bigint, b bigint")
 
 
@@ -259,8 +266,7 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 85
     groups = components(links)
     placed = materialise(shared.where("id != lead").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    near = plausible_within(placed.join(split, "band", "left_semi"), distinct, threshold).distinct()
-    more = materialise(confirmed(materialise(near.join(tried, ["a", "b"], "left_anti")), texts, percent))
+    more = materialise(links_within(placed.join(split, "band", "left_semi"), texts, percent).distinct())
     groups = components(links.union(more))
 
     found = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
