@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken in groups of about this many bytes, which bounds the working arrays.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 400_000
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _ODD = 0x9E3779B97F4A7C15
 
@@ -85,7 +85,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[ends_at - 1] = True
     starts = np.flatnonzero(~blank & before)
     ends = np.flatnonzero(~blank & after)
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(19, int(len(data)).bit_length())
     up, down = _powers(size)
     running = np.cumsum(values[data] * up[:len(data)], dtype=np.uint64)
     upto = np.where(starts > 0, running[starts - 1], np.uint64(0))
