@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # How texts split into words in the vocabularies this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text in one batch: more make fewer repeats of a word, and need more memory.
-BATCH_BYTES = 10_000_000
+BATCH_BYTES = 4_000_000
 # Longer words are folded with all equal pairs joined in one step.
 SHORT_BYTES = 64
 
