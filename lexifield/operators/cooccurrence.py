@@ -10,8 +10,8 @@ Three notions of context are supported:
   of its sentence.
 
 The last two are sparse matrix products over a group (document or
-sentence).  A long group is split into blocks of words so its pairs spread
-over many tasks instead of one.
+sentence).  A group's words are packed into one row and cut into blocks, so
+the pairs of a long group spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from lexifield.functions.text import explode_words
 
-# Groups with more distinct words than this are split into blocks for pairing.
+# Words that one row pairs with all later words of their group.
 WORDS_PER_BLOCK = 256
-MAX_BLOCKS = 64
 
 
 def head_pair_stream(tokens: DataFrame, keys: Sequence[str] = (), token_col: str = "tokens") -> DataFrame:
@@ -94,67 +93,29 @@ def group_pairs(tf: DataFrame, group: Sequence[str]) -> DataFrame:
     ``word < context`` and ``group_len`` the group's total term frequency;
     a group of ``d`` words yields ``d*(d-1)/2`` rows.
 
-    A group of at most ``WORDS_PER_BLOCK`` words (nearly every sentence and
-    most reviews) is packed into one sorted array of at most that many
-    entries, and its pairs are generated inside the row: each word with the
-    words after it, so no join runs and no pair is made twice.
-
-    A longer group is split: its words are hashed into ``b`` blocks (about
-    ``WORDS_PER_BLOCK`` words each, at most ``MAX_BLOCKS``) and joined on
-    ``(group, block_a, block_b)`` with ``block_a <= block_b``.  A row of
-    block ``i`` is sent to the keys ``(i, j >= i)`` as the left side and
-    ``(j <= i, i)`` as the right side, so every pair meets in exactly one
-    key and a 20,000-word review spreads over up to ``b*(b+1)/2`` tasks.
+    A group's words are packed into one sorted array, no longer than the text
+    they come from.  Each block of ``WORDS_PER_BLOCK`` words becomes a row with
+    the words from there on, and rows are dealt out by group and block: a short
+    group is one row, a 20,000-word review spreads over 79 of them.  The pairs
+    are made inside the row, each word with the words after it, so no join
+    runs and no pair is made twice.
     """
-    from pyspark.sql import Window
-
-    from lexifield.operators.divergence import materialise
-
-    whole = Window.partitionBy(*group)
-    blocks = F.least(F.lit(MAX_BLOCKS), F.ceil(F.count(F.lit(1)).over(whole) / F.lit(WORDS_PER_BLOCK)))
-    tagged = (
-        tf.withColumn("_blocks", blocks.cast("int"))
-        .withColumn("group_len", F.col("group_len") if "group_len" in tf.columns else F.sum("tf").over(whole))
-        .withColumn("_block", F.pmod(F.xxhash64("word"), F.col("_blocks")).cast("int"))
+    packed = tf.groupBy(*group).agg(
+        F.sum("tf").alias("group_len"),
+        F.array_sort(F.collect_list(F.struct(F.col("word").alias("w"), F.col("tf").alias("t")))).alias("_all"),
     )
-    # The short-group packing and both sides of the long-group join read the
-    # term frequencies: write them once instead of tokenising the corpus for each.
-    tagged = materialise(tagged)
-    packed = (
-        tagged.where(F.col("_blocks") == 1)
-        .groupBy(*group)
-        .agg(F.first("group_len").alias("group_len"),
-             F.array_sort(F.collect_list(F.struct(F.col("word").alias("w"), F.col("tf").alias("t")))).alias("_ws"))
+    blocks = (
+        packed.select(*group, "group_len", "_all", F.explode(F.sequence(F.lit(1), F.size("_all"), F.lit(WORDS_PER_BLOCK))).alias("_from"))
+        .select(*group, "group_len", "_from", F.slice("_all", F.col("_from"), F.size("_all")).alias("_ws"))
+        .repartition(*group, "_from")
     )
-    # Entries sorted by word: each entry with the ones after it gives every pair once, word < context.
-    later = F.slice(F.col("_ws"), F.col("_i") + 2, F.size("_ws") - F.col("_i") - 1)
-    short = (
-        packed.select(*group, "group_len", "_ws", F.posexplode("_ws").alias("_i", "_a"))
+    later = F.slice(F.col("_ws"), F.col("_i") + 2, F.size("_ws"))
+    return (
+        blocks.select(*group, "group_len", "_ws", F.posexplode(F.slice("_ws", 1, WORDS_PER_BLOCK)).alias("_i", "_a"))
         .select(*group, "group_len", "_a", F.explode(later).alias("_b"))
         .select(*group, "group_len", F.col("_a.w").alias("word"), F.col("_b.w").alias("context"),
                 F.col("_a.t").alias("tf_w"), F.col("_b.t").alias("tf_v"))
     )
-    tagged = tagged.where(F.col("_blocks") > 1)
-    left = tagged.select(
-        *group, "group_len", F.col("word").alias("_x"), F.col("tf").alias("_tx"), F.col("_block").alias("_ba"),
-        F.explode(F.sequence(F.col("_block"), F.col("_blocks") - 1)).alias("_bb"),
-    )
-    right = tagged.select(
-        *group, F.col("word").alias("_y"), F.col("tf").alias("_ty"),
-        F.explode(F.sequence(F.lit(0), F.col("_block"))).alias("_ba"), F.col("_block").alias("_bb"),
-    )
-    met = left.join(right, [*group, "_ba", "_bb"]).where(
-        (F.col("_ba") < F.col("_bb")) | (F.col("_x") < F.col("_y"))
-    )
-    x_first = F.col("_x") < F.col("_y")
-    long = met.select(
-        *group, "group_len",
-        F.when(x_first, F.col("_x")).otherwise(F.col("_y")).alias("word"),
-        F.when(x_first, F.col("_y")).otherwise(F.col("_x")).alias("context"),
-        F.when(x_first, F.col("_tx")).otherwise(F.col("_ty")).alias("tf_w"),
-        F.when(x_first, F.col("_ty")).otherwise(F.col("_tx")).alias("tf_v"),
-    )
-    return short.unionByName(long)
 
 
 def mirror(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -171,7 +132,12 @@ def document_pairs(tokens: DataFrame, doc_key: Sequence[str], vocabulary: DataFr
     vocabulary words.  Only ``word < context`` is joined and summed; the
     mirror image is added after the sum, halving the work.
     """
-    tf, ids = _encode(term_frequencies(tokens, doc_key), doc_key, vocabulary)
+    return document_pairs_of(term_frequencies(tokens, doc_key), doc_key, vocabulary)
+
+
+def document_pairs_of(tf: DataFrame, doc_key: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """``document_pairs`` from ready term frequencies ``(*doc_key, word, tf)``."""
+    tf, ids = _encode(tf, doc_key, vocabulary)
     upper = (
         group_pairs(tf, doc_key)
         .groupBy("word", "context")
@@ -194,20 +160,25 @@ def sentence_weights(tokens: DataFrame, sentence_key: Sequence[str], vocabulary:
     unit, so the mass is the row sum of the cells (rounded against float
     error) and needs no second pass over the tokens.
     """
-    from pyspark.sql import Window
+    cells = sentence_cells_of(term_frequencies(tokens, sentence_key), sentence_key, vocabulary)
+    return cells, sentence_mass(cells)
+
+
+def sentence_mass(cells: DataFrame) -> DataFrame:
+    """``(word, mass)``: how many occurrences of a word spread a unit over ``cells``."""
+    return cells.groupBy("word").agg(F.round(F.sum("weight")).cast("bigint").alias("mass"))
+
 
-    tf, ids = _encode(term_frequencies(tokens, sentence_key), sentence_key, vocabulary)
-    tf = tf.withColumn("group_len", F.sum("tf").over(Window.partitionBy(*sentence_key)))
+def sentence_cells_of(tf: DataFrame, sentence_key: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """The cells of ``sentence_weights`` from ready term frequencies ``(*sentence_key, word, tf)``."""
+    tf, ids = _encode(tf, sentence_key, vocabulary)
     upper = group_pairs(tf, sentence_key)
-    # Both directions of an unordered pair are summed in one row, then split after the sum.
+    # Both directions of an unordered pair are summed and decoded in one row, then split.
     summed = upper.groupBy("word", "context").agg(
         F.sum(F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_w"))).alias("_fw"),
         F.sum(F.col("tf_w") * F.col("tf_v") / (F.col("group_len") - F.col("tf_v"))).alias("_bw"),
     )
-    directed = summed.select(F.explode(F.array(
+    return _decode(summed, ids).select(F.explode(F.array(
         F.struct(F.col("word").alias("word"), F.col("context").alias("context"), F.col("_fw").alias("weight")),
         F.struct(F.col("context").alias("word"), F.col("word").alias("context"), F.col("_bw").alias("weight")),
     )).alias("_d")).select("_d.*")
-    cells = _decode(directed, ids)
-    mass = cells.groupBy("word").agg(F.round(F.sum("weight")).cast("bigint").alias("mass"))
-    return cells, mass

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexifield.functions.divergence import LN2, clamp_js, js_term
@@ -36,15 +36,23 @@ def background_distribution(counts: DataFrame, keys: Sequence[str] = ()) -> Data
 
 def context_distribution(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Normalise each word's cells to sum to one: ``(*keys, word, context, p)``."""
-    s = F.sum("weight").over(Window.partitionBy(*keys, "word"))
-    return cells.select(*keys, "word", "context", (F.col("weight") / s).alias("p"))
+    return with_row_totals(cells, keys).select(*keys, "word", "context", (F.col("weight") / F.col("total")).alias("p"))
+
+
+def with_row_totals(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``cells`` plus ``total``, the weight of all cells of the same word.
+
+    The totals are summed on the map side and joined back, so the cells of a
+    common word need not meet in one task, as they would in a window.
+    """
+    cells = materialise(cells)
+    return cells.join(cells.groupBy(*keys, "word").agg(F.sum("weight").alias("total")), [*keys, "word"])
 
 
 def pair_statistics(cells: DataFrame, counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each cell with its word's row total and its context's corpus count."""
-    total = F.sum("weight").over(Window.partitionBy(*keys, "word"))
     ctx = counts.select(*keys, F.col("word").alias("context"), F.col("n").alias("context_n"))
-    return cells.withColumn("total", total).join(ctx, [*keys, "context"]).select(
+    return with_row_totals(cells, keys).join(ctx, [*keys, "context"]).select(
         *keys, "word", "context", "weight", "total", "context_n"
     )
 
@@ -184,6 +192,12 @@ def js_for_pairs(dist: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def context_drift(dist: DataFrame, whole: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """JS between each word's distribution within a ``keys`` group and its distribution in ``whole``: ``(*keys, word, js)``."""
+    met = dist.join(whole.withColumnRenamed("p", "_q"), ["word", "context"])
+    return met.groupBy(*keys, "word").agg(js_from_sum(F.sum(js_term(F.col("p"), F.col("_q")))).alias("js"))
+
+
 def _best(js_col: str, other: str) -> F.Column:
     return F.struct(F.round(F.col(js_col), JS_DECIMALS).alias("_r"), F.col(other).alias("_o"), F.col(js_col).alias("_js"))
 
@@ -238,8 +252,10 @@ def nearest_neighbours(dist: DataFrame) -> DataFrame:
 
     Candidates are the words it shares a context with, plus the first word in
     binary order that it shares nothing with (at ``ln 2``), found as the
-    smallest dense id missing from its sorted neighbour ids.  Needs at least
-    two words.
+    smallest dense id missing from its sorted neighbour ids.  That word can win
+    only where every shared partner is at ``ln 2`` too, so only the ids of such
+    partners are gathered: a few at most, however common the word.  Needs at
+    least two words.
     """
     dist = materialise(dist)
     # JS is symmetric: join and sum each unordered pair once, then give it to both words.
@@ -251,7 +267,8 @@ def nearest_neighbours(dist: DataFrame) -> DataFrame:
     k = idx.agg(F.count(F.lit(1)).alias("_k"))
     other_idx = idx.select(F.col("word").alias("other"), F.col("idx").alias("_oi"))
     per_word = shared.join(other_idx, "other").groupBy("word").agg(
-        F.min(_best("js", "other")).alias("_b"), F.collect_list("_oi").alias("_ids")
+        F.min(_best("js", "other")).alias("_b"),
+        F.collect_list(F.when(F.round("js", JS_DECIMALS) >= F.round(F.lit(LN2), JS_DECIMALS), F.col("_oi"))).alias("_ids"),
     )
     words = idx.join(per_word, "word", "left").crossJoin(F.broadcast(k)).where(F.col("_k") >= 2)
     taken = F.array_sort(F.array_union(F.coalesce(F.col("_ids"), F.array().cast("array<int>")), F.array(F.col("idx"))))

@@ -1,11 +1,11 @@
 """Global row numbering without funnelling a table through one task.
 
 ``row_number()`` over an unpartitioned window moves every row to a single
-task.  Here rows are first cut into ordered buckets (quantiles of a numeric
-key, or prefixes of a string key), each bucket is numbered in parallel, and
-a running total over the small table of bucket sizes gives each bucket's
-offset.  Equal keys always share a bucket, so ties are broken exactly as in
-one global sort.
+task, and one over a group moves the whole group.  Here sampled splitters
+deal the rows into ordered ranges, each range is sorted, and a row's number
+is its place in the range plus the rows of its group in earlier ranges.  The
+ranges follow the whole sort key, tie-breakers included, so neither a large
+group nor a popular key ends up in one task.
 """
 
 from __future__ import annotations
@@ -15,21 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# ``monotonically_increasing_id`` holds the partition above this many bits and the row's place below them.
+PLACE_BITS = 33
 
 
-def _number_buckets(df: DataFrame, bucket: Column, order: Sequence[Column], out: str, base: int) -> DataFrame:
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: a bounded table, so a single-task running sum is fine.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, (F.row_number().over(within) + F.col("_offset") + F.lit(base - 1)).cast("int"))
-        .drop("_bucket", "_offset")
+def number_rows(df: DataFrame, order: Sequence[Column], out: str, base: int = 1, keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each ``keys`` group (of the whole table without keys) in ``order``, from ``base``."""
+    from lexifield.operators.divergence import materialise
+
+    by = [*[F.col(k).asc() for k in keys], *order]
+    ranges = df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id())
+    # The range sizes and the numbering must see the same places: write them once.
+    placed = materialise(ranges).withColumn("_range", F.shiftright("_at", PLACE_BITS))
+    sizes = placed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_size"), F.min("_at").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_range").alias("_of"),
+        (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first")).alias("_offset"),
     )
+    same = F.col("_range") == F.col("_of")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    # Without keys there is one row per shuffle partition; with keys one more per group, which Spark measures.
+    numbered = placed.join(offsets if keys else F.broadcast(offsets), same)
+    return numbered.select(*df.columns, (F.col("_at") + F.col("_offset") + base).cast("int").alias(out))
 
 
 def rank_by_number(
@@ -38,38 +47,15 @@ def rank_by_number(
     tie_breakers: Sequence[str | Column],
     out: str = "rank",
     descending: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
     base: int = 1,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Number rows by a numeric ``key`` (descending by default), then ties.
-
-    Bucket bounds are approximate quantiles of the key; rows equal in key
-    land in the same bucket, so the numbering equals a single global sort
-    by ``key`` and then ``tie_breakers``.
-    """
-    from lexifield.operators.divergence import materialise
-
-    sort_key = -key if descending else key
-    # The bounds, the bucket sizes and the numbering all read this table; write it once.
-    keyed = materialise(df.withColumn("_key", sort_key.cast("double")))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = keyed.agg(F.percentile_approx("_key", fractions, 10_000).alias("_bounds"))
-    # The bounds are one row holding at most ``buckets`` numbers.
-    keyed = keyed.crossJoin(F.broadcast(bounds))
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_key")))
+    """Number rows by a numeric ``key`` (descending by default), then ties, within each ``keys`` group."""
+    keyed = df.withColumn("_key", (-key if descending else key).cast("double"))
     ties = [F.col(t) if isinstance(t, str) else t for t in tie_breakers]
-    ranked = _number_buckets(keyed, bucket, [F.col("_key").asc(), *[t.asc() for t in ties]], out, base)
-    return ranked.drop("_key", "_bounds")
-
+    return number_rows(keyed, [F.col("_key").asc(), *[t.asc() for t in ties]], out, base, keys).drop("_key")
 
-def rank_by_string(df: DataFrame, key: str, out: str = "idx", base: int = 0, prefix: int = 2) -> DataFrame:
-    """Number rows by a string column in binary (code point) order.
-
-    Buckets are the first ``prefix`` characters, which preserve the order of
-    whole strings.  Used for dense dictionaries: ``idx`` from ``base``.
-    """
-    from lexifield.operators.divergence import materialise
 
-    bucket = F.substring(F.col(key), 1, prefix)
-    # The bucket sizes and the numbering both read the input; write it once.
-    return _number_buckets(materialise(df), bucket, [F.col(key).asc()], out, base)
+def rank_by_string(df: DataFrame, key: str, out: str = "idx", base: int = 0) -> DataFrame:
+    """Number rows by a string column in binary (code point) order, as dense dictionaries need."""
+    return number_rows(df, [F.col(key).asc()], out, base)

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifield.plans.profiles import PlainProfile
-from lexifield.plans.reviews import KL_DECIMALS, rank_kl
+from lexifield.plans.reviews import rank_kl
 from lexifield.sources.stopwords import stop_list
 from lexifield.sources.tables import read_table, work_dir
 from lexifield.streaming import feed
@@ -97,13 +97,10 @@ def feed_daily_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every UTC day is its own corpus: a word's head-word context distribution
     within the day is compared with that day's word distribution, and words
     seen at least ten times that day are ranked, so days can be compared as
-    the category ranking compares dump files.  The per-day numbering runs
-    in one window partition per day, bounded by the day's vocabulary.
+    the category ranking compares dump files.
     """
     docs = feed.daily_documents(_events(spark, tables_dir))
-    kl = PlainProfile(docs=docs, doc_key=("event_id",), keys=("day",)).kl
-    order = Window.partitionBy("day").orderBy(F.round("kl", KL_DECIMALS).desc(), F.col("word"))
-    return kl.select("day", "word", "kl", F.row_number().over(order).cast("int").alias("rank"))
+    return rank_kl(PlainProfile(docs=docs, doc_key=("event_id",), keys=("day",)).kl, ["day"])
 
 
 def feed_daily_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:

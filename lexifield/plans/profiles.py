@@ -62,14 +62,26 @@ class PlainProfile:
         return word_counts(self.tokens, self.keys)
 
     @cached_property
-    def stored_counts(self) -> DataFrame:
-        """``counts`` written once, for jobs that read them from several branches.
+    def openings(self) -> DataFrame:
+        """``(*keys, first, word, n)``: every token, the first included, counted under its document's first token.
 
-        The table has one row per distinct word, far smaller than the text it
-        is counted from, so the corpus is tokenised once instead of once per
-        branch.
+        Written once.  Word counts are its sums over ``first``, and its rows of
+        two different words are the head pairs, so jobs that need both tokenise
+        the corpus once.
         """
-        return materialise(self.counts)
+        tokens = self.tokens.withColumn("first", F.get("tokens", F.lit(0)))
+        return materialise(word_counts(tokens, (*self.keys, "first")))
+
+    @cached_property
+    def stored_counts(self) -> DataFrame:
+        """``counts`` from ``openings``, written once for jobs that read them from several branches."""
+        return materialise(self.openings.groupBy(*self.keys, "word").agg(F.sum("n").alias("n")))
+
+    @cached_property
+    def stored_cells(self) -> DataFrame:
+        """``cells`` from ``openings``."""
+        pairs = self.openings.where(F.col("first") != F.col("word"))
+        return pairs.select(*self.keys, F.col("first").alias("word"), F.col("word").alias("context"), F.col("n").cast("double").alias("weight"))
 
     @cached_property
     def total(self) -> DataFrame:
@@ -84,7 +96,7 @@ class PlainProfile:
     def frequent_cells(self) -> DataFrame:
         """Cells whose head word has ``n >= min_count``; contexts stay."""
         frequent = self.stored_counts.where(F.col("n") >= self.min_count).select(*self.keys, "word")
-        return self.cells.join(frequent, [*self.keys, "word"], "left_semi")
+        return self.stored_cells.join(frequent, [*self.keys, "word"], "left_semi")
 
     @cached_property
     def dist(self) -> DataFrame:
@@ -93,7 +105,7 @@ class PlainProfile:
     @cached_property
     def kl(self) -> DataFrame:
         """``(*keys, word, n, total, kl)`` for frequent head words."""
-        return kl_scores(self.cells, self.stored_counts, self.keys, self.min_count)
+        return kl_scores(self.stored_cells, self.stored_counts, self.keys, self.min_count)
 
 
 class FilteredProfile:

@@ -6,13 +6,16 @@ Every job takes ``(spark, tables_dir)``, reads ``review_lines`` (and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifield.functions.text import LETTERS_AND_APOSTROPHES, tokenize
-from lexifield.operators.cooccurrence import document_pairs, pair_totals
+from lexifield.operators.cooccurrence import document_pairs_of, pair_counts, pair_totals, term_frequencies
 from lexifield.operators.counting import capped_words, corpus_summary, frequent_words
-from lexifield.operators.divergence import background_distribution, kl_scores, materialise, pair_statistics as attach_statistics
+from lexifield.operators.divergence import background_distribution, context_distribution, context_drift, kl_scores, materialise
+from lexifield.operators.divergence import pair_statistics as attach_statistics
 from lexifield.operators.ranking import rank_by_number
 from lexifield.plans.profiles import DOC_KEY, MIN_COUNT, FilteredProfile, PlainProfile
 from lexifield.sources.dump import review_docs as extract_docs
@@ -146,11 +149,8 @@ def capped_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump file: words seen at least ten times ranked by count: ``(file_name, word, n, rank)``."""
     p = PlainProfile(_lines(spark, tables_dir), keys=("file_name",))
-    # Each file's frequent words are ranked in their own window partition.
-    order = Window.partitionBy("file_name").orderBy(F.col("n").desc(), F.col("word"))
-    return frequent_words(p.counts).select(
-        "file_name", "word", "n", F.row_number().over(order).cast("int").alias("rank")
-    )
+    ranked = rank_by_number(frequent_words(p.counts), F.col("n"), ["word"], keys=["file_name"])
+    return ranked.select("file_name", "word", "n", "rank")
 
 
 # ---- head pairs ---------------------------------------------------------------------------------
@@ -158,7 +158,7 @@ def category_word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_head_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per doc: its first word with each later different word and the repeat count."""
-    from lexifield.operators.cooccurrence import head_pair_stream, pair_counts
+    from lexifield.operators.cooccurrence import head_pair_stream
 
     p = PlainProfile(_lines(spark, tables_dir))
     return pair_counts(head_pair_stream(p.tokens, DOC_KEY), DOC_KEY)
@@ -195,8 +195,9 @@ def pair_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_statistics(p.frequent_cells, p.stored_counts)
 
 
-def rank_kl(kl: DataFrame) -> DataFrame:
-    return rank_by_number(kl, F.round("kl", KL_DECIMALS), ["word"]).select("word", "kl", "rank")
+def rank_kl(kl: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Words numbered by KL descending within each ``keys`` group: ``(*keys, word, kl, rank)``."""
+    return rank_by_number(kl, F.round("kl", KL_DECIMALS), ["word"], keys=keys).select(*keys, "word", "kl", "rank")
 
 
 def review_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,10 +233,8 @@ def cooccurrence_summary(p: PlainProfile) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.count(F.lit(1)).alias("distinct_words"),
     )
-    # The pair count and the KL scores both read the unpruned cells: write them once.
-    cells = materialise(p.cells)
-    c = cells.agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    k = kl_scores(cells, p.stored_counts, p.keys, p.min_count).agg(F.count(F.lit(1)).alias("scored_words"))
+    c = p.stored_cells.agg(F.count(F.lit(1)).alias("distinct_pairs"))
+    k = p.kl.agg(F.count(F.lit(1)).alias("scored_words"))
     return d.crossJoin(w).crossJoin(c).crossJoin(k)
 
 
@@ -246,22 +245,38 @@ def review_cooccurrence_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 def category_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KL ranking computed within each dump file: ``(file_name, word, kl, rank)``."""
-    kl = PlainProfile(_lines(spark, tables_dir), keys=("file_name",)).kl
-    order = Window.partitionBy("file_name").orderBy(F.round("kl", KL_DECIMALS).desc(), F.col("word"))
-    return kl.select("file_name", "word", "kl", F.row_number().over(order).cast("int").alias("rank"))
+    return rank_kl(PlainProfile(_lines(spark, tables_dir), keys=("file_name",)).kl, ["file_name"])
 
 
 # ---- document contexts --------------------------------------------------------------------------
 
 
+def _document_pairs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(cells, counts)``; word counts are sums of the term frequencies, which are written once."""
+    tf = materialise(term_frequencies(PlainProfile(_lines(spark, tables_dir)).tokens, DOC_KEY))
+    counts = materialise(tf.groupBy("word").agg(F.sum("tf").alias("n")))
+    return document_pairs_of(tf, DOC_KEY, frequent_words(counts).select("word")), counts
+
+
 def review_document_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symmetric co-occurrence of frequent words in a doc, weight ``sum tf * tf``."""
-    p = PlainProfile(_lines(spark, tables_dir))
-    return document_pairs(p.tokens, DOC_KEY, frequent_words(p.counts).select("word"))
+    return _document_pairs(spark, tables_dir)[0]
 
 
 def document_context_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KL ranking with whole-review co-occurrence as context."""
-    p = PlainProfile(_lines(spark, tables_dir))
-    cells = document_pairs(p.tokens, DOC_KEY, frequent_words(p.stored_counts).select("word"))
-    return rank_kl(kl_scores(cells, p.stored_counts, (), MIN_COUNT))
+    cells, counts = _document_pairs(spark, tables_dir)
+    return rank_kl(kl_scores(cells, counts, (), MIN_COUNT))
+
+
+def category_context_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a word's use in one dump file departs from its use in all: ``(file_name, word, n, js)``.
+
+    For every word seen at least ten times in a file that opens a review
+    there, JS between its context distribution within the file and over the
+    whole dump; ``n`` is its count in the file.  A word whose reviews all lie
+    in one file is at 0.
+    """
+    p = PlainProfile(_lines(spark, tables_dir), keys=("file_name",))
+    return context_drift(p.dist, context_distribution(pair_counts(p.stored_cells, weight="weight")), ["file_name"]).join(
+        p.stored_counts, ["file_name", "word"]).select("file_name", "word", "n", "js")
