@@ -112,15 +112,25 @@ def fit(texts: list[str | None], labels: list[int], epochs: int = 12, rate: floa
 def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, sample: int = 4000) -> QualityModel:
     """Fit on the texts of at most ``sample`` rows of ``labels``, chosen by a hash of their identifier.
 
-    Rows with a null label are left out.  ``sample`` bounds what reaches the
-    Spark driver, whatever the size of either table.
+    Rows with a null label are left out.  One task fits the model, and
+    ``sample`` bounds what reaches it, whatever the size of either table; the
+    Spark driver gets the finished model only.
     """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "label")))]
+        rows.sort(key=lambda r: (r[0], str(r[1])))
+        model = fit([r[1] for r in rows], [r[2] for r in rows])
+        yield pa.RecordBatch.from_pylist([{"log_odds": model.log_odds.tobytes(), "bias": model.bias}])
+
     order = F.xxhash64(F.col(id_col))
     chosen = labels.where(F.col(label_col).isNotNull()).select(id_col, label_col).orderBy(order, id_col).limit(sample)
     # At most ``sample`` short rows.
-    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(id_col, text_col, label_col).collect()
-    rows.sort(key=lambda r: (str(r[0]), str(r[1])))
-    return fit([r[1] for r in rows], [int(r[2]) for r in rows])
+    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(
+        F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    found = rows.repartition(1).mapInArrow(learn, "log_odds binary, bias double").first()
+    if found is None:
+        return fit([], [])
+    return QualityModel(np.frombuffer(found.log_odds, np.float32), found.bias)
 
 
 def with_scores(df: DataFrame, text_col: str, model: QualityModel, score_col: str = "score") -> DataFrame:

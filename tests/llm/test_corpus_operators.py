@@ -194,3 +194,14 @@ def test_classifier_learns_and_scores_odd_texts(spark):
     assert model.score(pa.array(good[40:])).min() > 0.7 and model.score(pa.array(bad[40:])).max() < 0.7
     scored = quality.with_scores(documents(spark, ODD), "text", model).collect()
     assert len(scored) == len(ODD) and all(0 <= r.score <= 1 for r in scored)
+
+
+def test_quality_model_is_fitted_on_labelled_rows_alone(spark):
+    texts = ["a clear account of how rivers shape the land they cross"] * 30 + ["buy buy now now cheap cheap deal deal"] * 30 + [None, ""]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 30) if i % 2 else None) for i in range(62)], "doc_id bigint, quality int")
+    model = quality.train(docs, labels, "doc_id", "text", "quality")
+    scores = model.score(pa.array(texts))
+    assert scores[:30].min() > 0.5 > scores[30:60].max()
+    empty = quality.train(docs, labels.limit(0), "doc_id", "text", "quality")
+    assert set(empty.score(pa.array(texts))) == {0.5}
