@@ -270,13 +270,16 @@ def document_context_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def category_context_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far a word's use in one dump file departs from its use in all: ``(file_name, word, n, js)``.
+    """How far a word's use in one dump file departs from its use in all: ``(file_name, word, pairs, js)``.
 
-    For every word seen at least ten times in a file that opens a review
-    there, JS between its context distribution within the file and over the
-    whole dump; ``n`` is its count in the file.  A word whose reviews all lie
-    in one file is at 0.
+    For every word seen at least ten times in the whole dump and each file
+    where it has head pairs, however few: their number there, and JS between
+    its context distribution within the file and over the whole dump.  A
+    word whose pairs all lie in one file is at 0.
     """
     p = PlainProfile(_lines(spark, tables_dir), keys=("file_name",))
-    return context_drift(p.dist, context_distribution(pair_counts(p.stored_cells, weight="weight")), ["file_name"]).join(
-        p.stored_counts, ["file_name", "word"]).select("file_name", "word", "n", "js")
+    frequent = frequent_words(p.openings.groupBy("word").agg(F.sum("n").alias("n")), MIN_COUNT)
+    cells = materialise(p.stored_cells.join(frequent, "word", "left_semi"))
+    drift = context_drift(context_distribution(cells, ["file_name"]), context_distribution(pair_counts(cells, weight="weight")), ["file_name"])
+    return drift.join(pair_totals(cells, ["file_name"]), ["file_name", "word"]).select(
+        "file_name", "word", F.col("total").cast("bigint").alias("pairs"), "js")

@@ -32,14 +32,14 @@ def test_drift_compares_a_file_with_the_whole_dump(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.001")
     counts, cells, whole = Counter(), defaultdict(Counter), defaultdict(Counter)
     for r in reviews.review_tokens(spark, folder).collect():
-        for i, token in enumerate(r.tokens):
-            counts[r.file_name, token] += 1
+        for token in r.tokens:
+            counts[token] += 1
             if token != r.tokens[0]:
                 cells[r.file_name, r.tokens[0]][token] += 1
                 whole[r.tokens[0]][token] += 1
-    share = lambda c: {k: v / sum(c.values()) for k, v in c.items()}
-    expected = {k: (counts[k], js(share(c), share(whole[k[1]]))) for k, c in cells.items() if counts[k] >= 10}
-    got = {(r.file_name, r.word): (r.n, r.js) for r in reviews.category_context_drift(spark, folder).collect()}
+    share = lambda c: {k: v / c.total() for k, v in c.items()}
+    expected = {k: (c.total(), js(share(c), share(whole[k[1]]))) for k, c in cells.items() if counts[k[1]] >= 10}
+    got = {(r.file_name, r.word): (r.pairs, r.js) for r in reviews.category_context_drift(spark, folder).collect()}
     assert got.keys() == expected.keys() and len(got) > 0
-    for k, (n, value) in expected.items():
-        assert got[k][0] == n and got[k][1] == pytest.approx(value, abs=1e-9)
+    for k, (pairs, value) in expected.items():
+        assert got[k][0] == pairs and got[k][1] == pytest.approx(value, abs=1e-9)
