@@ -2,12 +2,14 @@
 
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from lexifield.operators.divergence import JS_DECIMALS
 from lexifield.plans import reviews, sentences
+from lexifield.sources.tables import read_table
 
 
 def js(p, q):
@@ -15,17 +17,41 @@ def js(p, q):
     return (half(p, q) + half(q, p)) / 2
 
 
-def test_every_frequent_word_joins_its_closest_signature(spark, tables_root):
+def sentence_distributions(spark, folder, stop):
+    """``{word: (mass, {context: p})}`` of the words seen ten times, without those of ``stop``."""
+    texts = [re.findall("[a-z]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.sentence)) for r in reviews.review_sentences(spark, folder).collect()]
+    counts = Counter(t for tokens in texts for t in tokens)
+    mass, cells = Counter(), defaultdict(Counter)
+    for tokens in texts:
+        tf = Counter(t for t in tokens if counts[t] >= 10 and t not in stop)
+        for word, n in tf.items() if len(tf) > 1 else ():
+            mass[word] += n
+            for other in tf.keys() - {word}:
+                cells[word][other] += n * tf[other] / (tf.total() - n)
+    return {w: (mass[w], {v: x / mass[w] for v, x in c.items()}) for w, c in cells.items()}
+
+
+def test_every_frequent_word_joins_its_closest_signature(spark, tables_root, scratch):
     folder = os.path.join(tables_root, "sf0.001")
-    dist = defaultdict(dict)
-    for r in sentences.sentence_distributions(spark, folder).collect():
-        dist[r.word][r.context] = r.p
-    centers = sorted(r.word for r in sentences.sanov_scores(spark, folder).where("rank <= 30").collect())
-    got = {r.word: r for r in sentences.sentence_word_clusters(spark, folder).collect()}
-    assert got.keys() == dist.keys()
+    stop = {r.word for r in read_table(spark, folder, "stop_words").where("list_name = 'b'").collect()}
+    dist = sentence_distributions(spark, folder, stop)
+    average = Counter()
+    for n, p in dist.values():
+        for v, x in p.items():
+            average[v] += n * x
+    total = sum(n for n, _ in dist.values())
+    score = {w: round(n * sum(x * math.log(x * total / average[v]) for v, x in p.items()), 3) for w, (n, p) in dist.items()}
+    centers = sorted(sorted(score, key=lambda w: (-score[w], w))[:30])
+    got = {r.word: r for r in sentences.export_sentence_clusters(spark, folder, f"{scratch}/report").collect()}
+    assert got.keys() == dist.keys() and not got.keys() & stop
     for word, r in got.items():
-        least = min(round(js(dist[word], dist[c]), JS_DECIMALS) for c in centers)
+        least = min(round(js(dist[word][1], dist[c][1]), JS_DECIMALS) for c in centers)
         assert r.center in centers and r.js == pytest.approx(least, abs=1e-9)
+    lines = [r.value for r in spark.read.text(f"{scratch}/report").collect()]
+    members = defaultdict(list)
+    for word in sorted(got):
+        members[got[word].center].append(word)
+    assert {head.split(" (")[0]: line.split(", ") for head, line in zip(lines[::2], lines[1::2])} == members
 
 
 def test_drift_compares_a_file_with_the_whole_dump(spark, tables_root):
