@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexifield.operators.divergence import JS_DECIMALS, js_for_pairs
+from lexifield.operators.divergence import JS_DECIMALS, js_for_pairs, materialise
 
 
 def approx_distinct(words: DataFrame, keys: list[str], rsd: float = 0.005) -> DataFrame:
@@ -36,34 +36,48 @@ def heavy_hitters(words: DataFrame, support: float = 0.001, error: float = 0.000
     ).select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("n_est"))
 
 
-def approx_nearest(dist: DataFrame, top_contexts: int = 8) -> DataFrame:
+def signatures(dist: DataFrame, draws: int) -> DataFrame:
+    """``draws`` seeded contexts of every word: ``(word, draw, context)``.
+
+    Each draw takes the context of least ``-ln(u) / p``, where ``u`` in (0, 1)
+    is a hash of draw and context.  Any context can be drawn, with
+    probability ``p``, and words of similar distributions draw the same one.
+    """
+    u = (F.shiftrightunsigned(F.xxhash64("draw", "context"), 12) + F.lit(0.5)) / F.lit(2.0**52)
+    drawn = dist.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    least = F.min(F.struct((-F.log(u) / F.col("p")).alias("e"), "context"))
+    return drawn.groupBy("word", "draw").agg(least.alias("_l")).select("word", "draw", F.col("_l.context").alias("context"))
+
+
+def approx_nearest(dist: DataFrame, draws: int = 16) -> DataFrame:
     """Near neighbours without comparing all pairs: ``(word, neighbour, js)``.
 
-    Candidates are the words sharing one of a word's ``top_contexts``
-    heaviest contexts with it; their JS is computed exactly and the least
-    wins (rounded, ties by word).  A word with no candidate is paired with
-    the first other word in binary order, again with its exact JS.
+    Candidates are the words that drew the same context in one of ``draws``
+    signatures; their JS is computed exactly and the least wins (rounded,
+    ties by word).  A word without candidates is compared with every word it
+    shares a context with.  One that shares none is at ``ln 2`` from all
+    others and gets the first of them in binary order.
     """
-    order = Window.partitionBy("word").orderBy(F.col("p").desc(), F.col("context"))
-    heads = dist.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= top_contexts).select("word", "context")
-    cand = (
-        heads.withColumnRenamed("word", "word_a")
-        .join(heads.withColumnRenamed("word", "word_b"), "context")
-        .where(F.col("word_a") < F.col("word_b"))
-        .select("word_a", "word_b")
-        .distinct()
-    )
+    dist = materialise(dist)
+    drawn = materialise(signatures(dist, draws))
+    a, b = (drawn.withColumnRenamed("word", w) for w in ("word_a", "word_b"))
+    cand = materialise(a.join(b, ["draw", "context"]).where(F.col("word_a") < F.col("word_b")).select("word_a", "word_b").distinct())
     words = dist.select("word").distinct()
+    covered = cand.select(F.explode(F.array("word_a", "word_b")).alias("word"))
+    lonely = materialise(words.join(covered, "word", "left_anti"))
+    others = dist.select(F.col("word").alias("word_b"), "context")
+    shared = materialise(
+        dist.join(lonely, "word", "left_semi").select(F.col("word").alias("word_a"), "context")
+        .join(others, "context").where(F.col("word_a") != F.col("word_b")).select("word_a", "word_b").distinct()
+    )
     first_two = words.orderBy("word").limit(2).agg(F.collect_list("word").alias("_two"))
-    covered = cand.select(F.col("word_a").alias("word")).unionByName(cand.select(F.col("word_b").alias("word")))
-    lonely = (
-        words.join(covered, "word", "left_anti")
+    apart = (
+        lonely.join(shared.select(F.col("word_a").alias("word")), "word", "left_anti")
         .crossJoin(F.broadcast(first_two))
-        .select("word", F.when(F.get("_two", 0) == F.col("word"), F.get("_two", 1)).otherwise(F.get("_two", 0)).alias("other"))
-        .where(F.col("other").isNotNull())
-        .select(F.col("word").alias("word_a"), F.col("other").alias("word_b"))
+        .select(F.col("word").alias("word_a"), F.when(F.get("_two", 0) == F.col("word"), F.get("_two", 1)).otherwise(F.get("_two", 0)).alias("word_b"))
+        .where(F.col("word_b").isNotNull())
     )
-    js = js_for_pairs(dist, cand.unionByName(lonely))
+    js = js_for_pairs(dist, cand.unionByName(shared).unionByName(apart))
     both = js.select(F.col("word_a").alias("word"), F.col("word_b").alias("neighbour"), "js").unionByName(
         js.select(F.col("word_b").alias("word"), F.col("word_a").alias("neighbour"), "js")
     )

@@ -29,5 +29,5 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_triple_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near neighbours of every noun from candidates sharing a heavy context."""
+    """Near neighbours of every noun from candidates that drew the same context."""
     return approx_nearest(dist_of(cells_of(spark, tables_dir)))
