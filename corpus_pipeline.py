@@ -26,8 +26,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that of the smallest doc_id."""
-    found = near_dedup.near_duplicates(docs, "doc_id", "text")
+    """One document of each group of texts linked by a similarity of 0.8 or more, that of the smallest doc_id."""
+    found = near_dedup.near_duplicates(docs, "doc_id", "text", percent=80)
     return docs.join(found.where("kept").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
 
 

@@ -21,7 +21,9 @@ from lexifield.llm.text_arrays import mixed, text_groups, word_hashes
 from lexifield.operators.divergence import materialise
 
 SHINGLE = 5
-REGISTERS, BANDS = 256, 32
+REGISTERS = 256
+# Registers of the widest band, which fill two 64-bit numbers, and the most pairs at the threshold that may share no band.
+WIDEST, MISSED = 8, 1e-4
 MANTISSA = 10
 EMPTY = 0xFFFF
 # Standard errors below the threshold at which an estimate rules a pair out: three true pairs in 100,000 at the threshold.
@@ -69,11 +71,18 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return registers
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    """A hash of each band that holds a value."""
-    bands = registers.reshape(BANDS, -1)
+def band_width(threshold: float) -> int:
+    """Registers a band may have so that a pair at ``threshold`` shares none with a chance of ``MISSED`` at most."""
+    return max((w for w in range(1, WIDEST + 1) if (1 - threshold**w) ** (REGISTERS // w) <= MISSED), default=1)
+
+
+def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each band of ``width`` registers that holds a value; the last band may be shorter."""
+    count = -(-REGISTERS // width)
+    bands = np.full((count, WIDEST), EMPTY, np.uint16)
+    bands[:, :width] = np.pad(registers, (0, count * width - REGISTERS), constant_values=EMPTY).reshape(count, width)
     parts = bands.view(np.uint64)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
+    key = np.arange(1, count + 1, dtype=np.uint64)
     for column in parts.T:
         key = mixed(key + column)
     return key[(bands != EMPTY).any(axis=1)].view(np.int64)
@@ -94,7 +103,7 @@ def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return estimate >= threshold - ERRORS * np.sqrt(threshold * (1 - threshold) / count)
 
 
-def sketches(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def sketches(df: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """``(id, n_shingles, set_a, set_b, registers, bands)`` of each text; ``set_a, set_b`` is a 128-bit digest of the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +116,7 @@ def sketches(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     two.append(mixed(shingles ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64))
                     held = sketch(shingles)
                     registers.append(held.tobytes())
-                    bands.append(band_keys(held))
+                    bands.append(band_keys(held, width))
                 yield pa.RecordBatch.from_arrays([
                     some.column(0), pa.array(counts, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
                     pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(registers, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
@@ -245,7 +254,7 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 85
     are not spelled out.  Identifiers must be distinct.
     """
     threshold = percent / 100
-    sketched = materialise(sketches(df, id_col, text_col))
+    sketched = materialise(sketches(df, id_col, text_col, band_width(threshold)))
     classes = sketched.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first"))
     members = materialise(sketched.select("id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b", "n_shingles"], "left").select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first")

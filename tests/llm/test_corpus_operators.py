@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lexifield.llm import byte_pairs, chat, content_dedup, mixing, near_dedup, neighbours, quality, sharding, token_files, warc
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, prefix string, shard int"
@@ -111,6 +112,22 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.near_duplicates(documents(spark, []), "doc_id", "text").isEmpty()
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    rng = np.random.default_rng(5)
+    for _ in range(3000):
+        hashes = rng.integers(0, 2**64, 1000, np.uint64)
+        # 800 of 1000 hashes in common.
+        a, b = (near_dedup.band_keys(near_dedup.sketch(np.sort(x)), near_dedup.band_width(0.8)) for x in (hashes[:900], hashes[100:]))
+        assert np.intersect1d(a, b).size
+
+
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(300)]
+    # 245 and 296 shingles, 245 in common: a similarity of 0.83.
+    docs = documents(spark, [" ".join(words), " ".join(words[:249]), "another text"])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_byte_pairs_match_the_library(spark, folder):
     path = os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
     ranks = byte_pairs.read_ranks(spark, f"file://{path}")
