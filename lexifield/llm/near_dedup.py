@@ -26,8 +26,8 @@ REGISTERS = 256
 WIDEST, MISSED = 8, 1e-4
 MANTISSA = 10
 EMPTY = 0xFFFF
-# Standard errors below the threshold at which an estimate rules a pair out: three true pairs in 100,000 at the threshold.
-ERRORS = 4
+# Standard errors below the threshold at which an estimate rules a pair out: about two true pairs in 100 million at a threshold of 0.85.
+ERRORS = 6
 # Parts into which the texts compared with one popular text are split.
 SALTS = 64
 # Members of one band that a task compares with each other.

@@ -121,6 +121,14 @@ def test_pairs_at_the_threshold_share_a_band():
         assert np.intersect1d(a, b).size
 
 
+def test_estimate_well_below_the_threshold_is_still_compared():
+    a = np.arange(256, dtype=np.uint16)[None]
+    # 190 of 256 registers agree: five standard errors below 0.85.
+    b = np.where(np.arange(256) < 190, a, a + 1000).astype(np.uint16)
+    size = np.array([1000.0])
+    assert near_dedup.may_reach(a, b, size, size, 0.85).all()
+
+
 def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(300)]
     # 245 and 296 shingles, 245 in common: a similarity of 0.83.
