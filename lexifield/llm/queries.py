@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexifield.llm import byte_pairs, chat, content_dedup, mixing, near_dedup, neighbours, quality, sharding, token_files, warc
+from lexifield.llm import (
+    byte_pairs, chat, content_dedup, fill_middle, mixing, near_dedup, neighbours, quality, sharding, text_rules, token_files, vector_codes, warc,
+)
 from lexifield.operators.divergence import materialise
 from lexifield.sources.tables import read_table
 
@@ -148,3 +150,29 @@ def byte_pair_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its counts of words, symbols and repetitions, and whether the quality rules keep it."""
+    found = text_rules.judged(read_table(spark, tables_dir, "documents"), "doc_id", "text", "lang")
+    return found.select(F.col("id").alias("doc_id"), *text_rules.COUNTS, "base_failed", "kept", "surprise")
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its own squared error and that of all rows of its label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = vector_codes.train(vectors, "vec_id", "embedding")
+    coded = materialise(vector_codes.compressed(vectors, "embedding", books).select("vec_id", "label", "code", "error"))
+    # Summed on the map side, so a label that many rows share meets the join as one row.
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def fill_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and digests of the result and of the text restored from it."""
+    done = fill_middle.rearranged(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return done.select(
+        F.col("id").alias("doc_id"), F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(fill_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))

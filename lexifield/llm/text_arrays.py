@@ -29,10 +29,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """Per byte: a random value after lower-casing A-Z (0 for space), and whether it is space."""
+def _tables(fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Per byte: a random value (0 for space), that of the lower-case letter for A-Z if ``fold_case``; and whether it is space."""
     values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     space = np.zeros(256, bool)
     space[list(SPACES)] = True
     values[space] = 0
@@ -67,14 +68,14 @@ def text_groups(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and per text the index of its first word (one more entry at the end).
 
-    Words are runs of bytes other than white space, lower-cased in A-Z.
+    Words are runs of bytes other than white space, lower-cased in A-Z unless ``fold_case`` is false.
     """
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values, space = _tables()
+    values, space = _tables(fold_case)
     blank = space[data]
     before = np.empty(len(data), bool)
     before[0], before[1:] = True, blank[:-1]
@@ -93,6 +94,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
+def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the pieces ``data[start:end]``, every byte counting, white space too."""
+    up, down = _powers(1 << max(19, int(len(data)).bit_length()))
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], dtype=np.uint64)])
+    return mixed((running[ends] - running[starts]) * down[starts])
+
+
 def ngram_buckets(data: np.ndarray, size: int, bits: int) -> np.ndarray:
     """Bucket of the ``size`` bytes from each position on; white space counts as one kind of byte."""
     _, space = _tables()
