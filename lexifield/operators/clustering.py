@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexifield.operators.divergence import materialise
+
 
 def cluster_summary(assignments: DataFrame) -> DataFrame:
     """Members, size and plain mean JS per center: ``(center, members, size, mean_js)``."""
@@ -108,3 +110,42 @@ def canopies(words: DataFrame, edges: DataFrame, t1: float = 0.25, t2: float = 0
         .where(F.struct("cpri", "center") <= F.col("_first"))
         .select("word", "center", "js")
     )
+
+
+def divergence_clusters(cells: DataFrame, start: DataFrame, clusters: int, tolerance: float = 0.001) -> DataFrame:
+    """Words regrouped until their clusters' pooled distributions describe them as well as they can: ``(word, center, kl)``.
+
+    ``cells`` is ``(word, context, weight)`` and ``start`` a first grouping
+    ``(word, cluster)`` into clusters numbered from 0.  Each round pools the
+    cells of every cluster and moves each word to the cluster of least
+    ``KL(word || cluster)``; neither step can raise the loss, the sum of all
+    words' weight times KL.  The grouping returned is one from which another
+    round would lower the loss by ``tolerance`` (a share) at most.  ``center`` is
+    the heaviest word of a cluster, ties to the first in binary order.
+
+    A context's pooled weights are one row with a number per cluster, so a
+    round joins each cell once and sums all clusters side by side.
+    """
+    number = range(clusters)
+    words = materialise(cells.groupBy("word").agg(
+        F.sum("weight").alias("total"), F.sum(F.col("weight") * F.log("weight")).alias("_own")))
+    grouping, last, loss = materialise(start), None, None
+    while True:
+        of = lambda i, value: F.sum(F.when(F.col("cluster") == i, F.col(value)))
+        # One row with a number per cluster; an emptied cluster stays empty.
+        pooled = words.join(grouping, "word").agg(*[of(i, "total").alias(str(i)) for i in number]).first()
+        share = lambda i: F.coalesce(F.log(of(i, "weight") / F.lit(pooled[i])), F.lit(float("-inf")))
+        contexts = cells.join(grouping, "word").groupBy("context").agg(F.array(*map(share, number)).alias("_logs"))
+        # A cluster that lacks one of a word's contexts is infinitely far from it.
+        cross = cells.join(contexts, "context").groupBy("word").agg(
+            F.array(*[F.sum(F.col("weight") * F.get("_logs", F.lit(i))) for i in number]).alias("_cross"))
+        away = lambda at: (F.col("_own") - at) / F.col("total") - F.log("total")
+        moved = materialise(words.join(grouping, "word").join(cross, "word").select(
+            "word", "total", "cluster", F.greatest(F.lit(0.0), away(F.get("_cross", F.col("cluster")))).alias("kl"),
+            (F.array_position("_cross", F.array_max("_cross")) - 1).cast("int").alias("next")))
+        now = moved.agg(F.sum(F.col("total") * F.col("kl"))).first()[0] or 0.0
+        if last is not None and now >= loss * (1 - tolerance):
+            break
+        last, loss, grouping = moved, now, moved.select("word", F.col("next").alias("cluster"))
+    centers = last.groupBy("cluster").agg(F.min(F.struct((-F.col("total")).alias("t"), "word")).getField("word").alias("center"))
+    return last.join(centers, "cluster").select("word", "center", "kl")

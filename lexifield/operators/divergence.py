@@ -18,6 +18,9 @@ from lexifield.operators.ranking import rank_by_string
 # Divergences are compared after rounding to this many decimals, then by word.
 JS_DECIMALS = 10
 
+# Words of one context that a task pairs with as many others; a context of more words is cut into blocks.
+WORDS_PER_BLOCK = 1000
+
 
 def _attach(df: DataFrame, one_row_per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a table holding one row per key (or one row in all)."""
@@ -44,8 +47,8 @@ def with_row_totals(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     The totals are summed on the map side and joined back, so the cells of a
     common word need not meet in one task, as they would in a window.
+    ``cells`` is read twice: store it first if it is costly to make.
     """
-    cells = materialise(cells)
     return cells.join(cells.groupBy(*keys, "word").agg(F.sum("weight").alias("total")), [*keys, "word"])
 
 
@@ -108,6 +111,55 @@ def shared_js_sums(dist_a: DataFrame, dist_b: DataFrame, condition=None) -> Data
     return joined.groupBy("word_a", "word_b").agg(F.sum(js_term(F.col("p_a"), F.col("p_b"))).alias("_t"))
 
 
+def pairs_in_context(dist: DataFrame) -> DataFrame:
+    """Every two words ``word_a < word_b`` of each context: ``(word_a, word_b, p_a, p_b)``.
+
+    A context that ``k`` words share makes about ``k * k / 2`` pairs, however
+    few bytes its rows take.  Its words are therefore cut into blocks, and
+    every two blocks meet under a key of their own, so the pairs of one
+    popular context spread over all tasks.  Rows are copied once per block.
+    """
+    blocks = dist.groupBy("context").agg(F.ceil(F.count(F.lit(1)) / WORDS_PER_BLOCK).alias("_blocks"))
+    cut = dist.select("word", "context", "p").join(blocks, "context").withColumn("_block", F.pmod(F.xxhash64("word"), F.col("_blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
+    dealt = cut.withColumn("_other", other).select(
+        "context", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"), "_block", "word", "p")
+    # A given number of partitions: their bytes say little about their pairs, so they must not be merged by size.
+    tasks = int(dist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.repartition(tasks, "context", "_low", "_high")
+    side = lambda x: dealt.select("context", "_low", "_high", F.col("_block").alias(f"_of_{x}"), F.col("word").alias(f"word_{x}"), F.col("p").alias(f"p_{x}"))
+    # Words of one block meet under the key of that block alone.
+    once = (F.col("_low") == F.col("_high")) | (F.col("_of_a") != F.col("_of_b"))
+    return side("a").join(side("b").hint("merge"), ["context", "_low", "_high"]).where((F.col("word_a") < F.col("word_b")) & once).select(
+        "word_a", "word_b", "p_a", "p_b")
+
+
+def shared_js(dist: DataFrame) -> DataFrame:
+    """JS of every two words that share a context, the only ones below ``ln 2``: ``(word_a, word_b, js)``."""
+    return pairs_in_context(dist).groupBy("word_a", "word_b").agg(js_from_sum(F.sum(js_term(F.col("p_a"), F.col("p_b")))).alias("js"))
+
+
+def js_to_named(dist: DataFrame, names: Sequence[str]) -> DataFrame:
+    """JS of each named word to every other word: ``(word, other, js)``, two named words in both directions.
+
+    The distributions of the names, as many as the caller lists, meet all
+    others in one pass; no other words are paired.  A name without a
+    distribution has no rows.
+    """
+    names = sorted(set(names))
+    named = dist.where(F.col("word").isin(names))
+    # Two named words are compared once and reported twice, so both directions agree to the last bit.
+    once = (F.col("word_a") != F.col("word_b")) & (~F.col("word_a").isin(names) | (F.col("word_b") < F.col("word_a")))
+    shared = shared_js_sums(dist, named, once)
+    mirrored = shared.where(F.col("word_a").isin(names)).select(F.col("word_b").alias("word_a"), F.col("word_a").alias("word_b"), "_t")
+    words = dist.select(F.col("word").alias("word_a")).distinct()
+    known = named.select(F.col("word").alias("word_b")).distinct()
+    # At most one row per name.
+    pairs = words.crossJoin(F.broadcast(known)).where(F.col("word_a") != F.col("word_b"))
+    return pairs.join(shared.unionByName(mirrored), ["word_a", "word_b"], "left").select(
+        F.col("word_b").alias("word"), F.col("word_a").alias("other"), js_from_sum(F.col("_t")).alias("js"))
+
+
 def js_from_sum(t) -> F.Column:
     """JS from the shared-context sum (null when nothing is shared)."""
     return clamp_js(F.lit(LN2) + F.lit(0.5) * F.coalesce(t, F.lit(0.0)))
@@ -152,11 +204,18 @@ def pairwise_js(dist: DataFrame) -> DataFrame:
     Shared contexts meet in an equi-join; pairs that share none get ``ln 2``.
     """
     dist = materialise(dist)
+    return all_pairs(dist.select("word")).join(shared_js(dist), ["word_a", "word_b"], "left").select(
+        "word_a", "word_b", F.coalesce("js", F.lit(LN2)).alias("js"))
+
+
+def pairwise_js_of_few(dist: DataFrame) -> DataFrame:
+    """``pairwise_js`` for a short list of words, such as signature words: their pairs are made from one row that lists them."""
+    dist = materialise(dist)
+    words = dist.agg(F.array_sort(F.collect_set("word")).alias("_all"))
+    first = words.select("_all", F.posexplode("_all").alias("_i", "word_a"))
+    pairs = first.select("word_a", F.explode(F.slice("_all", F.col("_i") + 2, F.size("_all"))).alias("word_b"))
     shared = shared_js_sums(dist, dist, F.col("word_a") < F.col("word_b"))
-    pairs = all_pairs(dist.select("word"))
-    return pairs.join(shared, ["word_a", "word_b"], "left").select(
-        "word_a", "word_b", js_from_sum(F.col("_t")).alias("js")
-    )
+    return pairs.join(shared, ["word_a", "word_b"], "left").select("word_a", "word_b", js_from_sum(F.col("_t")).alias("js"))
 
 
 def normalise_pairs(wanted: DataFrame, words: DataFrame) -> DataFrame:
@@ -211,8 +270,8 @@ def nearest_center(dist: DataFrame, centers: DataFrame) -> DataFrame:
     set difference against the (bounded) list of centers.  No centers gives
     no rows.
     """
-    dist = materialise(dist)
-    center_dist = dist.join(centers.select("word").distinct(), "word", "left_semi")
+    dist, centers = materialise(dist), materialise(centers.select("word").distinct())
+    center_dist = dist.join(centers, "word", "left_semi")
     shared = shared_js_sums(dist, center_dist).select(
         F.col("word_a").alias("word"), F.col("word_b").alias("center"), js_from_sum(F.col("_t")).alias("js")
     )
@@ -259,10 +318,7 @@ def nearest_neighbours(dist: DataFrame) -> DataFrame:
     """
     dist = materialise(dist)
     # JS is symmetric: join and sum each unordered pair once, then give it to both words.
-    upper = shared_js_sums(dist, dist, F.col("word_a") < F.col("word_b")).select(
-        "word_a", "word_b", js_from_sum(F.col("_t")).alias("js")
-    )
-    shared = both_ways(upper, "js").withColumnRenamed("word_b", "other").withColumnRenamed("word_a", "word")
+    shared = both_ways(shared_js(dist), "js").withColumnRenamed("word_b", "other").withColumnRenamed("word_a", "word")
     idx = word_index(dist.select("word"))
     k = idx.agg(F.count(F.lit(1)).alias("_k"))
     other_idx = idx.select(F.col("word").alias("other"), F.col("idx").alias("_oi"))

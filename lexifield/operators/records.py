@@ -9,7 +9,7 @@ repeated key keeps its last value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lexifield.functions.text import strip_whitespace
@@ -86,3 +86,57 @@ def field_preview(records: DataFrame, key: str = "review/text", n: int = 10) ->
         .limit(n)
         .select("file_name", "first_line_no", F.translate(value, "\n", " ").alias("text"))
     )
+
+
+DIGITS, DECIMAL = r"^[0-9]+\z", r"^[0-9]+([.][0-9]+)?\z"
+# The last second of the year 9999.
+LAST_SECOND = 253_402_300_799
+
+
+def _decimal(value: Column) -> Column:
+    number = F.when(value.rlike(DECIMAL), value.cast("double"))
+    return F.when(number < float("inf"), number)
+
+
+def _whole(value: Column) -> Column:
+    return F.when(value.rlike(DIGITS), value.try_cast("bigint"))
+
+
+def typed_reviews(records: DataFrame, *more: Column) -> DataFrame:
+    """Records of a review dump with a typed column per field; a missing or unreadable value is null.
+
+    ``price`` and ``score`` are plain decimals, helpfulness is ``votes/votes``
+    and gives both counts or neither, and times are Unix seconds up to the
+    year 9999.  Texts stay as they are.  Columns of ``more`` are added.
+    """
+    field = lambda key: F.try_element_at("fields", F.lit(key))
+    plain = lambda key: strip_whitespace(field(key))
+    votes = F.split(plain("review/helpfulness"), "/", -1)
+    helpful, total = (F.when(F.size(votes) == 2, _whole(F.get(votes, F.lit(i)))) for i in (0, 1))
+    seconds = _whole(plain("review/time"))
+    return records.select(
+        "file_name", "first_line_no", field("product/productId").alias("product_id"), field("product/title").alias("title"),
+        _decimal(plain("product/price")).alias("price"), field("review/userId").alias("user_id"), field("review/profileName").alias("profile_name"),
+        F.when(total.isNotNull(), helpful).alias("helpful_votes"), F.when(helpful.isNotNull(), total).alias("total_votes"),
+        _decimal(plain("review/score")).alias("score"), F.timestamp_seconds(F.when(seconds <= LAST_SECOND, seconds)).alias("review_time"),
+        field("review/summary").alias("summary"), field("review/text").alias("text"), *more,
+    )
+
+
+# The fields that are read as numbers or times, and a column that each of them fills.
+PARSED_FIELDS = {"product/price": "price", "review/helpfulness": "total_votes", "review/score": "score", "review/time": "review_time"}
+
+
+def write_typed_reviews(records: DataFrame, out_dir: str) -> None:
+    """Write the typed table to ``out_dir/reviews`` and how many values were unreadable, by field, to ``out_dir/unreadable``.
+
+    The values are counted while the table is written, in the same pass.
+    """
+    spark, seen = records.sparkSession, Observation()
+    # Which fields a record has travels with its typed row as far as the counts need it.
+    has = F.array(*[F.map_contains_key("fields", F.lit(key)) for key in PARSED_FIELDS])
+    table = typed_reviews(records, has.alias("_has"))
+    unread = [F.count_if(F.get("_has", F.lit(i)) & F.col(column).isNull()).alias(column) for i, column in enumerate(PARSED_FIELDS.values())]
+    table.observe(seen, *unread).drop("_has").write.parquet(f"{out_dir}/reviews")
+    counts = [(field, seen.get[column]) for field, column in PARSED_FIELDS.items()]
+    spark.createDataFrame(counts, "field string, unreadable bigint").write.parquet(f"{out_dir}/unreadable")

@@ -100,7 +100,7 @@ class PlainProfile:
 
     @cached_property
     def dist(self) -> DataFrame:
-        return context_distribution(self.frequent_cells, self.keys)
+        return context_distribution(materialise(self.frequent_cells), self.keys)
 
     @cached_property
     def kl(self) -> DataFrame:
@@ -147,9 +147,9 @@ class FilteredProfile:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Cells with both word and context frequent."""
+        """Cells with both word and context frequent, written once: distributions, totals and the dictionary read them."""
         frequent = self.counts.where(F.col("n") >= self.min_count).select(*self.keys, "word")
-        return (
+        return materialise(
             self.raw_cells.join(frequent, [*self.keys, "word"], "left_semi")
             .join(frequent.withColumnRenamed("word", "context"), [*self.keys, "context"], "left_semi")
             .select(*self.keys, "word", "context", "weight")

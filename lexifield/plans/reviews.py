@@ -19,8 +19,9 @@ from lexifield.operators.divergence import pair_statistics as attach_statistics
 from lexifield.operators.ranking import rank_by_number
 from lexifield.plans.profiles import DOC_KEY, MIN_COUNT, FilteredProfile, PlainProfile
 from lexifield.sources.dump import review_docs as extract_docs
+from lexifield.sources.sinks import export_ranking, write_table
 from lexifield.sources.stopwords import stop_list
-from lexifield.sources.tables import read_table
+from lexifield.sources.tables import read_table, work_dir
 
 KL_DECIMALS = 10
 SCORE_DECIMALS = 3
@@ -110,9 +111,15 @@ def rank_words_by_count(counts: DataFrame, min_count: int = MIN_COUNT) -> DataFr
     return rank_by_number(frequent_words(counts, min_count), F.col("n"), ["word"]).select("word", "n", "rank")
 
 
+def written_ranking(ranked: DataFrame, out_dir: str) -> DataFrame:
+    """``ranked`` written in rank order to ``out_dir/ranking`` and read back."""
+    export_ranking(ranked, f"{out_dir}/ranking")
+    return ranked.sparkSession.read.parquet(f"{out_dir}/ranking")
+
+
 def review_word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words seen at least ten times, most frequent first: ``(word, n, rank)``."""
-    return rank_words_by_count(PlainProfile(_lines(spark, tables_dir)).counts)
+    """Words seen at least ten times, most frequent first: ``(word, n, rank)``; also written in that order to a fresh work folder."""
+    return written_ranking(rank_words_by_count(PlainProfile(_lines(spark, tables_dir)).counts), work_dir(spark, "word-ranking"))
 
 
 def review_word_ranking_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,11 +130,8 @@ def review_word_ranking_export(spark: SparkSession, tables_dir: str) -> DataFram
     checkpoint folder and parsed again, so the result shows every row
     surviving the text round trip.
     """
-    from lexifield.sources.sinks import export_ranking
-    from lexifield.sources.tables import work_dir
-
-    out = work_dir(spark, "word-ranking")
-    export_ranking(review_word_ranking(spark, tables_dir), out, fmt="text")
+    out = work_dir(spark, "word-ranking-text")
+    export_ranking(rank_words_by_count(PlainProfile(_lines(spark, tables_dir)).counts), out, fmt="text")
     fields = F.split(F.col("value"), "\t", -1)
     return spark.read.text(out).select(
         F.get(fields, 0).alias("word"), F.get(fields, 1).cast("bigint").alias("n"), F.get(fields, 2).cast("int").alias("rank")
@@ -192,7 +196,7 @@ def frequent_head_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent-word cells with row total and context count."""
     p = PlainProfile(_lines(spark, tables_dir))
-    return attach_statistics(p.frequent_cells, p.stored_counts)
+    return attach_statistics(materialise(p.frequent_cells), p.stored_counts)
 
 
 def rank_kl(kl: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -201,40 +205,41 @@ def rank_kl(kl: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def review_kl_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequent head words by KL from the corpus distribution: ``(word, kl, rank)``."""
-    return rank_kl(PlainProfile(_lines(spark, tables_dir)).kl)
+    """Frequent head words by KL from the corpus distribution: ``(word, kl, rank)``; also written in that order to a fresh work folder."""
+    return written_ranking(rank_kl(PlainProfile(_lines(spark, tables_dir)).kl), work_dir(spark, "kl-ranking"))
 
 
 def review_score_ranking(spark: SparkSession, tables_dir: str, unit: float = 1.0) -> DataFrame:
-    """Frequent head words by ``n * KL``: ``(word, score, kl, n, rank)``.
+    """Frequent head words by ``n * KL``: ``(word, score, kl, n, rank)``; the ranking and corpus totals are written to a fresh work folder."""
+    out = work_dir(spark, "score-ranking")
+    write_score_ranking(spark, tables_dir, out, unit=unit)
+    return spark.read.parquet(f"{out}/ranking")
+
+
+def write_score_ranking(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet", unit: float = 1.0) -> None:
+    """The ranking job end to end: the ranking in rank order, then its corpus totals.
 
     ``unit`` scales the reported count and score (``0.0001`` reports them in
     ten-thousandths); the order never depends on it.
     """
-    kl = PlainProfile(_lines(spark, tables_dir)).kl.withColumn("score", F.col("n") * F.col("kl"))
-    ranked = rank_by_number(kl, F.round("score", SCORE_DECIMALS), ["word"])
+    p = PlainProfile(_lines(spark, tables_dir))
+    kl = materialise(p.kl)
+    ranked = rank_by_number(kl.withColumn("score", F.col("n") * F.col("kl")), F.round("score", SCORE_DECIMALS), ["word"])
     if unit != 1.0:
         ranked = ranked.withColumn("score", F.col("score") * unit).withColumn("n", F.col("n") * unit)
-    return ranked.select("word", "score", "kl", "n", "rank")
-
-
-def write_score_ranking(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet") -> None:
-    """The ranking job end to end: the ranking in rank order, then its corpus totals."""
-    from lexifield.sources.sinks import export_ranking, write_table
-
-    export_ranking(review_score_ranking(spark, tables_dir), f"{out_dir}/ranking", fmt=fmt)
-    write_table(review_cooccurrence_summary(spark, tables_dir), f"{out_dir}/totals")
+    export_ranking(ranked.select("word", "score", "kl", "n", "rank"), f"{out_dir}/ranking", fmt=fmt)
+    write_table(cooccurrence_summary(p, kl), f"{out_dir}/totals")
 
 
-def cooccurrence_summary(p: PlainProfile) -> DataFrame:
-    """One row: docs, tokens, distinct_words, distinct_pairs, scored_words."""
+def cooccurrence_summary(p: PlainProfile, scored: DataFrame | None = None) -> DataFrame:
+    """One row: docs, tokens, distinct_words, distinct_pairs, scored_words; ``scored`` are the scored words, if at hand."""
     d = p.docs.agg(F.count(F.lit(1)).alias("docs"))
     w = p.stored_counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.count(F.lit(1)).alias("distinct_words"),
     )
     c = p.stored_cells.agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    k = p.kl.agg(F.count(F.lit(1)).alias("scored_words"))
+    k = (p.kl if scored is None else scored).agg(F.count(F.lit(1)).alias("scored_words"))
     return d.crossJoin(w).crossJoin(c).crossJoin(k)
 
 
@@ -280,6 +285,6 @@ def category_context_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = PlainProfile(_lines(spark, tables_dir), keys=("file_name",))
     frequent = frequent_words(p.openings.groupBy("word").agg(F.sum("n").alias("n")), MIN_COUNT)
     cells = materialise(p.stored_cells.join(frequent, "word", "left_semi"))
-    drift = context_drift(context_distribution(cells, ["file_name"]), context_distribution(pair_counts(cells, weight="weight")), ["file_name"])
+    drift = context_drift(context_distribution(cells, ["file_name"]), context_distribution(materialise(pair_counts(cells, weight="weight"))), ["file_name"])
     return drift.join(pair_totals(cells, ["file_name"]), ["file_name", "word"]).select(
         "file_name", "word", F.col("total").cast("bigint").alias("pairs"), "js")

@@ -7,12 +7,13 @@ These use the filtered profile (``lexifield.plans.profiles``): stop list
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexifield.operators.clustering import canopies, cluster_report as render_report, cluster_summary
-from lexifield.operators.divergence import materialise, nearest_center, pairwise_js
+from lexifield.operators.divergence import js_to_named, materialise, nearest_center, pairwise_js_of_few
 from lexifield.operators.vectors import build_dictionary, sparse_vectors
 from lexifield.plans.profiles import SCORE_DECIMALS, FilteredProfile
 from lexifield.sources.sinks import export_similarity_model, write_cluster_report
@@ -81,19 +82,36 @@ def review_term_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_dictionary(profile(spark, tables_dir))
 
 
-def vectors_of(p: FilteredProfile, k: int = SIGNATURES) -> DataFrame:
-    vec = sparse_vectors(p.signature_dist(k), term_dictionary(p))
+def vectors_of(p: FilteredProfile, dist: DataFrame, dictionary: DataFrame) -> DataFrame:
+    vec = sparse_vectors(dist, dictionary)
     return vec.join(p.counts, "word").select("word", "size", "indices", "values", "n")
 
 
 def signature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each signature word's distribution as a sparse vector with its count n."""
-    return vectors_of(profile(spark, tables_dir))
+    p = profile(spark, tables_dir)
+    return vectors_of(p, p.signature_dist(SIGNATURES), term_dictionary(p))
 
 
 def signature_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JS divergence of every pair of the 30 signature words: ``(word_a, word_b, js)``."""
-    return pairwise_js(profile(spark, tables_dir).signature_dist(SIGNATURES))
+    """JS divergence of every pair of the 30 signature words: ``(word_a, word_b, js)``.
+
+    The whole model is written to a fresh work folder: divergences, vectors and dictionary.
+    """
+    out = work_dir(spark, "signature-similarity")
+    write_review_model(profile(spark, tables_dir), out)
+    return spark.read.parquet(os.path.join(out, "divergences"))
+
+
+def write_review_model(p: FilteredProfile, out_dir: str) -> None:
+    """Write the divergences, vectors with mass and dictionary of a profile's signature words under ``out_dir``."""
+    dist, dictionary = materialise(p.signature_dist(SIGNATURES)), materialise(term_dictionary(p))
+    export_similarity_model(pairwise_js_of_few(dist), vectors_of(p, dist, dictionary), dictionary, out_dir)
+
+
+def named_word_similarity(spark: SparkSession, tables_dir: str, words: Sequence[str] = ("doubt", "science", "good", "quality")) -> DataFrame:
+    """JS divergence of each of ``words`` to every other word of the similarity profile: ``(word, other, js)``."""
+    return js_to_named(materialise(profile(spark, tables_dir).dist), [w.lower() for w in words])
 
 
 def similarity_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,12 +122,12 @@ def similarity_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_review_model(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write divergences, vectors with mass and dictionary under ``out_dir``; return the counts."""
     p = profile(spark, tables_dir)
-    export_similarity_model(pairwise_js(p.signature_dist()), vectors_of(p), term_dictionary(p), out_dir)
+    write_review_model(p, out_dir)
     read = spark.read.parquet
     return (
         read(os.path.join(out_dir, "vectors")).agg(F.count(F.lit(1)).alias("vectors"))
         .crossJoin(read(os.path.join(out_dir, "dictionary")).agg(F.count(F.lit(1)).alias("terms")))
-        .crossJoin(p.top_signatures().agg(F.count(F.lit(1)).alias("signatures")))
+        .crossJoin(p.top_signatures(SIGNATURES).agg(F.count(F.lit(1)).alias("signatures")))
         .crossJoin(read(os.path.join(out_dir, "divergences")).agg(F.count(F.lit(1)).alias("divergences")))
     )
 
@@ -127,22 +145,25 @@ def signature_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signature_word_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clusters around the signature words: ``(center, members, size, mean_js)``."""
-    return cluster_summary(assignments_of(profile(spark, tables_dir, "b")))
+    """Clusters around the signature words: ``(center, members, size, mean_js)``; a text report goes to a fresh work folder."""
+    return write_cluster_text(spark, tables_dir, work_dir(spark, "signature-clusters"))
 
 
 def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clusters as text: ``(center, header, member_list)``."""
+    """The clusters as text: ``(center, header, member_list)``; also written as a text report."""
     return render_report(signature_word_clusters(spark, tables_dir))
 
 
-def write_cluster_text(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    write_cluster_report(cluster_report(spark, tables_dir), out_dir)
+def write_cluster_text(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the clusters' text report to ``out_dir``; return the clusters."""
+    clusters = materialise(cluster_summary(assignments_of(profile(spark, tables_dir, "b"))))
+    write_cluster_report(render_report(clusters), out_dir)
+    return clusters
 
 
 def canopy_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canopies of the signature words at ``t1 = t2 = 0.25``: ``(word, center, js)``."""
     p = profile(spark, tables_dir)
     sig = p.signature_dist(SIGNATURES)
-    edges = materialise(pairwise_js(sig).where(F.col("js") <= CANOPY_T1))
+    edges = materialise(pairwise_js_of_few(sig).where(F.col("js") <= CANOPY_T1))
     return canopies(sig.select("word").distinct(), edges, CANOPY_T1, CANOPY_T2, CANOPY_SEED)

@@ -7,23 +7,24 @@ count ``s(w)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexifield.operators import geometry
-from lexifield.operators.clustering import canopies
+from lexifield.operators.clustering import canopies, divergence_clusters
 from lexifield.operators.divergence import (
     all_pairs,
     context_distribution,
     js_for_pairs,
-    js_from_sum,
     materialise,
+    nearest_center,
     nearest_neighbours,
     pairwise_js,
-    shared_js_sums,
+    shared_js,
 )
 from lexifield.operators.vectors import build_dictionary, sparse_vectors
-from lexifield.sources.tables import read_table
+from lexifield.sources.sinks import export_similarity_model, write_table
+from lexifield.sources.tables import read_table, work_dir
 from lexifield.sources.triples import malformed_triples, triple_cells
 
 HEAVIEST = 20
@@ -61,8 +62,8 @@ def heaviest_pairs(cells: DataFrame, k: int = HEAVIEST) -> DataFrame:
 
 
 def triple_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summed counts of valid positive lines: ``(word, context, weight, lines)``."""
-    # Read once here, so built straight from the file without a staged copy.
+    """Summed counts of valid positive lines: ``(word, context, weight, lines)``; malformed ones are written to a fresh work folder."""
+    write_table(malformed_triples(_lines(spark, tables_dir)), f"{work_dir(spark, 'triples')}/quarantine")
     return triple_cells(_lines(spark, tables_dir))
 
 
@@ -91,8 +92,13 @@ def triple_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def triple_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JS divergence of every pair of nouns: ``(word_a, word_b, js)``."""
-    return pairwise_js(dist_of(cells_of(spark, tables_dir)))
+    """JS divergence of every pair of nouns: ``(word_a, word_b, js)``.
+
+    The whole model is written to a fresh work folder, with the malformed lines.
+    """
+    out = work_dir(spark, "triple-similarity")
+    export_triple_model(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/divergences")
 
 
 def triple_js_for_pairs(spark: SparkSession, tables_dir: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -103,8 +109,6 @@ def triple_js_for_pairs(spark: SparkSession, tables_dir: str, wanted: DataFrame
 
 def export_triple_model(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the triple model: quarantined lines, divergences, vectors with mass, context dictionary."""
-    from lexifield.sources.sinks import export_similarity_model, write_table
-
     cells = cells_of(spark, tables_dir)
     write_table(malformed_triples(_lines(spark, tables_dir)), f"{out_dir}/quarantine")
     export_similarity_model(pairwise_js(dist_of(cells)), vectors_of(cells), context_dictionary(cells), out_dir)
@@ -127,9 +131,7 @@ def triple_nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def shared_divergences(dist: DataFrame) -> DataFrame:
     """JS of the pairs that share a context (the only pairs below ``ln 2``)."""
-    return shared_js_sums(dist, dist, F.col("word_a") < F.col("word_b")).select(
-        "word_a", "word_b", js_from_sum(F.col("_t")).alias("js")
-    )
+    return shared_js(materialise(dist))
 
 
 def triple_canopy_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,6 +142,23 @@ def triple_canopy_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canopies(dist.select("word").distinct(), edges, CANOPY_T1, CANOPY_T2, CANOPY_SEED)
 
 
+def triple_word_clusters(spark: SparkSession, tables_dir: str, clusters: int = 30) -> DataFrame:
+    """Nouns grouped by the verbs they are used with, in groups that have settled: ``(word, center, kl)``.
+
+    The groups start around the ``clusters`` heaviest nouns, each other noun
+    with the one of least JS.  Then each noun joins the group whose pooled verb
+    distribution describes its own best, until that gains next to nothing.
+    """
+    cells = cells_of(spark, tables_dir)
+    order = (F.col("mass").desc(), F.col("word"))
+    top = mass_of(cells).orderBy(*order).limit(clusters)
+    # At most ``clusters`` rows.
+    numbered = materialise(top.select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("cluster")))
+    joined = nearest_center(dist_of(cells), numbered.select("word"))
+    start = joined.join(F.broadcast(numbered.withColumnRenamed("word", "center")), "center").select("word", "cluster")
+    return divergence_clusters(cells, start, clusters)
+
+
 # ---- geometry -----------------------------------------------------------------------------------
 
 
@@ -178,7 +197,7 @@ def triple_weighted_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def js_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``sqrt(js)`` of every pair of nouns."""
-    return geometry.js_distance(triple_similarity(spark, tables_dir))
+    return geometry.js_distance(pairwise_js(dist_of(cells_of(spark, tables_dir))))
 
 
 def balls_of(cells: DataFrame) -> DataFrame:

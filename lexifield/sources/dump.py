@@ -19,8 +19,7 @@ TEXT_KEY = "review/text"
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Dump files (plain or gzipped) as numbered lines ``(file_name, line_no, value)``.
 
-    Line numbers follow read order within each file, which is file order
-    for compressed files (one read split each).
+    Line numbers follow file order, however many pieces a file is read in.
     """
     from lexifield.streaming.ingest import number_lines
 

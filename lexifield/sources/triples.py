@@ -2,7 +2,8 @@
 
 One trailing carriage return is dropped and the line splits on TAB.  A line
 is valid when it has exactly three fields and its trimmed first field is a
-decimal number (``12``, ``12.0``, ``-3``); anything else is quarantined.
+decimal number (``12``, ``12.0``, ``-3``) that a double can hold; anything else
+is quarantined.
 Word and context are trimmed of characters up to U+0020, case kept.
 """
 
@@ -22,7 +23,9 @@ def _fields(lines: DataFrame) -> DataFrame:
 
 
 def _is_valid():
-    return (F.size("_f") == 3) & trim_control(F.get(F.col("_f"), 0)).rlike(_DECIMAL)
+    count = trim_control(F.get(F.col("_f"), 0))
+    # A number of hundreds of digits would be read as infinity.
+    return (F.size("_f") == 3) & count.rlike(_DECIMAL) & F.coalesce(F.abs(count.try_cast("double")) < float("inf"), F.lit(False))
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:

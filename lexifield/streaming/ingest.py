@@ -1,35 +1,35 @@
 """Reading compressed multi-line review dumps straight from files.
 
-Each gzip file is read whole by one task (gzip does not split), so lines
-keep their file order; that order numbers them, and the record operator
-groups them into records.  The stream records its progress in a
-checkpoint and each micro-batch overwrites its own output folder, so a
-stopped job restarts without losing or repeating a file.  Plain text files
-would be split across tasks; compress them, or read them as one split each.
+Lines are numbered in file order, whether a file is read whole, as gzip
+files are, or in several pieces; the record operator groups them into
+records.  The stream records its progress in a checkpoint and each
+micro-batch overwrites its own output folder, so a stopped job restarts
+without losing or repeating a file.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexifield.operators.records import assemble_records
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """``(file_name, line_no, value)`` from text lines in read order, numbered from 1 per file.
+    """``(file_name, line_no, value)`` from text lines as they are read, numbered from 1 in each file.
 
-    A compressed file is one read split, so its rows get consecutive ids in
-    read order; subtracting the file's smallest id (a per-file aggregate,
-    one row per file) numbers its lines without moving them.
+    A compressed file is read in one piece, a large plain one in several, by
+    different tasks.  Within a piece rows get consecutive ids in file order;
+    the pieces' sizes, a row for each, say how many lines come before it.
     """
-    ordered = raw.select(F.input_file_name().alias("file_name"), F.monotonically_increasing_id().alias("_pos"), "value")
-    first = ordered.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    return ordered.join(first, "file_name").select(
-        "file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "value"
-    )
+    placed = raw.select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_piece"), F.monotonically_increasing_id().alias("_pos"), "value")
+    pieces = placed.groupBy("file_name", "_piece").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("file_name").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select("file_name", "_piece", (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_add"))
+    return placed.join(starts, ["file_name", "_piece"]).select("file_name", (F.col("_pos") + F.col("_add")).alias("line_no"), "value")
 
 
 def run_dump_ingest(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
