@@ -248,10 +248,12 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 85
     shingle set, the smallest identifier reachable over links, and whether
     that is its own.  Texts without words are linked with nothing.  Texts of
     one set count as one from the start, so thousands of copies cost one
-    sketch.  In each band the first member is compared with the others; pairs
-    that this leaves in different groups are compared as well, so that no
-    link that could join two groups is missed, while pairs already connected
-    are not spelled out.  Identifiers must be distinct.
+    sketch.  Each text is first compared with one other, the smallest of its
+    bands' first members, which joins most groups; then with the first members
+    that are still in other groups.  Bands that this leaves with several groups
+    are compared within, so that no link that could join two groups is missed,
+    while pairs already connected are not spelled out.  Identifiers must be
+    distinct.
     """
     threshold = percent / 100
     sketched = materialise(sketches(df, id_col, text_col, band_width(threshold)))
@@ -266,10 +268,16 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 85
     leads = banded.groupBy("band").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("held")).where("held > 1")
     shared = materialise(banded.join(leads.drop("held"), "band"))
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    tried = materialise(shared.where("id != lead").select(*pair("id", "lead")).distinct())
+    compared = lambda pairs: materialise(confirmed(plausible(materialise(pairs.select(*pair("id", "lead")).distinct()), distinct, threshold), texts, percent))
     texts = materialise(df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).join(
         shared.select("id").distinct(), "id", "left_semi"))
-    links = materialise(confirmed(plausible(tried, distinct, threshold), texts, percent))
+    others = shared.where("id != lead").select("id", "lead").distinct()
+    first = others.groupBy("id").agg(F.min("lead").alias("lead"))
+    links = compared(first)
+    groups = components(links)
+    of = lambda x: groups.select(F.col("id").alias(x), F.col("component").alias(f"with_{x}"))
+    apart = others.join(first.withColumnRenamed("lead", "tried"), "id").where("lead != tried").join(of("id"), "id", "left").join(of("lead"), "lead", "left")
+    links = links.union(compared(apart.where(F.coalesce("with_id", "id") != F.coalesce("with_lead", "lead"))))
 
     # What is left: pairs of one band in different groups, neither of them the first member.
     groups = components(links)

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from lexifield.operators.divergence import materialise
 from lexifield.sources.tables import work_dir
 
+# Stands for a missing document id in a file.
+NO_ID = -(1 << 63)
 MAGIC = b"TOKB"
 # Ids gathered before a block is written; bounds a task's memory, save for a longer single document.
 BLOCK_IDS = 4_000_000
@@ -101,8 +103,11 @@ class WordEncoder:
 
     @staticmethod
     def _plain(word: str) -> tuple[str, str]:
-        """``word`` without a final mark after a letter, in lower case if all ASCII letters; and the mark."""
-        mark = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
+        """``word`` without a final mark after an ASCII letter, in lower case if all ASCII letters; and the mark.
+
+        Lower-casing can leave a combining mark behind another letter, which then joins the final one.
+        """
+        mark = word[-1] if word[-1] in ".," and word[-2:-1].isascii() and word[-2:-1].isalpha() else ""
         base = word[:-1] if mark else word
         return (base.lower() if base.isascii() and base.isalpha() else base), mark
 
@@ -135,7 +140,7 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, tokenizer: str,
     Returns the index, a row per block: ``(file, offset, length, part, block,
     ids)``.  Only files in the index count: a task that is run again writes
     under another name.  Null is the empty text.  Rows of one identifier stay
-    together, ordered by text.  The index is stored, so the files are written
+    together, ordered by text; those without one come first.  The index is stored, so the files are written
     once; no rows give no files.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +156,7 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, tokenizer: str,
                 store.create_dir(folder)
                 out = store.open_output_stream(f"{folder}/{name}")
             lengths = np.array([len(t) // 4 for t in texts], np.int64)
-            block = encode_block(np.array(docs, np.int64), lengths, np.frombuffer(b"".join(texts), "<u4"))
+            block = encode_block(np.array([NO_ID if d is None else d for d in docs], np.int64), lengths, np.frombuffer(b"".join(texts), "<u4"))
             out.write(block)
             index.append({"file": f"{path}/{name}", "offset": offset, "length": len(block), "part": part, "block": len(index), "ids": gathered})
             docs, texts, gathered, offset = [], [], 0, offset + len(block)
@@ -189,7 +194,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 some = slice(first, first + 1000)
                 begins = ends[some] - lengths[some]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(doc_ids[some]), pa.array(begins + row["start"]), pa.array(lengths[some]),
+                    pa.array(doc_ids[some], mask=doc_ids[some] == NO_ID), pa.array(begins + row["start"]), pa.array(lengths[some]),
                     pa.array([data[4 * b:4 * e] for b, e in zip(begins.tolist(), ends[some].tolist())], pa.binary()),
                 ], names=["id", "start", "n_tokens", "ids"])
 

@@ -102,24 +102,39 @@ def _page(urn: str | None) -> int | None:
     return int(urn[10:-1]) if urn and urn[10:-1] else None
 
 
+def _longer(source: pa.NativeFile, held: bytes, at: int, wanted: int, file: str) -> bytes:
+    """``held`` from ``at`` on, with at least ``wanted`` bytes."""
+    parts, size = [held[at:]], len(held) - at
+    while size < wanted:
+        more = source.read(max(READ, wanted - size))
+        if not more:
+            raise ValueError(f"archive {file} ends inside a record")
+        parts.append(more)
+        size += len(more)
+    return b"".join(parts)
+
+
 def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.column(0).to_pylist():
-            store, at = fs.FileSystem.from_uri(file)
-            with store.open_input_stream(at, buffer_size=READ) as source:
-                held, offset, rows = b"", 0, []
-                while held or (held := source.read(READ)):
-                    while (end := held.find(b"\r\n\r\n")) < 0:
-                        held += source.read(READ)
-                    fields = _header_fields(held[:end])
-                    length = end + 4 + int(fields["Content-Length"]) + len(RECORD_END)
-                    while len(held) < length:
-                        held += source.read(max(READ, length - len(held)))
+            store, name = fs.FileSystem.from_uri(file)
+            with store.open_input_stream(name, buffer_size=READ) as source:
+                # ``held`` is a stretch of the file from ``start`` on, read up to ``at``.
+                held, start, at, rows = source.read(READ), 0, 0, []
+                while at < len(held):
+                    while (end := held.find(b"\r\n\r\n", at)) < 0:
+                        held, start, at = _longer(source, held, at, len(held) - at + 1, file), start + at, 0
+                    fields = _header_fields(held[at:end])
+                    length = end - at + 4 + int(fields["Content-Length"]) + len(RECORD_END)
+                    if len(held) - at < length:
+                        held, start, at = _longer(source, held, at, length, file), start + at, 0
                     rows.append({
-                        "file": file, "offset": offset, "length": length, "id": _page(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"],
+                        "file": file, "offset": start + at, "length": length, "id": _page(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"],
                         "digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": fields["WARC-Type"],
                     })
-                    held, offset = held[length:], offset + length
+                    at += length
+                    if at == len(held):
+                        held, start, at = source.read(READ), start + at, 0
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, _INDEX_SCHEMA)
 
