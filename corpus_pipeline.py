@@ -21,22 +21,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts, that of the largest doc_id."""
+    """One document of each group of equal texts, that of the largest doc_id; repeated rows become one."""
     return content_dedup.drop_duplicates(docs, "doc_id", F.col("text"), keep="max")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of texts linked by a similarity of 0.8 or more, that of the smallest doc_id."""
-    found = near_dedup.near_duplicates(docs, "doc_id", "text", percent=80)
-    return docs.join(found.where("kept").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    """One document of each group of texts linked by a similarity of 0.8 or more, the first in the table.
+
+    Rows are told apart by their place, so missing and repeated ids do no harm.
+    """
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = near_dedup.near_duplicates(rows, "_row", "text", percent=80)
+    return rows.join(found.where("kept").select(F.col("id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of weighted sources takes them."""
     sized = materialise(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     plan = mixing.mix_plan(sized, "doc_id", "source", F.col("size"), queries.SOURCE_WEIGHTS)
-    mixed = mixing.with_repeats(docs, "doc_id", "source", plan).where("repeats > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
+    # The documents travel as one column, so that theirs keep their values whatever their names.
+    mixed = mixing.with_repeats(docs.select("doc_id", "source", F.struct("*").alias("_doc")), "doc_id", "source", plan).where("repeats > 0")
+    return mixed.select("_doc", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("_doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
