@@ -130,7 +130,7 @@ def pairs_in_context(dist: DataFrame) -> DataFrame:
     side = lambda x: dealt.select("context", "_low", "_high", F.col("_block").alias(f"_of_{x}"), F.col("word").alias(f"word_{x}"), F.col("p").alias(f"p_{x}"))
     # Words of one block meet under the key of that block alone.
     once = (F.col("_low") == F.col("_high")) | (F.col("_of_a") != F.col("_of_b"))
-    return side("a").join(side("b").hint("merge"), ["context", "_low", "_high"]).where((F.col("word_a") < F.col("word_b")) & once).select(
+    return side("a").join(side("b"), ["context", "_low", "_high"]).where((F.col("word_a") < F.col("word_b")) & once).select(
         "word_a", "word_b", "p_a", "p_b")
 
 
