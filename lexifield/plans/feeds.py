@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexifield.operators.divergence import materialise
 from lexifield.plans.profiles import PlainProfile
 from lexifield.plans.reviews import rank_kl
 from lexifield.sources.stopwords import stop_list
@@ -25,10 +26,9 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.distinct_events(read_table(spark, tables_dir, "review_feed"))
 
 
-def kl_ranking_of_reviews(current: DataFrame) -> DataFrame:
-    """The KL word ranking of live reviews (null text is an empty document)."""
-    docs = current.select("review_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return rank_kl(PlainProfile(docs=docs, doc_key=("review_id",)).kl)
+def kl_ranking_of_openings(openings: DataFrame) -> DataFrame:
+    """The KL word ranking of texts given as counts of their tokens under each first token: ``(first, word, n)``."""
+    return rank_kl(PlainProfile(openings=materialise(openings)).kl)
 
 
 def feed_distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def feed_event_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live state of every review, maintained by merging each micro-batch."""
+    """The live state of every review, kept as each micro-batch's changes and merged on reading."""
     out = work_dir(spark, "feed-reviews")
     folder, glob = feed.feed_folder(tables_dir)
     feed.run_review_state(spark, folder, glob, out, os.path.join(out, "_checkpoint"))
@@ -56,7 +56,7 @@ def feed_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_live_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts over current review texts, updated by retracting old texts."""
+    """Word counts over current review texts, to which each micro-batch adds new texts and from which it takes old ones."""
     out = work_dir(spark, "feed-words")
     folder, glob = feed.feed_folder(tables_dir)
     feed.run_review_state(spark, folder, glob, out, os.path.join(out, "_checkpoint"), word_counts=True)

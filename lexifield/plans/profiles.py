@@ -40,13 +40,15 @@ class PlainProfile:
     """Letter tokens, head pairs, frequent head words; optional grouping ``keys``."""
 
     def __init__(self, lines: DataFrame | None = None, keys: Sequence[str] = (), min_count: int = MIN_COUNT,
-                 docs: DataFrame | None = None, doc_key: Sequence[str] = DOC_KEY):
-        """Build from dump ``lines``, or from ready ``docs`` with a ``text`` column keyed by ``doc_key``."""
+                 docs: DataFrame | None = None, doc_key: Sequence[str] = DOC_KEY, openings: DataFrame | None = None):
+        """Build from dump ``lines``, from ready ``docs`` with a ``text`` column keyed by ``doc_key``, or from stored ``openings``."""
         self.lines = lines
         self.keys = tuple(keys)
         self.min_count = min_count
         self._docs = docs
         self.doc_key = tuple(doc_key)
+        if openings is not None:
+            self.openings = openings
 
     @cached_property
     def docs(self) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from lexifield.functions.text import LETTERS, explode_words, strip_whitespace, tokenize
-from lexifield.streaming.tables import VersionedTable
 
 FEED_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -175,7 +174,12 @@ def _event_state() -> F.Column:
 
 def latest_events(events: DataFrame) -> DataFrame:
     """Each review's last event: ``(review_id, e)`` with ``e`` a struct of the event."""
-    return events.groupBy("review_id").agg(F.max(_event_state()).alias("e"))
+    return merge_latest(events.select("review_id", _event_state().alias("e")))
+
+
+def merge_latest(latest: DataFrame) -> DataFrame:
+    """Each review's last event among last events found at different times."""
+    return latest.groupBy("review_id").agg(F.max("e").alias("e"))
 
 
 def current_from_latest(latest: DataFrame) -> DataFrame:
@@ -210,6 +214,28 @@ def text_word_counts(reviews: DataFrame, sign: F.Column | None = None) -> DataFr
     )
 
 
+def opening_counts(texts: DataFrame) -> DataFrame:
+    """Signed counts of every token under its text's first token: ``(first, word, n)`` of ``(text, sign)`` rows."""
+    tokens = texts.select("sign", tokenize(F.col("text"), LETTERS).alias("tokens"))
+    words = explode_words(tokens, ["sign", F.get("tokens", F.lit(0)).alias("first")], F.col("tokens"))
+    return words.groupBy("first", "word").agg(F.sum("sign").alias("n"))
+
+
+def changed_texts(before: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Texts that ``changes`` put among the live reviews (``sign`` 1) and take from them (-1): ``(review_id, text, sign)``.
+
+    Both tables hold last events.  A change that comes too late to count adds
+    and takes the same text.
+    """
+    def live(latest: DataFrame, sign: int) -> DataFrame:
+        return latest.where(F.col("e.action") != "remove").select("review_id", F.col("e.text").alias("text"), F.lit(sign).alias("sign"))
+
+    if before is None:
+        return live(changes, 1)
+    old = merge_latest(before.join(changes.select("review_id"), "review_id", "left_semi"))
+    return live(merge_latest(old.unionByName(changes)), 1).unionByName(live(old, -1))
+
+
 # ---- streaming jobs -----------------------------------------------------------------------------
 
 
@@ -221,6 +247,33 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to a table, in a folder of their own that a replay of the batch writes anew."""
+    df.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+
+
+def _before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches added to a table, or None if there were none."""
+    written = _read_if_present(spark, table)
+    return None if written is None else written.where(F.col("batch") < batch_id).drop("batch")
+
+
+def _unseen(events: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Distinct events, with ``arrived`` in microseconds, that are not in ``seen``.
+
+    A redelivered event repeats its arrival time.  Only files of ``seen`` that
+    reach into the batch's own span of arrivals are therefore read.
+    """
+    fresh = distinct_events(events).withColumn("arrived", F.unix_micros("arrival_time"))
+    if seen is None:
+        return fresh
+    span = events.agg(F.unix_micros(F.min("arrival_time")).alias("first"), F.unix_micros(F.max("arrival_time")).alias("last")).first()
+    near = F.col("arrived").isNull()
+    if span["first"] is not None:
+        near |= F.col("arrived").between(span["first"], span["last"])
+    return fresh.join(seen.where(near).select("event_id"), "event_id", "left_anti")
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -238,11 +291,7 @@ def run_distinct_events(spark: SparkSession, folder: str, file_glob: str, table:
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = distinct_events(batch)
-        seen = _read_if_present(spark, table)
-        if seen is not None:
-            fresh = fresh.join(seen.where(F.col("batch") < batch_id).select("event_id"), "event_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+        _write_batch(_unseen(batch, _before(spark, table, batch_id)), table, batch_id)
 
     stream = read_feed_stream(spark, folder, file_glob)
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
@@ -258,7 +307,7 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def read_landed_events(spark: SparkSession, table: str) -> DataFrame:
     landed = _read_if_present(spark, table)
-    return _empty(spark, FEED_SCHEMA) if landed is None else landed.drop("batch")
+    return _empty(spark, FEED_SCHEMA) if landed is None else landed.drop("batch", "arrived")
 
 
 def run_event_validation(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint: str,
@@ -266,16 +315,12 @@ def run_event_validation(spark: SparkSession, folder: str, file_glob: str, out_d
     """Split the feed into ``clean`` and ``quarantine`` tables (with reasons), each event once."""
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        events = distinct_events(batch)
-        seen = _read_if_present(spark, os.path.join(out_dir, "seen"))
-        if seen is not None:
-            events = events.join(seen.where(F.col("batch") < batch_id).select("event_id"), "event_id", "left_anti")
-        checked = events.join(validate_events(events).select("event_id", "valid", "reason"), "event_id")
-        part = f"batch={batch_id}"
-        checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(os.path.join(out_dir, "clean", part))
-        checked.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine", part))
-        events.select("event_id").write.mode("overwrite").parquet(os.path.join(out_dir, "seen", part))
+        seen = os.path.join(out_dir, "seen")
+        events = _unseen(batch, _before(spark, seen, batch_id))
+        checked = events.join(validate_events(events).select("event_id", "valid", "reason"), "event_id").drop("arrived")
+        _write_batch(checked.where("valid").drop("valid", "reason"), os.path.join(out_dir, "clean"), batch_id)
+        _write_batch(checked.where(~F.col("valid")).drop("valid"), os.path.join(out_dir, "quarantine"), batch_id)
+        _write_batch(events.select("event_id", "arrived"), seen, batch_id)
 
     stream = read_feed_stream(spark, folder, file_glob)
     writer = stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
@@ -300,50 +345,28 @@ def run_review_state(spark: SparkSession, folder: str, file_glob: str, out_dir:
                      word_counts: bool = False, kl_ranking: bool = False, available_now: bool = True):
     """Maintain the reviews table (and optionally live word counts and the KL ranking).
 
-    Per micro-batch: the last event of each touched review is merged with
-    its stored state by ``(arrival_time, event_id)``, so late and
-    out-of-order events still count; removals stay as tombstones so an
-    older edit cannot bring a review back.  Word counts change only by the
-    texts that changed: old texts are retracted, new ones added.  Every
-    table is versioned by batch id, so a replayed batch rebuilds the same
-    version from the same predecessor.
+    Each micro-batch adds only what it changed, and readers merge the batches:
+    the last event of each review it touched, and the words of texts that came
+    in or went out, counted with their sign.  The last event by
+    ``(arrival_time, event_id)`` decides, so late and out-of-order events still
+    count, and a removal is kept so that an older edit can't bring its review
+    back.  A replayed batch writes its own folders anew from those before it.
+    The ranking is refreshed from the summed counts after each batch.
     """
-    reviews = VersionedTable(spark, os.path.join(out_dir, "reviews"))
-    counts = VersionedTable(spark, os.path.join(out_dir, "word_counts"))
-    ranking = VersionedTable(spark, os.path.join(out_dir, "kl_ranking"))
+    reviews, counts, openings, ranking = (os.path.join(out_dir, t) for t in ("reviews", "word_counts", "openings", "kl_ranking"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_events(distinct_events(batch))
-        before = reviews.previous(batch_id)
-        if before is None:
-            old_touched = None
-            state = incoming
-        else:
-            old_touched = before.join(incoming.select("review_id"), "review_id", "left_semi")
-            merged = old_touched.unionByName(incoming).groupBy("review_id").agg(F.max("e").alias("e"))
-            state = before.join(incoming.select("review_id"), "review_id", "left_anti").unionByName(merged)
-        reviews.write(state, batch_id)
+        before = _before(spark, reviews, batch_id)
+        _write_batch(latest_events(distinct_events(batch)), reviews, batch_id)
+        texts = changed_texts(before, spark.read.parquet(os.path.join(reviews, f"batch={batch_id}")))
         if word_counts:
-            after = reviews.read(batch_id).join(incoming.select("review_id"), "review_id", "left_semi")
-            live = F.col("e.action") != "remove"
-            added = after.where(live).select("review_id", F.col("e.text").alias("text"), F.lit(1).alias("_sign"))
-            delta_rows = added
-            if old_touched is not None:
-                removed = old_touched.where(live).select(
-                    "review_id", F.col("e.text").alias("text"), F.lit(-1).alias("_sign"))
-                delta_rows = added.unionByName(removed)
-            delta = text_word_counts(delta_rows, F.col("_sign"))
-            prev_counts = counts.previous(batch_id)
-            total = delta if prev_counts is None else prev_counts.unionByName(delta)
-            new_counts = total.groupBy("word").agg(
-                F.sum("n").cast("bigint").alias("n"), F.sum("reviews").cast("bigint").alias("reviews")
-            ).where(F.col("n") > 0)
-            counts.write(new_counts, batch_id)
+            _write_batch(text_word_counts(texts, F.col("sign")), counts, batch_id)
         if kl_ranking:
-            from lexifield.plans.feeds import kl_ranking_of_reviews
+            from lexifield.plans.feeds import kl_ranking_of_openings
 
-            current = current_from_latest(reviews.read(batch_id))
-            ranking.write(kl_ranking_of_reviews(current), batch_id)
+            _write_batch(opening_counts(texts), openings, batch_id)
+            live = _before(spark, openings, batch_id + 1).groupBy("first", "word").agg(F.sum("n").alias("n")).where("n > 0")
+            _write_batch(kl_ranking_of_openings(live), ranking, batch_id)
 
     stream = read_feed_stream(spark, folder, file_glob)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -354,20 +377,27 @@ def run_review_state(spark: SparkSession, folder: str, file_glob: str, out_dir:
 
 
 def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = VersionedTable(spark, os.path.join(out_dir, "reviews")).read()
-    return current_from_latest(latest_events(_empty(spark, FEED_SCHEMA)) if state is None else state)
+    """The live reviews after all batches so far."""
+    changes = _read_if_present(spark, os.path.join(out_dir, "reviews"))
+    return current_from_latest(latest_events(_empty(spark, FEED_SCHEMA)) if changes is None else merge_latest(changes))
 
 
 def read_live_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = VersionedTable(spark, os.path.join(out_dir, "word_counts")).read()
-    return _empty(spark, T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
-                                       T.StructField("reviews", T.LongType())])) if counts is None else counts
+    """``(word, n, reviews)`` over the live reviews: the sums of what each batch added and took."""
+    changes = _read_if_present(spark, os.path.join(out_dir, "word_counts"))
+    if changes is None:
+        return spark.createDataFrame([], "word string, n bigint, reviews bigint")
+    return changes.groupBy("word").agg(F.sum("n").alias("n"), F.sum("reviews").alias("reviews")).where("n > 0")
 
 
 def read_kl_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
-    ranking = VersionedTable(spark, os.path.join(out_dir, "kl_ranking")).read()
-    return _empty(spark, T.StructType([T.StructField("word", T.StringType()), T.StructField("kl", T.DoubleType()),
-                                       T.StructField("rank", T.IntegerType())])) if ranking is None else ranking
+    """The ranking that the newest batch wrote."""
+    rankings = _read_if_present(spark, os.path.join(out_dir, "kl_ranking"))
+    if rankings is None:
+        return spark.createDataFrame([], "word string, kl double, rank int")
+    # From the names of the files: a batch whose ranking is empty has no row to tell.
+    newest = max(int(name.rsplit("/batch=", 1)[1].split("/")[0]) for name in rankings.inputFiles())
+    return rankings.where(F.col("batch") == newest).drop("batch")
 
 
 def run_daily_product_stats(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint: str,

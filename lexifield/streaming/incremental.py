@@ -1,58 +1,50 @@
 """Folding newly delivered dump files into stored word counts.
 
-The store keeps two versioned tables: ``counts (word, n, files)`` and the
-names of processed files.  A fold reads the newest complete version,
-counts only files it has not seen, merges by word (an upsert), and writes
-both tables as the next version.  Rerunning a fold, or delivering a file
-twice, changes nothing.
+The store is one Parquet table of counts by file, to which each fold adds
+those of files that it doesn't hold yet, in one write.  Counts over all files
+are merged on reading.  Rerunning a fold, or delivering a file twice, changes
+nothing, and a fold that fails before its write ends leaves no trace.  Folds
+into one store run one after the other.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from lexifield.operators.divergence import materialise
 from lexifield.plans.profiles import PlainProfile
-from lexifield.streaming.tables import VersionedTable
 
 
 class WordCountStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.counts = VersionedTable(spark, os.path.join(path, "counts"))
-        self.files = VersionedTable(spark, os.path.join(path, "files"))
+        self.path = path
 
-    def version(self) -> int | None:
-        """Newest version present in both tables (a fold writes files first, then counts)."""
-        c, f = self.counts.latest(), self.files.latest()
-        return None if c is None or f is None else min(c, f)
+    def _rows(self) -> DataFrame | None:
+        """``(file_name, word, n)``, and for each file a row without a word, which records that it was processed."""
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
 
     def read(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self.counts.read(v)
+        """``(word, n, files)`` over all files so far; None before the first fold."""
+        rows = self._rows()
+        return None if rows is None else rows.where(F.col("word").isNotNull()).groupBy("word").agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
 
     def fold(self, lines: DataFrame) -> int:
-        """Merge the files of ``lines`` not yet processed; returns how many files were new."""
-        v = self.version()
-        done = None if v is None else self.files.read(v)
-        fresh = lines if done is None else lines.join(done, "file_name", "left_anti")
-        new_files = materialise(fresh.select("file_name").distinct())
+        """Add the files of ``lines`` not yet processed; returns how many files were new."""
+        rows = self._rows()
+        names = lines.select("file_name").distinct()
+        if rows is not None:
+            names = names.join(rows.where(F.col("word").isNull()), "file_name", "left_anti")
+        new_files = materialise(names)
         added = new_files.count()
-        if added == 0:
-            return 0
-        fresh = fresh.join(new_files, "file_name", "left_semi")
-        per_file = PlainProfile(fresh, keys=("file_name",)).counts
-        delta = per_file.groupBy("word").agg(
-            F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("files")
-        )
-        old = None if v is None else self.counts.read(v)
-        merged = delta if old is None else old.unionByName(delta).groupBy("word").agg(
-            F.sum("n").cast("bigint").alias("n"), F.sum("files").cast("bigint").alias("files")
-        )
-        nxt = 0 if v is None else v + 1
-        self.files.write(new_files if done is None else done.unionByName(new_files), nxt)
-        self.counts.write(merged, nxt)
+        if added:
+            counts = PlainProfile(lines.join(new_files, "file_name", "left_semi"), keys=("file_name",)).counts
+            marks = new_files.select("file_name", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("n"))
+            counts.unionByName(marks).write.mode("append").parquet(self.path)
         return added

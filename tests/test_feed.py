@@ -1,6 +1,7 @@
 """Feed jobs on small made-up events: redelivery, restarts, out-of-order merges, windows."""
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -65,6 +66,29 @@ def test_live_counts_retract_edits(spark, scratch):
     assert counts == {"b": (1, 1), "c": (1, 1)}
 
 
+def test_a_batch_writes_only_what_it_changed(spark, scratch):
+    # Made-up reviews: 30 arrive, then one of them is edited and an older edit of another comes too late to count.
+    first = [event(i, "new", f"r{i}", i, text="old good camera good") for i in range(30)]
+    first.append(event(99, "edit", "r2", 90, text="old lens", review_minutes=2))
+    src, out, ckpt = (os.path.join(scratch, name) for name in ("src", "out", "ckpt"))
+    run = lambda: feed.run_review_state(spark, src, "*.parquet", out, ckpt, word_counts=True, kl_ranking=True)
+    write_files(spark, src, [first])
+    run()
+    late = [event(100, "edit", "r1", 95, text="new words", review_minutes=1), event(101, "edit", "r2", 50, text="never live", review_minutes=2)]
+    spark.createDataFrame(late, feed.FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "second"))
+    run()
+    assert spark.read.parquet(f"{out}/reviews").where("batch > 0").count() == 2
+    changed = {r.word: r.n for r in spark.read.parquet(f"{out}/word_counts").where("batch > 0 AND n <> 0").collect()}
+    assert changed == {"old": -1, "good": -2, "camera": -1, "new": 1, "words": 1}
+    counts = {r.word: (r.n, r.reviews) for r in feed.read_live_word_counts(spark, out).collect()}
+    assert counts == {"old": (29, 29), "good": (56, 28), "camera": (28, 28), "lens": (1, 1), "new": (1, 1), "words": (1, 1)}
+    # Only "old" opens a text and occurs ten times; its contexts are good, camera and lens.
+    total, contexts = 116, {"good": 56, "camera": 28, "lens": 1}
+    kl = sum(n / 85 * math.log((n / 85) / (n / total)) for n in contexts.values())
+    (only,) = feed.read_kl_ranking(spark, out).collect()
+    assert (only.word, only.rank) == ("old", 1) and math.isclose(only.kl, kl)
+
+
 def test_validation_rules(spark):
     rows = [event(1, "new", "r", 0, score=4.5), event(2, "edit", "r", 1, text=" \t　"),
             event(3, "remove", "r", 2, text=None, score=None), event(4, "new", "s", 0), event(5, "new", "t", 0, score=None)]
