@@ -107,3 +107,11 @@ def feed_daily_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent words of each day outside stop list ``a``."""
     stop = stop_list(read_table(spark, tables_dir, "stop_words"), "a")
     return feed.daily_top_words(feed.daily_word_counts(_events(spark, tables_dir)), stop)
+
+
+def feed_rising_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that suddenly come up more often in a day's new reviews than in the week before, counted by a restartable stream."""
+    out = work_dir(spark, "feed-rising")
+    folder, glob = feed.feed_folder(tables_dir)
+    feed.run_rising_words(spark, folder, glob, out, os.path.join(out, "_checkpoint"))
+    return feed.read_rising_words(spark, out)

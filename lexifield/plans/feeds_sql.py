@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the feed jobs, over the ``review_feed`` and ``stop_words`` views."""
 
 from lexifield.plans.records_sql import _WS
-from lexifield.plans.reviews_sql import DERIVED, KL
+from lexifield.plans.reviews_sql import DERIVED, EXCESS, KL
 
 _EVENTS = """
 ev AS (SELECT * FROM review_feed QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) = 1),
@@ -103,3 +103,17 @@ SELECT day, word, kl,
        CAST(row_number() OVER (PARTITION BY day ORDER BY round(kl, 10) DESC, word) AS INTEGER) AS rank
 FROM kl
 """
+
+FEED_RISING_WORDS_SQL = "WITH" + _EVENTS + _DAILY + f""",
+totals AS (SELECT day, sum(n) AS t FROM daily GROUP BY 1),
+spans AS (SELECT a.day, any_value(a.t) AS t, sum(b.t) AS span FROM totals a JOIN totals b ON b.day BETWEEN a.day - 7 AND a.day GROUP BY 1),
+recent AS (
+  SELECT a.day, a.word, any_value(a.n) AS n, sum(b.n) AS eight
+  FROM daily a JOIN daily b ON b.word = a.word AND b.day BETWEEN a.day - 7 AND a.day GROUP BY 1, 2
+),
+shares AS (SELECT *, eight / span AS q FROM recent JOIN spans USING (day)),
+scored AS (SELECT *, {EXCESS} AS score FROM shares WHERE n / t > q)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY round(score, 3) DESC, word) AS INTEGER) AS rank, word, n,
+       CAST(eight - n AS BIGINT) AS n_before, score
+FROM scored WHERE score >= 0.0005 QUALIFY rank <= 10
+"""

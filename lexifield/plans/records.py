@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifield.functions.text import explode_words, tokenize
+from lexifield.operators.association import group_keywords
 from lexifield.operators.divergence import materialise
 from lexifield.operators.ranking import rank_by_number
 from lexifield.operators.records import assemble_records, duplicate_records, empty_record_ends, field_preview, write_typed_reviews
@@ -86,3 +87,10 @@ def score_by_rating(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 def rating_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of the reviews ranked by what they tell about the star rating."""
     return score_by_rating(rated_texts(_records(spark, tables_dir)))
+
+
+def product_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each product's reviews apart: ``(product_id, rank, word, n, score)``."""
+    field = lambda key: F.try_element_at("fields", F.lit(key))
+    texts = _records(spark, tables_dir).select(field("product/productId").alias("product_id"), field("review/text").alias("text"))
+    return group_keywords(texts.where("product_id IS NOT NULL AND text IS NOT NULL").select("product_id", tokenize(F.col("text")).alias("tokens")), "product_id")

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the record and sentence jobs."""
 
-from lexifield.plans.reviews_sql import _DOCS
+from lexifield.plans.reviews_sql import _DOCS, EXCESS
 
 # Unicode White_Space, written out as a class because the SQL engine's \s is ASCII only.
 _WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -110,3 +110,20 @@ SELECT word, n, kl, n * kl AS score, exp(-(n * kl)) AS prob,
        CAST(row_number() OVER (ORDER BY round(n * kl, 3) DESC, word) AS INTEGER) AS rank
 FROM skl
 """
+
+PRODUCT_KEYWORDS_SQL = "WITH" + _RECORDS + f""",
+words AS (
+  SELECT fields['product/productId'] AS product_id, lower(w) AS word
+  FROM records, unnest(regexp_extract_all(fields['review/text'], '[a-zA-Z]+')) AS u(w)
+  WHERE fields['product/productId'] IS NOT NULL
+),
+counts AS (SELECT product_id, word, count(*) AS n FROM words GROUP BY ALL),
+shares AS (
+  SELECT *, sum(n) OVER (PARTITION BY product_id) AS t, sum(n) OVER (PARTITION BY word) AS everywhere,
+         sum(n) OVER (PARTITION BY word) / sum(n) OVER () AS q
+  FROM counts
+),
+scored AS (SELECT *, {EXCESS} AS score FROM shares WHERE n / t > q AND everywhere >= 10)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY round(score, 3) DESC, word) AS INTEGER) AS rank, word, n, score
+FROM scored WHERE score >= 0.0005 QUALIFY rank <= 10
+"""

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifield.functions.text import LETTERS_AND_APOSTROPHES, tokenize
+from lexifield.operators.association import phrases
 from lexifield.operators.cooccurrence import document_pairs_of, pair_counts, pair_totals, term_frequencies
 from lexifield.operators.counting import capped_words, corpus_summary, frequent_words
 from lexifield.operators.divergence import background_distribution, context_distribution, context_drift, kl_scores, materialise
 from lexifield.operators.divergence import pair_statistics as attach_statistics
 from lexifield.operators.ranking import rank_by_number
+from lexifield.operators.spelling import spelling_candidates as match_spellings
 from lexifield.plans.profiles import DOC_KEY, MIN_COUNT, FilteredProfile, PlainProfile
 from lexifield.sources.dump import review_docs as extract_docs
 from lexifield.sources.sinks import export_ranking, write_table
@@ -288,3 +290,14 @@ def category_context_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     drift = context_drift(context_distribution(cells, ["file_name"]), context_distribution(materialise(pair_counts(cells, weight="weight"))), ["file_name"])
     return drift.join(pair_totals(cells, ["file_name"]), ["file_name", "word"]).select(
         "file_name", "word", F.col("total").cast("bigint").alias("pairs"), "js")
+
+
+def review_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-word phrases of the reviews without words of stop list ``b``: ``(first, second, n, score, rank)``."""
+    found = phrases(extract_docs(_lines(spark, tables_dir), truncate_at_colon=False), _stop(spark, tables_dir, "b"))
+    return rank_by_number(found, F.round("score", SCORE_DECIMALS), ["first", "second"])
+
+
+def spelling_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words too rare for the rankings, each with the commonest frequent word one edit away: ``(word, n, suggestion, suggestion_n)``."""
+    return match_spellings(materialise(PlainProfile(_lines(spark, tables_dir)).counts))

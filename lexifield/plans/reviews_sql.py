@@ -193,3 +193,27 @@ SELECT file_name, line_no,
                    lambda x: NOT list_contains(stop.l, x)) AS tokens
 FROM docs, stop
 """
+
+SPELLING_CANDIDATES_SQL = "WITH" + _DOCS + """
+SELECT r.word, any_value(r.n) AS n, min_by(f.word, (-f.n, f.word)) AS suggestion, max(f.n) AS suggestion_n
+FROM counts r JOIN counts f ON r.n < 10 AND f.n >= 10 AND damerau_levenshtein(r.word, f.word) = 1
+GROUP BY r.word
+"""
+
+# Score of a word with n of the t tokens here and a share of q elsewhere.
+EXCESS = "t * (n / t * ln(n / t / q) + CASE WHEN n < t THEN (1 - n / t) * ln((1 - n / t) / (1 - q)) ELSE 0 END)"
+
+REVIEW_PHRASES_SQL = "WITH docs AS (" + REVIEW_DOCS_FULL_TEXT_SQL + f"""),
+sentences AS (
+  SELECT list_transform(regexp_extract_all(s, '[a-zA-Z'']+'), lambda x: lower(x)) AS tk FROM docs, unnest(string_split(text, '.')) AS u(s)
+),
+pairs AS (SELECT tk[i] AS first, tk[i + 1] AS second FROM sentences, unnest(range(1, len(tk))) AS u(i)),
+counts AS (SELECT first, second, count(*) AS n FROM pairs GROUP BY ALL),
+shares AS (
+  SELECT *, sum(n) OVER (PARTITION BY first) AS t, sum(n) OVER (PARTITION BY second) / sum(n) OVER () AS q FROM counts
+),
+scored AS (SELECT *, {EXCESS} AS score FROM shares WHERE n >= 10 AND n / t > q),
+stop AS (SELECT word FROM stop_words WHERE list_name = 'b')
+SELECT first, second, n, score, CAST(row_number() OVER (ORDER BY round(score, 3) DESC, first, second) AS INTEGER) AS rank
+FROM scored WHERE score >= 0.0005 AND first NOT IN (FROM stop) AND second NOT IN (FROM stop)
+"""

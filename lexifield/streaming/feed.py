@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from lexifield.functions.text import LETTERS, explode_words, strip_whitespace, tokenize
+from lexifield.operators.association import rising_words
 
 FEED_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -40,6 +41,8 @@ FEED_SCHEMA = T.StructType([
 ALLOWANCE_SECONDS = 24 * 3600
 STATE_FIELDS = ["action", "product_id", "user_id", "score", "helpful_votes", "total_votes",
                 "review_time", "summary", "text"]
+# A day's words are compared with those of this many days before it.
+RISING_DAYS = 7
 VALID_SCORES = [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
@@ -400,6 +403,49 @@ def read_kl_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
     return rankings.where(F.col("batch") == newest).drop("batch")
 
 
+def _last_closed_day(arrivals: DataFrame | None) -> F.Column | None:
+    """The last day that no on-time event can reach any more, by the newest arrival; None before the first one."""
+    newest = None if arrivals is None else arrivals.agg(F.max("arrived")).first()[0]
+    # A day ends, and a day later its allowance.
+    return None if newest is None else F.date_from_unix_date(F.lit(newest // 86_400_000_000 - 2))
+
+
+def run_rising_words(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Keep each day's word counts of new reviews, and write its rising words once its one-day allowance has passed.
+
+    Each micro-batch adds the counts of its unseen events to ``daily`` and the
+    rows of days that it closes to ``closed``.
+    """
+    seen, daily, closed = (os.path.join(out_dir, t) for t in ("seen", "daily", "closed"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = _before(spark, seen, batch_id)
+        fresh = _unseen(batch, before)
+        _write_batch(daily_word_counts(fresh), daily, batch_id)
+        _write_batch(fresh.select("event_id", "arrived"), seen, batch_id)
+        done, until = _last_closed_day(before), _last_closed_day(_before(spark, seen, batch_id + 1))
+        if until is not None:
+            _write_batch(read_rising_words(spark, out_dir, after=done).where(F.col("day") <= until), closed, batch_id)
+
+    stream = read_feed_stream(spark, folder, file_glob)
+    writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        _await(query)
+    return query
+
+
+def read_rising_words(spark: SparkSession, out_dir: str, after: F.Column | None = None) -> DataFrame:
+    """Rising words of all days so far, or those ``after`` a day, days that are still open included, whatever order the events came in."""
+    counts = _read_if_present(spark, os.path.join(out_dir, "daily"))
+    if counts is None:
+        counts = spark.createDataFrame([], "day date, word string, n bigint")
+    if after is not None:
+        counts = counts.where(F.col("day") > F.date_sub(after, RISING_DAYS))
+    found = rising_words(counts.groupBy("day", "word").agg(F.sum("n").alias("n")), RISING_DAYS)
+    return found if after is None else found.where(F.col("day") > after)
+
+
 def run_daily_product_stats(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint: str,
                             lateness: str = "25 hours", available_now: bool = True):
     """Windowed daily stats in append mode, with late events as a side output.
