@@ -97,10 +97,10 @@ def weighted_nearest(dist: DataFrame, mass: DataFrame) -> DataFrame:
     sharing none scores ``(n_a + n_b) H(n_a / (n_a + n_b))``, which grows
     with the partner's mass, so the best such partner is the lightest word
     (ties by word) the word shares nothing with: with words numbered by
-    ``(mass, word)``, it is the first id missing from the sorted ids of the
-    word itself and its sharing partners.  No pair is generated that shares
+    ``(mass, word)``, it is the first id missing among those of the word
+    itself and its sharing partners.  No pair is generated that shares
     nothing, so the work follows the shared contexts, not ``k^2``.
-    Needs at least two words.
+    A single word has no row.
     """
     from lexifield.operators.ranking import rank_by_number
 
@@ -124,31 +124,25 @@ def weighted_nearest(dist: DataFrame, mass: DataFrame) -> DataFrame:
     kl_b = F.greatest(F.lit(0.0), -F.log(1 - alpha) + F.col("_sb"))
     # The score is symmetric: each unordered pair is joined and summed once, then given to both words.
     upper = shared.select("word_a", "word_b", (F.col("n_a") * kl_a + F.col("n_b") * kl_b).alias("score"))
-    scored = both_ways(upper, "score")
+    scored = both_ways(materialise(upper), "score")
 
     words = d.select("word", "_n").distinct()
     idx = rank_by_number(words, F.col("_n"), ["word"], out="idx", descending=False, base=0)
-    k = idx.agg(F.count(F.lit(1)).alias("_k"))
-    other_idx = idx.select(F.col("word").alias("word_b"), F.col("idx").alias("_oi"))
+    ids = idx.select(F.col("word").alias("word_b"), F.col("idx").alias("_id"))
     best = F.struct(F.round("score", 10).alias("_r"), F.col("word_b").alias("_o"), F.col("score").alias("_s"))
-    per_word = scored.join(other_idx, "word_b").groupBy("word_a").agg(
-        F.min(best).alias("_b"), F.collect_list("_oi").alias("_ids")
-    )
-    with_ids = (
-        idx.join(per_word.withColumnRenamed("word_a", "word"), "word", "left")
-        .crossJoin(F.broadcast(k))
-        .where(F.col("_k") >= 2)
-    )
-    taken = F.array_sort(F.array_union(F.coalesce(F.col("_ids"), F.array().cast("array<int>")), F.array(F.col("idx"))))
-    # Sorted distinct ids satisfy ids[i] >= i, so the first gap is the count of ids[i] == i.
-    gap = F.size(F.filter(F.transform(taken, lambda x, i: x == i), lambda t: t))
+    nearest = scored.groupBy(F.col("word_a").alias("word")).agg(F.min(best).alias("_b"))
+    # The first id that is not taken is 0 or follows a taken one.
+    sharing = scored.join(ids, "word_b").select(F.col("word_a").alias("word"), "_id")
+    taken = materialise(sharing.unionByName(idx.select("word", F.col("idx").alias("_id"))))
+    next_ids = taken.select("word", (F.col("_id") + 1).alias("_id")).unionByName(idx.select("word", F.lit(0).alias("_id")))
+    gaps = next_ids.join(taken, ["word", "_id"], "left_anti").groupBy("word").agg(F.min("_id").alias("_gap"))
     lightest = idx.select(F.col("idx").alias("_gap"), F.col("word").alias("_gw"), F.col("_n").alias("_gn"))
-    with_gap = with_ids.withColumn("_gap", gap).join(lightest, "_gap", "left")
+    with_gap = idx.join(gaps, "word").join(nearest, "word", "left").join(lightest, "_gap", "left")
     total = F.col("_n") + F.col("_gn")
     apart = -F.col("_n") * F.log(F.col("_n") / total) - F.col("_gn") * F.log(F.col("_gn") / total)
     far = F.when(F.col("_gw").isNotNull(), F.struct(F.round(apart, 10).alias("_r"), F.col("_gw").alias("_o"), apart.alias("_s")))
     chosen = F.least(F.col("_b"), far)
-    return with_gap.select("word", chosen.alias("_c")).select(
+    return with_gap.select("word", chosen.alias("_c")).where(F.col("_c").isNotNull()).select(
         "word", F.col("_c._o").alias("neighbour"), F.col("_c._s").alias("score")
     )
 
