@@ -1,9 +1,10 @@
 """Byte-level BPE: texts to token ids and back, from a table of ranked byte strings.
 
-Documents are taken in batches.  A batch's distinct words go to Spark once, as
-one array, and higher-order functions fold the ranked merges over the bytes of
-each word: every step joins the neighbours of lowest rank.  The words' ids are
-then put back in the order of the documents.  Nothing is shuffled.
+Documents are taken in batches.  A batch's words that its task hasn't met yet
+go to Spark once, as one array, and higher-order functions fold the ranked
+merges over the bytes of each word: every step joins the neighbours of lowest
+rank.  The words' ids are then put back in the order of the documents.  Nothing
+is shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 # How texts split into words in the vocabularies this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bytes of text in one batch: more make fewer repeats of a word, and need more memory.
-BATCH_BYTES = 4_000_000
+# Characters of text in one batch.
+BATCH_CHARS = 4_000_000
+# A task forgets its words once they are this many, or hold this many characters.
+KEPT_WORDS, KEPT_CHARS = 500_000, 10_000_000
 # Longer words are folded with all equal pairs joined in one step.
 SHORT_BYTES = 64
 
@@ -114,45 +117,56 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
 
 
 def _batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather documents into batches: their ids, words per document, place of each word among the distinct ones, and those."""
+    """Gather documents into batches: their ids, words per document, place of each word among the known ones, and the new ones of those.
+
+    ``first`` is the place of the first new word: 0 where the known words start anew.
+    """
     import regex
 
     split = regex.compile(PATTERN).findall
     docs, lengths, places, gathered = [], [], [], 0
-    known = defaultdict(count().__next__)
+    known, first, kept = defaultdict(count().__next__), 0, 0
 
-    def gather() -> pa.RecordBatch:
+    def gather(new: list[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
             pa.array([docs], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int32())), pa.array([b"".join(places)], pa.binary()),
-            pa.array([[w.encode() for w in known]], pa.list_(pa.binary())),
-        ], names=["docs", "lengths", "places", "words"])
+            pa.array([first], pa.int32()), pa.array([[w.encode() for w in new]], pa.list_(pa.binary())),
+        ], names=["docs", "lengths", "places", "first", "words"])
 
     for batch in batches:
-        for first in range(0, batch.num_rows, 500):
-            some = batch.slice(first, 500)
+        for start in range(0, batch.num_rows, 500):
+            some = batch.slice(start, 500)
             for doc, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
                 words = split(text or "")
                 docs.append(doc)
                 lengths.append(len(words))
                 places.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)).tobytes())
                 gathered += len(text or "")
-                if gathered >= BATCH_BYTES:
-                    yield gather()
+                if gathered >= BATCH_CHARS:
+                    new = list(islice(known, first, None))
+                    yield gather(new)
                     docs, lengths, places, gathered = [], [], [], 0
-                    known = defaultdict(count().__next__)
+                    first, kept = len(known), kept + sum(map(len, new))
+                    if first > KEPT_WORDS or kept > KEPT_CHARS:
+                        known, first, kept = defaultdict(count().__next__), 0, 0
     if docs:
-        yield gather()
+        yield gather(list(islice(known, first, None)))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each word of a batch's documents by its ids."""
+    """Replace each word of a batch's documents by its ids; batches come in the order in which their words were met."""
     for batch in batches:
         for row in range(batch.num_rows):
             docs, lengths = (batch.column(c)[row].values for c in ("docs", "lengths"))
             places = np.frombuffer(batch.column("places")[row].as_py(), np.int32)
             codes = batch.column("codes")[row].values
-            begins = codes.offsets.to_numpy() if len(codes) else np.zeros(1, np.int32)
-            ids = codes.values.to_numpy() if len(codes) else np.zeros(0, np.int32)
+            if batch.column("first")[row].as_py() == 0:
+                # Ids of all known words in a row, and where each word's begin.
+                ids, begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
+            if len(codes):
+                offsets = codes.offsets.to_numpy().astype(np.int64)
+                begins = np.concatenate([begins, offsets[1:] - offsets[0] + len(ids)])
+                ids = np.concatenate([ids, codes.values.to_numpy()[offsets[0]:offsets[-1]]])
             ends = np.concatenate([[0], np.cumsum(lengths.to_numpy())])
             for first in range(0, len(docs), 1000):
                 bound = ends[first:first + 1001]
@@ -168,9 +182,9 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(df: DataFrame, id_col: str, text_col: str, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every whole text: ``(id, ids)``, one row per input row; null and empty texts have no ids."""
     batches = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _batches_of_words, "docs array<bigint>, lengths array<int>, places binary, words array<binary>"
+        _batches_of_words, "docs array<bigint>, lengths array<int>, places binary, first int, words array<binary>"
     )
-    coded = batches.select("docs", "lengths", "places", encode_words(F.col("words"), ranks).alias("codes"))
+    coded = batches.select("docs", "lengths", "places", "first", encode_words(F.col("words"), ranks).alias("codes"))
     return coded.mapInArrow(_documents, "id bigint, ids array<int>")
 
 
