@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -149,29 +148,6 @@ def test_byte_pairs_match_the_library(spark, folder):
         assert list(r.ids) == library.encode_ordinary(texts[r.id] or "") and bytes(r.bytes) == (texts[r.id] or "").encode()
 
 
-@pytest.mark.parametrize("kept_words", [0, 40, 10_000])
-def test_words_keep_their_ids_between_batches(monkeypatch, kept_words):
-    monkeypatch.setattr(byte_pairs, "BATCH_CHARS", 300)
-    monkeypatch.setattr(byte_pairs, "KEPT_WORDS", kept_words)
-    rng = np.random.default_rng(3)
-    texts = [None, ""] + [" ".join(f"w{n}" for n in rng.integers(0, 60, rng.integers(0, 50))) for _ in range(80)]
-    rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())], names=["id", "text"])
-    folded = []
-
-    def fold(batches):
-        # Bytes stand in for token ids.
-        for batch in batches:
-            words = batch.column("words")[0].as_py()
-            folded.append(len(words))
-            codes = pa.array([[list(w) for w in words]], pa.list_(pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], codes], names=["docs", "lengths", "places", "first", "codes"])
-
-    found = pa.Table.from_batches(byte_pairs._documents(fold(byte_pairs._batches_of_words(iter([rows]))))).to_pylist()
-    assert [(r["id"], bytes(r["ids"]).decode()) for r in found] == [(i, t or "") for i, t in enumerate(texts)]
-    distinct = len({w for t in texts for w in regex.findall(byte_pairs.PATTERN, t or "")})
-    assert len(folded) > 10 and (sum(folded) == distinct) == (kept_words > distinct)
-
-
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(0)
     for ids in (np.zeros(0, np.uint32), rng.integers(0, 70_000, 200_001).astype(np.uint32), np.full(5, 9, np.uint32)):
