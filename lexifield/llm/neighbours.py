@@ -16,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES = 32
-# A window reaches this many times the radius it answers for: a vector at the radius is inside on 77 % of the lines.
-REACH = 1.2
+LINES = 64
+# A window reaches this many times the radius it answers for: a vector at the radius is inside on 87 % of the lines.
+REACH = 1.5
 # A vector must be inside on so many lines; one at the radius fails with a chance of about 1 in 10, one well within it hardly ever.
-NEEDED = math.floor(LINES * math.erf(REACH / math.sqrt(2)) - 1.28 * math.sqrt(LINES * 0.77 * 0.23))
+NEEDED = math.floor(LINES * math.erf(REACH / math.sqrt(2)) - 1.28 * math.sqrt(LINES * 0.87 * 0.13))
 # The radii tried in turn; no two vectors of length one are further apart than the last.
-RADII = [0.6, 0.85, 1.0, 1.15, 1.3, 1.5, 2.0]
-# Vectors and queries that one task compares, on average; places on a line are 16-bit numbers.
-BLOCK, QUERY_BLOCK = 16_000, 1000
+RADII = [1.0, 1.15, 1.25, 1.35, 1.5, 2.0]
+# Each sorted line is cut into so many equal runs, and windows hold whole runs: a vector's place on a line is then one byte.
+RUNS = 256
+# Vectors and queries that one task compares, on average.
+BLOCK, QUERY_BLOCK = 16_000, 2000
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
@@ -39,33 +41,40 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     rest = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", vectors, vectors) / largest**2))
     lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
     projected = (vectors / largest) @ lines[:-1] + rest[:, None] * lines[-1]
-    along = np.ascontiguousarray(np.sort(projected, axis=0).T)
-    # Each vector's place on each sorted line: a window of places holds it or not, which is quick to test for all.
-    places = np.argsort(np.argsort(projected, axis=0, kind="stable"), axis=0).T.astype(np.uint16, order="C")
+    across = np.ascontiguousarray(projected.T)
+    sorting = np.argsort(across, axis=1)
+    along = np.take_along_axis(across, sorting, axis=1)
+    # The run that holds each vector on each sorted line: a window holds it or not, which is quick to test for all.
+    runs = np.empty(across.shape, np.uint8)
+    np.put_along_axis(runs, sorting, (np.arange(len(ids)) * RUNS // len(ids)).astype(np.uint8)[None], axis=1)
     # Where each query's window begins and ends on each line, for every radius.
     lengths = np.sqrt(np.einsum("ij,ij->i", queries, queries))
     centres = (queries / lengths[:, None]) @ lines[:-1]
     lows, highs = (np.array([[np.searchsorted(a, c + way * REACH * r, side) for a, c in zip(along, centres.T)] for r in RADII])
                    for way, side in ((-1, "left"), (1, "right")))
-    found = []
+    first = np.minimum(lows * RUNS // len(ids), RUNS - 1)
+    further = np.maximum((highs - 1) * RUNS // len(ids) - first, 0).astype(np.uint8)
+    first = first.astype(np.uint8)
+    found, offset, inside = [], np.empty_like(runs), np.empty(runs.shape, bool)
     for q, (query, query_id, length) in enumerate(zip(queries, query_ids, lengths)):
-        seen, scores = np.zeros(len(ids), bool), np.full(len(ids), -np.inf)
-        for radius, low, high in zip(RADII, lows[:, :, q], highs[:, :, q]):
-            # Places below the window wrap around to large numbers.
-            inside = places - low[:, None].astype(np.uint16) < (high - low)[:, None].astype(np.uint16)
-            hits = np.add.reduce(inside, axis=0, dtype=np.uint8)
+        # Vectors compared in full, each once, and their inner products; the query itself never counts.
+        unseen = ids != query_id
+        near, scores, kth = np.zeros(0, np.int64), np.zeros(0), -np.inf
+        for radius, low, more in zip(RADII, first[:, :, q], further[:, :, q]):
+            # Runs below the window wrap around to large numbers.
+            np.less_equal(np.subtract(runs, low[:, None], out=offset), more[:, None], out=inside)
+            hits = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
             # The last radius reaches every vector.
-            new = np.flatnonzero((hits >= (NEEDED if radius < RADII[-1] else 0)) & ~seen)
-            seen[new] = True
-            scores[new] = np.einsum("ij,j->i", vectors[new], query)
-            scores[new[ids[new] == query_id]] = -np.inf
-            if seen.sum() > k:
+            new = np.flatnonzero((hits >= (NEEDED if radius < RADII[-1] else 0)) & unseen)
+            unseen[new] = False
+            near, scores = np.append(near, new), np.append(scores, np.einsum("ij,j->i", vectors[new], query))
+            if len(near) >= k:
                 kth = np.partition(scores, -k)[-k]
-                if kth > -np.inf and math.sqrt(max(0, 2 - 2 * kth / (length * largest))) <= radius:
+                if math.sqrt(max(0, 2 - 2 * kth / (length * largest))) <= radius:
                     break
-        candidates = np.flatnonzero(scores > -np.inf)
-        best = candidates[np.lexsort((ids[candidates], -scores[candidates]))][:k]
-        found.append((ids[best], scores[best]))
+        near, scores = near[scores >= kth], scores[scores >= kth]
+        best = np.lexsort((ids[near], -scores))[:k]
+        found.append((ids[near[best]], scores[best]))
     return found
 
 
