@@ -12,6 +12,7 @@ from lexifield.operators.ranking import rank_by_number
 from lexifield.operators.records import assemble_records, duplicate_records, empty_record_ends, field_preview, write_typed_reviews
 from lexifield.operators.records import typed_reviews as typed
 from lexifield.operators.sampling import sample_rows
+from lexifield.operators.text_classes import fit_text_classes, predict_text_classes
 from lexifield.plans.profiles import MIN_COUNT, SCORE_DECIMALS
 from lexifield.sources.sinks import write_table
 from lexifield.sources.tables import read_table, work_dir
@@ -89,6 +90,26 @@ def rating_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_by_rating(rated_texts(_records(spark, tables_dir)))
 
 
+# One in so many rated records is held out to measure the rating model.
+HELD_OUT = 7
+
+
+def review_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star ratings predicted from texts that the model hasn't seen: ``(file_name, first_line_no, rating, predicted)``.
+
+    The model is learned from all other rated records and written to a fresh
+    work folder, where ``predict_text_classes`` can read it for new reviews.
+    """
+    key, digest = ["file_name", "first_line_no"], F.sha2("text", 256).alias("_digest")
+    texts = materialise(rated_texts(_records(spark, tables_dir)))
+    held_out = texts.where(F.col("first_line_no") % HELD_OUT == 0)
+    others = texts.where(F.col("first_line_no") % HELD_OUT != 0).select("text", F.col("rating").alias("label"), digest)
+    path = f"{work_dir(spark, 'rating-model')}/words"
+    write_table(fit_text_classes(others.join(held_out.select(digest), "_digest", "left_anti"), RATINGS), path)
+    predicted = predict_text_classes(held_out, [*key, "rating"], spark.read.parquet(path), RATINGS)
+    return predicted.select(*key, "rating", "predicted")
+
+
 def product_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten words that most set each product's reviews apart: ``(product_id, rank, word, n, score)``."""
     field = lambda key: F.try_element_at("fields", F.lit(key))

@@ -22,6 +22,7 @@ from lexifield.operators.divergence import (
     pairwise_js,
     shared_js,
 )
+from lexifield.operators.scaling import word_map
 from lexifield.operators.vectors import build_dictionary, sparse_vectors
 from lexifield.sources.sinks import export_similarity_model, write_table
 from lexifield.sources.tables import read_table, work_dir
@@ -159,6 +160,12 @@ def triple_word_clusters(spark: SparkSession, tables_dir: str, clusters: int = 3
     return divergence_clusters(cells, start, clusters)
 
 
+def noun_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nouns on a flat map, for plotting, those used with similar verbs close together: ``(word, mass, x, y)``."""
+    cells = cells_of(spark, tables_dir)
+    return word_map(dist_of(cells), mass_of(cells))
+
+
 # ---- geometry -----------------------------------------------------------------------------------
 
 
