@@ -18,6 +18,7 @@ from lexifield.operators.counting import capped_words, corpus_summary, frequent_
 from lexifield.operators.divergence import background_distribution, context_distribution, context_drift, kl_scores, materialise
 from lexifield.operators.divergence import pair_statistics as attach_statistics
 from lexifield.operators.ranking import rank_by_number
+from lexifield.operators.sentence_index import sentences_with_terms, write_sentence_index
 from lexifield.operators.spelling import spelling_candidates as match_spellings
 from lexifield.plans.profiles import DOC_KEY, MIN_COUNT, FilteredProfile, PlainProfile
 from lexifield.sources.dump import review_docs as extract_docs
@@ -84,6 +85,17 @@ def search_review_sentences(spark: SparkSession, tables_dir: str, terms: tuple[s
     return search_sentences(review_sentences(spark, tables_dir), list(terms))
 
 
+def indexed_sentence_search(spark: SparkSession, tables_dir: str, terms: tuple[str, ...] = ("first", "well")) -> DataFrame:
+    """The rows of ``search_review_sentences`` by way of a stored index, which later searches can use again.
+
+    The sentences are stored once; each search then reads only the files that
+    may hold all its terms.
+    """
+    path = work_dir(spark, "sentence-index")
+    write_sentence_index(review_sentences(spark, tables_dir), path)
+    return search_sentences(sentences_with_terms(spark, path, terms), list(terms))
+
+
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case runs of ASCII letters per doc: ``(file_name, line_no, tokens)``."""
     return PlainProfile(_lines(spark, tables_dir)).tokens
