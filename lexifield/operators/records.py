@@ -66,11 +66,13 @@ def empty_record_ends(lines: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Groups of records with equal fields: ``(file_name, first_line_no, copies)``.
 
-    Maps cannot be grouped, so a record is keyed by its sorted entries.
+    Maps cannot be grouped, so a record is keyed by its sorted entries; their
+    SHA-256 digest stands for them, so that no text is shuffled or compared.
     """
-    keyed = records.withColumn("_entries", F.array_sort(F.map_entries("fields")))
+    entries = F.to_json(F.array_sort(F.map_entries("fields")))
     return (
-        keyed.groupBy("_entries")
+        records.select("file_name", "first_line_no", F.sha2(entries, 256).alias("_digest"))
+        .groupBy("_digest")
         .agg(F.min(F.struct("file_name", "first_line_no")).alias("_first"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("_first.file_name", "_first.first_line_no", "copies")
