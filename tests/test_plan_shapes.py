@@ -1,7 +1,9 @@
 """Physical plans: no row-at-a-time Python, filters and columns pushed to the scan."""
 
 import os
+import re
 
+from lexifield.operators.divergence import nearest_neighbours
 from lexifield.plans import reviews, similarity, triples
 
 
@@ -21,3 +23,16 @@ def test_scan_reads_only_needed_columns(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.001")
     text = plan(triples.triple_counts(spark, folder))
     assert "ReadSchema: struct<line_no:bigint,value:string>" in text or "ReadSchema: struct<value:string>" in text
+
+
+def shuffled_by(df):
+    """The columns of every hash shuffle."""
+    found = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan(df))
+    return [tuple(re.sub(r"#\d+L?", "", keys).split(", ")) for keys in found]
+
+
+def test_nearest_neighbours_shuffle_no_pair_of_words(spark):
+    dist = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 0.5), ("b", "y", 0.5), ("c", "z", 1.0)], "word string, context string, p double")
+    found = nearest_neighbours(dist)
+    assert ("word_a", "word_b") not in shuffled_by(found) and ("word",) not in shuffled_by(found)
+    assert {r.word: r.neighbour for r in found.collect()} == {"a": "b", "b": "a", "c": "a"}
