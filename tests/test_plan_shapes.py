@@ -3,6 +3,7 @@
 import os
 import re
 
+from lexifield.operators.cooccurrence import document_pairs, sentence_weights
 from lexifield.operators.divergence import nearest_neighbours
 from lexifield.plans import reviews, similarity, triples
 
@@ -31,6 +32,13 @@ def shuffled_by(df):
     return [tuple(re.sub(r"#\d+L?", "", keys).split(", ")) for keys in found]
 
 
+def test_pairs_in_a_group_are_summed_before_any_shuffle(spark):
+    tokens = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["b", "c"])], "doc long, tokens array<string>")
+    words = spark.createDataFrame([("a",), ("b",), ("c",)], "word string")
+    for cells in (document_pairs(tokens, ["doc"], words), sentence_weights(tokens, ["doc"], words)[0]):
+        assert ("word", "context") not in shuffled_by(cells)
+
+
 def test_nearest_neighbours_shuffle_no_pair_of_words(spark):
     dist = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 0.5), ("b", "y", 0.5), ("c", "z", 1.0)], "word string, context string, p double")
     found = nearest_neighbours(dist)
