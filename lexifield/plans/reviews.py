@@ -178,7 +178,8 @@ def review_head_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per doc: its first word with each later different word and the repeat count."""
     from lexifield.operators.cooccurrence import head_pair_stream
 
-    p = PlainProfile(_lines(spark, tables_dir))
+    # Texts are dealt out by document before they are paired: its pairs are then counted where they are made, and none is shuffled.
+    p = PlainProfile(docs=extract_docs(_lines(spark, tables_dir)).repartition(*DOC_KEY))
     return pair_counts(head_pair_stream(p.tokens, DOC_KEY), DOC_KEY)
 
 

@@ -44,3 +44,8 @@ def test_nearest_neighbours_shuffle_no_pair_of_words(spark):
     found = nearest_neighbours(dist)
     assert ("word_a", "word_b") not in shuffled_by(found) and ("word",) not in shuffled_by(found)
     assert {r.word: r.neighbour for r in found.collect()} == {"a": "b", "b": "a", "c": "a"}
+
+
+def test_head_pairs_are_counted_where_they_are_made(spark, tables_root):
+    found = shuffled_by(reviews.review_head_pairs(spark, os.path.join(tables_root, "sf0.001")))
+    assert set(found) == {("file_name", "line_no")}
