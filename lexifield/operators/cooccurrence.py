@@ -179,10 +179,12 @@ def _summing(cells: int, known: int, shares: bool) -> Callable[[Iterator[pa.Reco
 
 def _merged(rows: pa.Table) -> pa.Table:
     """The cells of one word, added up over the tasks that found some."""
-    contexts, which = np.unique(np.concatenate([c.flatten().to_numpy() for c in rows["contexts"].chunks]), return_inverse=True)
-    total = lambda name: np.bincount(which, np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]))
-    word = np.full(len(contexts), rows["word"][0].as_py(), np.int32)
-    return pa.table({"word": word, "context": contexts, "there": total("there"), "back": total("back")})
+    flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks])
+    contexts = flat("contexts")
+    there, back = (np.bincount(contexts, flat(name)) for name in ("there", "back"))
+    full = np.flatnonzero(there)
+    word = np.full(len(full), rows["word"][0].as_py(), np.int32)
+    return pa.table({"word": word, "context": full.astype(np.int32), "there": there[full], "back": back[full]})
 
 
 def group_pairs(tokens: DataFrame, group: Sequence[str], vocabulary: DataFrame, shares: bool) -> DataFrame:
@@ -196,7 +198,7 @@ def group_pairs(tokens: DataFrame, group: Sequence[str], vocabulary: DataFrame,
     from lexifield.operators.divergence import materialise
 
     ids = materialise(_numbered(vocabulary))
-    cells, tasks = WORDS_PER_BLOCK**2, 4 * tokens.sparkSession.sparkContext.defaultParallelism
+    cells, tasks = WORDS_PER_BLOCK**2, tokens.sparkSession.sparkContext.defaultParallelism
     # Dealt out before they are collected: a group is then put together once, in the task that keeps it.
     found = explode_words(tokens, group, F.col("tokens")).join(ids, "word").select(*group, "wid").repartition(*group)
     packed = found.groupBy(*group).agg(F.collect_list("wid").alias("words")).select(F.xxhash64(*group).alias("at"), "words")
