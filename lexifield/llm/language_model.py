@@ -2,14 +2,15 @@
 
 An n-gram's bytes are packed into one number, a hash without collisions.
 Tasks count the n-grams of the highest order in all texts; the lower orders
-follow from their distinct n-grams.  The model itself is sorted arrays of
-those numbers with a log-probability each, looked up by binary search.
+follow from their distinct n-grams.  Spark also works out the probability of
+every n-gram seen.  Tasks get the commonest of them as sorted arrays, looked up
+by binary search; texts meet the rest, if there are more, in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from lexifield.llm.text_arrays import SPACES, text_groups
 from lexifield.operators.divergence import materialise
 
 ORDER = 5
-# An n-gram stays in the model if it makes up at least one in this many of its order, so no order holds more than this.
+# N-grams of each order that tasks hold in memory.
 MOST = 1 << 20
 # N-grams a task counts together before it hands them on.
 GATHERED = 3_000_000
@@ -97,15 +98,19 @@ def gram_counts(df: DataFrame, text_col: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per order, from 1 up: sorted n-grams with their log-probability, and sorted contexts with the log of what they leave to shorter ones."""
+    """Per order, from 1 up: sorted n-grams with their log-probability, and sorted contexts with the log of what they leave to shorter ones.
+
+    ``whole`` says that these are all n-grams; otherwise they are the commonest.
+    """
 
     grams: list[np.ndarray]
     logs: list[np.ndarray]
     contexts: list[np.ndarray]
     left: list[np.ndarray]
+    whole: bool
 
     def log_probability(self, grams: np.ndarray, size: int = ORDER) -> np.ndarray:
-        """Natural log of the probability of each n-gram's last byte after the others."""
+        """Natural log of the probability of each n-gram's last byte after the others, by a ``whole`` model."""
         result = np.zeros(len(grams))
         open_, rest = np.arange(len(grams)), grams
         for at in range(size - 1, -1, -1):
@@ -118,13 +123,18 @@ class LanguageModel:
         result[open_] -= np.log(256)
         return result
 
-    def surprise(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per text of a group: the mean negative log-probability of its bytes, whose exponential is the perplexity; NaN if it is too short."""
+    def told(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Per text of a group: how many n-grams it has, the sum of their log-probabilities, and those left out of it, which the model lacks."""
         grams, texts = packed_grams(data, offsets)
         rows = len(offsets) - 1
-        held = np.bincount(texts, minlength=rows)
-        total = np.bincount(texts, self.log_probability(grams), minlength=rows)
-        return np.where(held > 0, -total / np.maximum(held, 1), np.nan)
+        if self.whole:
+            logs, lacking = self.log_probability(grams), np.zeros(len(grams), bool)
+        else:
+            found, place = _found(self.grams[-1], grams)
+            logs, lacking = np.zeros(len(grams)), ~found
+            logs[found] = self.logs[-1][place[found]]
+        ends = np.append(0, np.cumsum(np.bincount(texts[lacking], minlength=rows)))
+        return np.bincount(texts, minlength=rows), np.bincount(texts, logs, minlength=rows), pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(grams[lacking]))
 
 
 def _found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,43 +144,69 @@ def _found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     return sorted_keys[place] == keys, place
 
 
-def train(df: DataFrame, text_col: str) -> LanguageModel:
-    """The model of all texts of ``df``; without texts every byte is equally likely.
+def probabilities(counts: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Every n-gram seen, a table ``(gram, n, p)`` for each order, and ``(size, context, top, left)``, from ``gram_counts``.
 
     An n-gram seen in ``n`` of its context's ``N`` places has the probability
     ``(n - D) / N`` plus what the context leaves, times the probability after a
     context shorter by a byte.  ``D`` depends on ``n`` and follows from how
-    many n-grams were seen one to four times.  N-grams seen once, and those
-    rarer than one in ``MOST``, are left to the shorter context too: so a text
-    can't vouch for itself, and the arrays have a bounded size.
+    many n-grams were seen one to four times.  N-grams seen once are left to
+    the shorter context too, so that a text can't vouch for itself.  ``top`` is
+    the ``n`` of a context's commonest n-gram.
     """
-    counts = materialise(gram_counts(df, text_col))
     seen = lambda k: F.count_if(F.col("n") == k).alias(f"n{k}")
-    facts = counts.groupBy("size").agg(F.sum("n").alias("all"), *map(seen, range(1, 5)))
+    facts = counts.groupBy("size").agg(*map(seen, range(1, 5)))
     y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
     usual = [k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}") for k in (1, 2, 3)]
     discount = [F.when(d.isNull(), small).when(d > 0, d).otherwise(0.0).alias(f"d{k}") for k, (d, small) in enumerate(zip(usual, SMALL_CORPUS), 1)]
-    taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    taken = F.when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
     # One row per order.
-    weighed = counts.join(F.broadcast(facts.select("size", "all", *discount)), "size").select(
-        "size", "gram", "n", F.shiftright("gram", 8).alias("context"), F.when((F.col("n") > 1) & (F.col("n") * MOST >= F.col("all")), F.col("n") - taken).alias("part"))
-    contexts = weighed.groupBy("size", "context").agg(F.sum("n").alias("places"), F.sum("part").alias("kept")).where("kept IS NOT NULL")
-    # At most MOST rows an order in each.
-    parts = weighed.where("part IS NOT NULL").select("size", "gram", "part").toArrow()
-    contexts = contexts.toArrow()
-    model = LanguageModel([], [], [], [])
+    weighed = counts.join(F.broadcast(facts.select("size", *discount)), "size").select(
+        "size", "gram", "n", F.shiftright("gram", 8).alias("context"), F.when(F.col("n") > 1, F.col("n") - taken).otherwise(0.0).alias("part"))
+    # A context whose places are all kept undiscounted leaves next to nothing.
+    contexts = materialise(weighed.groupBy("size", "context").agg(F.sum("n").alias("places"), F.sum("part").alias("kept"), F.max("n").alias("top")).select(
+        "size", "context", "places", "top", F.greatest(1 - F.col("kept") / F.col("places"), F.lit(1e-9)).alias("left")))
+    levels = []
     for size in range(1, ORDER + 1):
-        some = [c.to_numpy() for c in contexts.filter(pa.compute.equal(contexts["size"], size)).columns[1:]]
-        order = np.argsort(some[0])
-        keys, places, kept = (c[order] for c in some)
-        # A context whose places are all kept undiscounted leaves next to nothing.
-        model.contexts.append(keys)
-        model.left.append(np.log(np.maximum(1 - kept / places, 1e-9)))
-        gram, part = (c.to_numpy() for c in parts.filter(pa.compute.equal(parts["size"], size)).columns[1:])
-        order = np.argsort(gram)
-        gram, part = gram[order], part[order]
-        _, place = _found(keys, gram >> 8)
-        shorter = model.log_probability(gram & ((1 << 8 * (size - 1)) - 1), size - 1)
-        model.grams.append(gram)
-        model.logs.append(np.log(part / places[place] + np.exp(model.left[-1][place] + shorter)) if len(gram) else part)
-    return model
+        own = weighed.where(F.col("size") == size).join(contexts.where(F.col("size") == size).drop("size"), "context")
+        after = F.lit(1 / 256)
+        if levels:
+            own = own.withColumn("_end", F.col("gram").bitwiseAND((1 << 8 * (size - 1)) - 1))
+            own, after = own.join(levels[-1].select(F.col("gram").alias("_end"), F.col("p").alias("_after")), "_end"), F.col("_after")
+        levels.append(materialise(own.select("gram", "n", (F.col("part") / F.col("places") + F.col("left") * after).alias("p"))))
+    return levels, contexts.drop("places")
+
+
+def train_with_rest(df: DataFrame, text_col: str) -> tuple[LanguageModel, DataFrame]:
+    """The model of all texts of ``df``, and ``(gram, log)`` of the longest n-grams seen in them that it has no room for.
+
+    Each order keeps its commonest n-grams, ``MOST`` at most.  Without texts
+    every byte is equally likely.
+    """
+    counts = materialise(gram_counts(df, text_col))
+    levels, contexts = probabilities(counts)
+    # How many n-grams have a count of so many binary digits: a few rows for each order.
+    digits = F.length(F.bin("n"))
+    held = counts.where("n > 1").groupBy("size", digits.alias("digits")).count().orderBy(F.desc("digits")).collect()
+    model, whole = LanguageModel([], [], [], [], False), True
+    for size, level in enumerate(levels, 1):
+        room, least = MOST, 2
+        for row in held:
+            if row["size"] == size:
+                room -= row["count"]
+                if room < 0:
+                    least, whole = 1 << row["digits"], False
+                    break
+        # At most MOST rows in each.
+        gram, log = (c.to_numpy() for c in level.where(F.col("n") >= least).select("gram", F.log("p")).toArrow().columns)
+        context, left = (c.to_numpy() for c in contexts.where((F.col("size") == size) & (F.col("top") >= least)).select("context", F.log("left")).toArrow().columns)
+        for values, keys, into, under in ((log, gram, model.logs, model.grams), (left, context, model.left, model.contexts)):
+            order = np.argsort(keys)
+            into.append(values[order])
+            under.append(keys[order])
+    return replace(model, whole=whole), levels[-1].where(F.col("n") < least).select("gram", F.log("p").alias("log"))
+
+
+def train(df: DataFrame, text_col: str) -> LanguageModel:
+    """The model of ``train_with_rest`` alone."""
+    return train_with_rest(df, text_col)[0]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexifield.llm.language_model import LanguageModel, train
+from lexifield.llm.language_model import train_with_rest
 from lexifield.llm.text_arrays import SPACES, piece_hashes, text_groups, word_hashes, mixed
 from lexifield.operators.divergence import materialise
 
@@ -78,18 +78,29 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [np.diff(begins), np.diff(chars[offsets]), np.diff(symbols[offsets]), repeated_lines(data, offsets, spoken), repeated_words(words, begins)]
 
 
-def measured(df: DataFrame, id_col: str, text_col: str, lang_col: str, model: LanguageModel) -> DataFrame:
+def measured(df: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """``(id, lang, *COUNTS, surprise)`` of every whole text; ``surprise`` is the log of its perplexity, null for a few bytes."""
+    model, rest = train_with_rest(df, text_col)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_groups(batch.column(2)):
+            for first, data, offsets in text_groups(batch.column(3)):
                 rows = len(offsets) - 1
                 found = [pa.array(c, pa.int64()) for c in text_counts(data, offsets)]
-                surprise = pa.array(model.surprise(data, offsets), from_pandas=True)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, rows) for c in (0, 1)), *found, surprise], names=["id", "lang", *COUNTS, "surprise"])
-
-    rows = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id bigint, lang string, {', '.join(f'{c} bigint' for c in COUNTS)}, surprise double")
+                held, total, lacking = model.told(data, offsets)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, rows) for c in (0, 1, 2)), *found, pa.array(held), pa.array(total), lacking],
+                                                 names=["row", "id", "lang", *COUNTS, "held", "total", "lacking"])
+
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    told = materialise(rows.mapInArrow(run, f"row bigint, id bigint, lang string, {', '.join(f'{c} bigint' for c in COUNTS)}, held bigint, total double, lacking array<bigint>"))
+    total = F.col("total")
+    if not model.whole:
+        # None of these n-grams is common, so no task gets many rows of one.
+        more = told.select("row", F.explode("lacking").alias("gram")).join(rest, "gram").groupBy("row").agg(F.sum("log").alias("more"))
+        told, total = told.drop("lacking").join(more, "row", "left"), total + F.coalesce("more", F.lit(0.0))
+    surprise = F.when(F.col("held") > 0, -total / F.col("held"))
+    found = told.select("id", "lang", *COUNTS, surprise.alias("surprise"))
+    return found if model.whole else materialise(found)
 
 
 def judged(df: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
@@ -103,9 +114,8 @@ def judged(df: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFram
     text, which fails; texts without a language have a band of their own;
     repeated rows are judged alike.
     """
-    model = train(df, text_col)
     short = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    found = materialise(measured(df, id_col, text_col, lang_col, model).withColumn("base_failed", short))
+    found = measured(df, id_col, text_col, lang_col).withColumn("base_failed", short)
     quarter = lambda q: F.percentile_approx("surprise", F.lit(q), F.lit(1000))
     bands = found.where("NOT base_failed").groupBy(F.col("lang").alias("of")).agg(quarter(0.25).alias("low"), quarter(0.75).alias("high"))
     width = FENCE * F.greatest(F.col("high") - F.col("low"), 1 / F.sqrt(F.greatest("word_chars", F.lit(1))))

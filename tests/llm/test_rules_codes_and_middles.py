@@ -96,6 +96,21 @@ def test_language_model_is_modified_kneser_ney(spark):
     assert math.isclose(np.exp(model.log_probability(after)).sum(), 1, rel_tol=1e-6)
 
 
+def test_rare_ngrams_count_however_few_fit_in_memory(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = made_up_texts(4, 60) + [" ".join(rng.choices(["sea", "season", "tea", "été", "team"], k=30)) for _ in range(40)]
+    texts += texts[-3:]
+    judge = lambda: {r.id: r for r in text_rules.judged(documents(spark, texts), "doc_id", "text", "lang").collect()}
+    whole = judge()
+    monkeypatch.setattr(language_model, "MOST", 40)
+    cut = judge()
+    assert len(cut) == len(whole) == len(texts)
+    for i, row in whole.items():
+        assert cut[i].kept == row.kept
+        assert (cut[i].surprise is None) == (row.surprise is None)
+        assert row.surprise is None or math.isclose(cut[i].surprise, row.surprise, rel_tol=1e-9)
+
+
 def test_rules_reject_noise_and_keep_prose(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices(["th", "er", "an", "o", "ing", "st", "e"], k=rng.randrange(1, 4))) for _ in range(400)]
