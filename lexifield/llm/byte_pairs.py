@@ -1,9 +1,9 @@
 """Byte-level BPE: texts to token ids and back, from a table of ranked byte strings.
 
-Documents are taken in batches.  A batch's distinct words go to Spark once, as
-one array, and higher-order functions fold the ranked merges over the bytes of
-each word: every step joins the neighbours of lowest rank.  The words' ids are
-then put back in the order of the documents.  Nothing is shuffled.
+Documents are taken in batches.  The distinct words of a batch are encoded
+together: every step joins the neighbours of lowest rank in all words at once.
+The words' ids are then put back in the order of the documents.  Nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import count
 
 import numpy as np
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text in one batch: more make fewer repeats of a word, and need more memory.
 BATCH_BYTES = 4_000_000
-# Longer words are folded with all equal pairs joined in one step.
-SHORT_BYTES = 64
+# Longer words are encoded one by one, with a heap of their pairs.
+SHORT_BYTES = 500
+# Bytes of words that are encoded at once.
+BYTES_AT_ONCE = 1 << 18
+# The key of neighbours that don't join.
+NEVER = 1 << 62
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -32,12 +37,13 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in lines)}
 
 
-def merge_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
+def merge_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of tokens that join to a token, as ``(shift, table)``.
 
     The pair ``(a, b)`` is looked up at ``table[shift[a] + b]``, which holds
-    ``a * 65536 + rank`` if they join.  Rows of the sparse matrix are slid over
-    each other until no two of their entries meet.
+    ``a * 2**32 + rank`` if they join.  Rows of the sparse matrix are slid over
+    each other until no two of their entries meet.  The last ``shift`` is that
+    of a filler, which joins nothing.
     """
     rows = defaultdict(dict)
     for token, rank in ranks.items():
@@ -47,7 +53,7 @@ def merge_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
                 rows[a][b] = rank
     size = max(ranks.values()) + 1
     shifts = 8 * size
-    table, shift = np.zeros(shifts + size, np.int64), [0] * size
+    table, shift = np.full(shifts + size + 1, -1), np.zeros(size + 1, np.int64)
     taken = np.zeros(shifts + size, bool)
     for a, row in sorted(rows.items(), key=lambda r: (-len(r[1]), r[0])):
         # All shifts are tried at once: one is free if none of the row's places is taken.
@@ -59,119 +65,146 @@ def merge_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
             raise ValueError("the vocabulary has too many joining pairs for its table")
         places = shift[a] + np.fromiter(row, np.int64)
         taken[places] = True
-        table[places] = [(a << 16) + rank for rank in row.values()]
-    return shift, table[:max(1, len(table) - int(np.argmax(taken[::-1])))].tolist()
-
-
-def _literal(values: list[int], kind: str) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
-
-
-def _let(value: Column, use) -> Column:
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of each word in an array of binary words: ``array<array<int>>``."""
-    shift, table = (_literal(values, "bigint") for values in merge_table(ranks))
-    of_byte = _literal([ranks[bytes([b])] for b in range(256)], "bigint")
-
-    def joins(ids):
-        # The rank at which each id joins the next; 65536 or more, or null, where they don't.
-        return F.transform(ids, lambda a, i: F.get(table, (F.get(shift, a.cast("int")) + F.get(ids, i + 1)).cast("int")).bitwiseXOR(F.shiftleft(a, 16)))
-
-    def lowest(ids, join):
-        """``join(rank, place)`` for the lowest-ranked neighbours, the first of them if several; null if none join."""
-        return _let(joins(ids), lambda found: _let(F.array_min(found), lambda rank: F.when(
-            rank < 65536, join(rank, F.array_position(found, rank).cast("int")))))
-
-    def fold(ids, join):
-        # A fold has as many steps as it could need; once nothing joins, the rest are skipped.
-        state = F.struct(ids.alias("ids"), F.lit(True).alias("open"))
-
-        def step(s, _):
-            joined = lowest(s["ids"], lambda rank, place: join(s["ids"], rank, place))
-            return F.when(s["open"], _let(joined, lambda j: F.struct(F.coalesce(j, s["ids"]).alias("ids"), j.isNotNull().alias("open")))).otherwise(s)
-
-        return F.aggregate(F.sequence(F.lit(1), F.size(ids)), state, step, lambda s: s["ids"].cast("array<int>"))
-
-    def join_first(ids, rank, place):
-        return F.concat(F.slice(ids, F.lit(1), place - 1), F.array(rank), F.slice(ids, place + 2, F.size(ids)))
-
-    def join_all(ids, rank, place):
-        # With a character for each id, replacing a pair in a string joins all its places from the left.
-        char = lambda i: F.decode(F.unhex(F.lpad(F.hex(i + 1), 4, "0")), "UTF-16BE")
-        text = F.array_join(F.transform(ids, char), "")
-        pair = F.concat(char(F.get(ids, place - 1)), char(F.get(ids, place)))
-        return F.transform(F.split(F.replace(text, pair, char(rank)), ""), lambda c: F.ascii(c).cast("bigint") - 1)
-
-    def encode(word):
-        # In this character set each byte is one character, whose code is the byte.
-        ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: F.get(of_byte, F.ascii(c)))
-        return _let(ids, lambda s: F.when(F.octet_length(word) <= SHORT_BYTES, fold(s, join_first)).otherwise(fold(s, join_all)))
-
-    return F.transform(words, encode)
-
-
-def _batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather documents into batches: their ids, words per document, place of each word among the distinct ones, and those."""
-    import regex
-
-    split = regex.compile(PATTERN).findall
-    docs, lengths, places, gathered = [], [], [], 0
-    known = defaultdict(count().__next__)
-
-    def gather() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array([docs], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int32())), pa.array([b"".join(places)], pa.binary()),
-            pa.array([[w.encode() for w in known]], pa.list_(pa.binary())),
-        ], names=["docs", "lengths", "places", "words"])
-
-    for batch in batches:
-        for first in range(0, batch.num_rows, 500):
-            some = batch.slice(first, 500)
-            for doc, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
-                words = split(text or "")
-                docs.append(doc)
-                lengths.append(len(words))
-                places.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)).tobytes())
-                gathered += len(text or "")
-                if gathered >= BATCH_BYTES:
-                    yield gather()
-                    docs, lengths, places, gathered = [], [], [], 0
-                    known = defaultdict(count().__next__)
-    if docs:
-        yield gather()
-
-
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each word of a batch's documents by its ids."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            docs, lengths = (batch.column(c)[row].values for c in ("docs", "lengths"))
-            places = np.frombuffer(batch.column("places")[row].as_py(), np.int32)
-            codes = batch.column("codes")[row].values
-            begins = codes.offsets.to_numpy() if len(codes) else np.zeros(1, np.int32)
-            ids = codes.values.to_numpy() if len(codes) else np.zeros(0, np.int32)
-            ends = np.concatenate([[0], np.cumsum(lengths.to_numpy())])
-            for first in range(0, len(docs), 1000):
-                bound = ends[first:first + 1001]
-                some = places[bound[0]:bound[-1]]
-                sizes = begins[some + 1] - begins[some]
-                upto = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-                at = np.arange(upto[-1]) + np.repeat(begins[some] - upto[:-1], sizes)
-                yield pa.RecordBatch.from_arrays([
-                    docs.slice(first, 1000), pa.ListArray.from_arrays(pa.array(upto[bound - bound[0]], pa.int32()), pa.array(ids[at], pa.int32()))
-                ], names=["id", "ids"])
+        table[places] = [(a << 32) + rank for rank in row.values()]
+    return shift, table[:shift.max() + size + 1].copy()
+
+
+def _join_columns(ids: np.ndarray, shift: np.ndarray, table: np.ndarray) -> None:
+    """Join the ids of words, one word per column, until no neighbours join; freed places get the filler.
+
+    The last row must hold the filler.
+    """
+    length, words = ids.shape
+    filler = len(shift) - 1
+
+    def keys_of(a, b, place):
+        # Ordered by rank, then by place.
+        found = table[shift[a] + b]
+        return np.where(found >> 32 == a, (found & 0xFFFFFFFF) * length + place, NEVER)
+
+    place = np.arange(length)[:, None]
+    # The first id follows place -1, which is the last row.
+    after, before = np.repeat(place + 1, words, axis=1), np.repeat(place - 1, words, axis=1)
+    keys = np.full(ids.shape, NEVER)
+    keys[:-1] = keys_of(ids[:-1], ids[1:], place[:-1])
+    open_ = np.arange(words)
+    while len(open_):
+        low = keys[:, open_].min(axis=0)
+        open_, low = open_[low < NEVER], low[low < NEVER]
+        rank, at = np.divmod(low, length)
+        right, prior = after[at, open_], before[at, open_]
+        beyond = after[right, open_]
+        ids[at, open_], ids[right, open_] = rank, filler
+        after[at, open_], before[beyond, open_] = beyond, at
+        keys[right, open_] = NEVER
+        keys[at, open_] = keys_of(rank, ids[beyond, open_], at)
+        keys[prior, open_] = keys_of(ids[prior, open_], rank, prior)
+
+
+def _join_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one long word, in time that hardly grows faster than its length."""
+    size = len(word)
+    after, before = list(range(1, size + 2)), list(range(-1, size))
+    rank_at = [ranks.get(word[i:i + 2]) for i in range(size - 1)] + [None]
+    heap = [(rank, i) for i, rank in enumerate(rank_at) if rank is not None]
+    heapify(heap)
+    while heap:
+        rank, at = heappop(heap)
+        if rank_at[at] != rank:
+            continue
+        right = after[at]
+        after[at], before[after[right]], rank_at[right] = after[right], at, None
+        for i in (before[at], at):
+            if i >= 0:
+                rank_at[i] = ranks.get(word[i:after[after[i]]]) if after[i] < size else None
+                if rank_at[i] is not None:
+                    heappush(heap, (rank_at[i], i))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at:after[at]]])
+        at = after[at]
+    return ids
+
+
+def encode_words(words: list[bytes], ranks: dict[bytes, int], merges: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(ids, begins, sizes)``: the ids of word ``i`` are the ``sizes[i]`` ids from ``begins[i]`` on."""
+    shift, table = merges
+    filler = len(shift) - 1
+    of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+    # A word that is a token needs no joining.
+    whole = np.array([ranks.get(w, -1) for w in words], np.int64)
+    begins, sizes, parts, held = np.arange(len(words)), np.ones(len(words), np.int64), [whole], len(words)
+    lengths = np.array([len(w) for w in words], np.int64)
+    rest = np.flatnonzero(whole < 0)
+    rest = rest[np.argsort(lengths[rest], kind="stable")]
+    first = 0
+    while first < len(rest):
+        # Words of about the same length, the shortest first.
+        shortest = int(lengths[rest[first]])
+        if shortest > SHORT_BYTES:
+            some = rest[first:first + 1]
+            found = np.array(_join_long(words[some[0]], ranks), np.int64)
+            counts = np.array([len(found)])
+        else:
+            last = int(np.searchsorted(lengths[rest], min(shortest + shortest // 8, SHORT_BYTES), side="right"))
+            some = rest[first:min(last, first + BYTES_AT_ONCE // shortest)]
+            width = int(lengths[some[-1]]) + 1
+            data = np.frombuffer(b"".join(words[i].ljust(width) for i in some.tolist()), np.uint8).reshape(-1, width).T
+            ids = np.where(np.arange(width)[:, None] < lengths[some], of_byte[data], filler)
+            _join_columns(ids, shift, table)
+            used = ids.T != filler
+            found, counts = ids.T[used], used.sum(axis=1)
+        begins[some], sizes[some] = held + np.cumsum(counts) - counts, counts
+        parts.append(found)
+        held += len(found)
+        first += len(some)
+    return np.concatenate(parts).astype(np.int32), begins, sizes
+
+
+def _encoding(ranks: dict[bytes, int], merges: tuple[np.ndarray, np.ndarray]):
+    """Encode documents ``(id, text)`` as ``(id, ids)``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import regex
+
+        split = regex.compile(PATTERN).findall
+        docs, lengths, places, gathered = [], [], [], 0
+        known = defaultdict(count().__next__)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                some = batch.slice(first, 500)
+                for doc, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
+                    words = split(text or "")
+                    docs.append(doc)
+                    lengths.append(len(words))
+                    places.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+                    gathered += len(text or "")
+                    if gathered >= BATCH_BYTES:
+                        yield from documents(docs, lengths, places, known)
+                        docs, lengths, places, gathered = [], [], [], 0
+                        known = defaultdict(count().__next__)
+        if docs:
+            yield from documents(docs, lengths, places, known)
+
+    def documents(docs, lengths, places, known) -> Iterator[pa.RecordBatch]:
+        """Put the ids of each word in its places."""
+        ids, begins, sizes = encode_words([w.encode() for w in known], ranks, merges)
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        for first in range(0, len(docs), 1000):
+            bound = ends[first:first + 1001]
+            some = np.concatenate(places[first:first + 1000])
+            upto = np.concatenate([[0], np.cumsum(sizes[some])])
+            at = np.arange(upto[-1]) + np.repeat(begins[some] - upto[:-1], sizes[some])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(docs[first:first + 1000], pa.int64()), pa.ListArray.from_arrays(pa.array(upto[bound - bound[0]], pa.int32()), pa.array(ids[at]))
+            ], names=["id", "ids"])
+
+    return run
 
 
 def encode(df: DataFrame, id_col: str, text_col: str, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every whole text: ``(id, ids)``, one row per input row; null and empty texts have no ids."""
-    batches = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _batches_of_words, "docs array<bigint>, lengths array<int>, places binary, words array<binary>"
-    )
-    coded = batches.select("docs", "lengths", "places", encode_words(F.col("words"), ranks).alias("codes"))
-    return coded.mapInArrow(_documents, "id bigint, ids array<int>")
+    texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(_encoding(ranks, merge_table(ranks)), "id bigint, ids array<int>")
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

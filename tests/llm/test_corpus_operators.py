@@ -148,6 +148,15 @@ def test_byte_pairs_match_the_library(spark, folder):
         assert list(r.ids) == library.encode_ordinary(texts[r.id] or "") and bytes(r.bytes) == (texts[r.id] or "").encode()
 
 
+def test_a_word_that_is_a_token_is_kept_whole():
+    # No two neighbours of "abc" join, so merging alone would leave it as three ids.
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"xy": 257}
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = ["abc", "abcd", "xyx", "xy" * 300]
+    ids, begins, sizes = byte_pairs.encode_words([w.encode() for w in words], ranks, byte_pairs.merge_table(ranks))
+    assert [ids[b:b + n].tolist() for b, n in zip(begins, sizes)] == [library.encode_ordinary(w) for w in words]
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(0)
     for ids in (np.zeros(0, np.uint32), rng.integers(0, 70_000, 200_001).astype(np.uint32), np.full(5, 9, np.uint32)):
