@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts, that of the largest doc_id; repeated rows become one."""
-    return content_dedup.drop_duplicates(docs, "doc_id", F.col("text"), keep="max")
+    return content_dedup.drop_duplicates(docs, "doc_id", "text", keep="max")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -61,15 +61,17 @@ def duplicate_classes(df: DataFrame, id_col: str, text: Column, keep: str = "min
     return whole.unionByName(merged).select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def drop_duplicates(df: DataFrame, id_col: str, text: Column, keep: str = "min") -> DataFrame:
+def drop_duplicates(df: DataFrame, id_col: str, text: Column | str, keep: str = "min") -> DataFrame:
     """``df`` with one row of each group of equal texts, all columns as they were.
 
     The row of the ``keep`` identifier stays, one of them if several share it;
-    a row without an identifier stays only where no other has the text.
+    a row without an identifier stays only where no other has the text.  Texts
+    given by their column's name are stored once, others beside the columns.
     """
-    rows = materialise(df.withColumn("_text", text).withColumn("_row", F.monotonically_increasing_id()))
+    named = isinstance(text, str)
+    rows = materialise((df if named else df.withColumn("_text", text)).withColumn("_row", F.monotonically_increasing_id()))
     # Ordered by identifier, and a number of its own for every row.
     filled = F.col(id_col).isNotNull() if keep == "max" else F.col(id_col).isNull()
-    keyed = rows.select(F.struct(filled.alias("filled"), F.col(id_col).alias("given"), "_row").alias("_id"), "_text")
+    keyed = rows.select(F.struct(filled.alias("filled"), F.col(id_col).alias("given"), "_row").alias("_id"), F.col(text if named else "_text").alias("_text"))
     kept = duplicate_classes(keyed, "_id", F.col("_text"), keep).where("kept").select(F.col("id._row").alias("_row"))
     return rows.join(kept, "_row", "left_semi").select(df.columns)

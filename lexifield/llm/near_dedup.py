@@ -146,12 +146,14 @@ def links_within(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The links ``(a, b)`` between members ``(band, id, component)`` of one band that lie in different components.
 
     The texts of a band are compared inside a task, by sketch and then in full,
-    and the task hands on nothing but links.  A popular band is cut into blocks
+    and the task hands on only links that join two groups, which are fewer than
+    its members.  A popular band is cut into blocks
     of about ``BLOCK`` members, and every two blocks are a task's work of their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> pa.RecordBatch:
             ids, groups, blocks = (rows[c].to_numpy() for c in ("id", "component", "block"))
+            groups = groups.copy()
             found, sets = [], list(shingle_sets(rows["text"]))
             sizes = np.array([len(x) for x in sets], float)
             held = np.stack([sketch(x) for x in sets])
@@ -168,7 +170,10 @@ def links_within(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                     ends = np.cumsum(sizes[others]).astype(int)
                     shared = np.diff(np.concatenate([[0], np.cumsum(sets[i][at] == joined)[ends - 1]]))
                     others = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
-                    found += [{"a": min(ids[i], b), "b": max(ids[i], b)} for b in ids[others]]
+                    # One link for each group that joins; its other members then count as linked.
+                    joining, one = np.unique(groups[others], return_index=True)
+                    found += [{"a": min(ids[i], b), "b": max(ids[i], b)} for b in ids[others[one]]]
+                    groups[np.isin(groups, joining)] = groups[i]
             return pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
         waiting, key = [], None

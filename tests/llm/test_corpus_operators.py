@@ -129,6 +129,15 @@ def test_estimate_well_below_the_threshold_is_still_compared():
     assert near_dedup.may_reach(a, b, size, size, 0.85).all()
 
 
+def test_a_band_of_near_copies_gives_fewer_links_than_members(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = spark.createDataFrame([(i, " ".join([*words, f"x{i}"])) for i in range(40)], "id bigint, text string")
+    bands = texts.select(F.lit(7).cast("bigint").alias("band"), "id", F.col("id").alias("component"))
+    links = near_dedup.links_within(bands, texts, 85)
+    assert links.count() == 39
+    assert {r.component for r in near_dedup.components(links).collect()} == {0}
+
+
 def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(300)]
     # 245 and 296 shingles, 245 in common: a similarity of 0.83.
