@@ -4,7 +4,7 @@ import os
 import re
 
 from lexifield.operators.cooccurrence import document_pairs, sentence_weights
-from lexifield.operators.divergence import nearest_neighbours
+from lexifield.operators.divergence import nearest_center, nearest_neighbours
 from lexifield.plans import reviews, similarity, triples
 
 
@@ -46,6 +46,14 @@ def test_nearest_neighbours_shuffle_no_pair_of_words(spark):
     assert {r.word: r.neighbour for r in found.collect()} == {"a": "b", "b": "a", "c": "a"}
 
 
+def test_all_centers_meet_a_cell_at_once(spark):
+    dist = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 0.5), ("b", "y", 0.5), ("c", "z", 1.0)], "word string, context string, p double")
+    found = nearest_center(dist, dist.select("word").where("word != 'b'"))
+    # No sum per word and center, so no row for each of them.
+    assert ("word_a", "word_b") not in shuffled_by(found)
+    assert {r.word: r.center for r in found.collect()} == {"a": "a", "b": "a", "c": "c"}
+
+
 def test_head_pairs_are_counted_where_they_are_made(spark, tables_root):
     found = shuffled_by(reviews.review_head_pairs(spark, os.path.join(tables_root, "sf0.001")))
     assert set(found) == {("file_name", "line_no")}
